@@ -167,6 +167,8 @@ def exact_ranks(
     global order) and the row count.
     """
     bucket, n_rows = range_buckets(df, plan.order, rows_per_bucket)
+    if n_rows <= rows_per_bucket:
+        return _single_bucket_ranks(df, plan, bucket_col), n_rows
     b = df.withColumn(bucket_col, bucket.cast("int"))
 
     group_cols = sorted({c for cols in list(plan.groups.values()) + list(plan.sizes.values()) for c in cols})
@@ -188,7 +190,10 @@ def exact_ranks(
     out = b.join(F.broadcast(offsets), bucket_col, "left")
 
     orders = [f.order() for f in plan.order]
-    rank_exprs = {plan.rank_col: (F.col("_off") + F.row_number().over(Window.partitionBy(bucket_col).orderBy(*orders))).cast("long")}
+    out = out.withColumn(
+        plan.rank_col,
+        (F.col("_off") + F.row_number().over(Window.partitionBy(bucket_col).orderBy(*orders))).cast("long"))
+    rank_exprs = {}
 
     for i, (rank_name, cols) in enumerate(plan.groups.items()):
         g = counts.groupBy(bucket_col, *cols).agg(F.sum("_n").alias("_ng"))
@@ -196,7 +201,8 @@ def exact_ranks(
         off_name = f"_goff{i}"
         g = g.select(bucket_col, *cols, (F.sum("_ng").over(w_g) - F.col("_ng")).alias(off_name))
         out = _null_safe_join(out, lookup(g), [bucket_col, *cols], "_r")
-        w_rank = Window.partitionBy(bucket_col, *cols).orderBy(*orders)
+        # Within a bucket the overall rank already orders the rows.
+        w_rank = Window.partitionBy(bucket_col, *cols).orderBy(plan.rank_col)
         rank_exprs[rank_name] = (F.col(off_name) + F.row_number().over(w_rank)).cast("long")
 
     for size_name, cols in plan.sizes.items():
@@ -204,11 +210,29 @@ def exact_ranks(
         out = _null_safe_join(out, lookup(s), cols, "_r")
 
     helper = ["_off"] + [f"_goff{i}" for i in range(len(plan.groups))]
-    out = out.select(*[c for c in out.columns if c not in helper and c not in rank_exprs],
+    out = out.select(*[c for c in out.columns if c not in helper],
                      *[e.alias(n) for n, e in rank_exprs.items()])
     return out, n_rows
 
 
+def _single_bucket_ranks(df: DataFrame, plan: RankPlan, bucket_col: str) -> DataFrame:
+    # The whole input fits one bucket: one task sorts it and every rank is a
+    # window over that single partition. Group sizes are aggregates joined
+    # back; they have at most as many rows as the input, which is bounded by
+    # the bucket size, so broadcasting them is safe.
+    orders = [f.order() for f in plan.order]
+    out = df
+    for size_name, cols in plan.sizes.items():
+        sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias(size_name))
+        out = _null_safe_join(out, F.broadcast(sizes), cols, "_r")
+    out = out.select("*", F.lit(0).alias(bucket_col),
+                     F.row_number().over(Window.orderBy(*orders)).cast("long").alias(plan.rank_col))
+    # Group ranks follow the overall rank, a single long: cheaper to sort on than the full key.
+    by_rank = F.col(plan.rank_col)
+    return out.select("*", *[F.row_number().over(Window.partitionBy(*cols).orderBy(by_rank)).cast("long").alias(n)
+                             for n, cols in plan.groups.items()])
+
+
 def prefix_sums(
     df: DataFrame,
     order: list[SortField],

@@ -53,6 +53,20 @@ def rank_median(
     return mid.groupBy(by).agg(round_decimal(med, digits, 10).alias("median_popularity"))
 
 
+def median_from_ranks(rank_col: str, n_col: str, score: str = "popularity_score", digits: int = 3) -> Column:
+    """Aggregate: exact median of the group's non-NULL scores, given each row's in-group rank and score count.
+
+    Scores are ranked descending with NULLs last, so the median sits at ranks
+    ``n // 2 + 1`` and ``(n + 1) // 2``; two conditional aggregates pick those
+    rows in the same pass as the other statistics.
+    """
+    n = F.col(n_col)
+    r = F.col(rank_col)
+    upper = F.max(F.when(r == F.floor(n / 2) + 1, F.col(score)))
+    lower = F.max(F.when(r == F.floor((n + 1) / 2), F.col(score)))
+    return round_decimal((upper + lower) / F.lit(2), digits, 10)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join on one key where NULL matches NULL, keeping a single key column."""
     r = right.withColumnRenamed(key, "_key_r")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from limelight.plans import approx, feed, marts, quality, reports
 from limelight.functions.numeric import round_half_away
-from limelight.plans.people import enrich_people, stage_people
+from limelight.plans.people import enrich_people, people_model, stage_people
 from limelight.sources.csv_lines import bad_lines, classify_lines, good_rows
 from limelight.sources.tables import read_table
 from limelight.sources.warehouse import Warehouse, column_report, export_marts, list_tables
@@ -47,7 +47,8 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _persist(enrich_people(_raw(spark, folder)))
+    """The enriched people with their group score counts (see ``people_model``)."""
+    return people_model(_raw(spark, folder))
 
 
 def _warehouse(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
@@ -166,7 +167,7 @@ def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
-    return reports.score_histogram(_persist(staged(spark, folder)), bins)
+    return reports.score_histogram(staged(spark, folder), bins)
 
 
 def department_gender_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +254,7 @@ def check_duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    e = enriched(spark, folder)
+    e = _persist(enriched(spark, folder))
     return quality.quality_report(spark, _raw(spark, folder), read_table(spark, folder, "gender_codes"), e,
                                   marts.build_marts(e))
 
@@ -264,7 +265,7 @@ def export_marts_job(spark: SparkSession, folder: str, directory: str | None = N
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Build the six marts and export each as a headed CSV folder under ``directory``."""
     wh = _warehouse(spark, warehouse)
-    built = marts.build_marts(enriched(spark, folder))
+    built = marts.build_marts(_persist(enriched(spark, folder)))
     return export_marts(spark, built, directory or os.path.join(wh.root, "exports"))
 
 
@@ -284,7 +285,7 @@ def refresh_warehouse(spark: SparkSession, folder: str, directory: str | None =
     classified = _persist(classify_lines(read_table(spark, folder, "people_csv")))
     raw = wh.publish(good_rows(classified).drop("file_name", "line_no"), RAW_NAMESPACE, "popular_people")
     quarantine = wh.publish(bad_lines(classified), RAW_NAMESPACE, "popular_people_quarantine")
-    e = _persist(enrich_people(raw))
+    e = _persist(people_model(raw))
     built = marts.build_marts(e)
     report = quality.quality_report(spark, raw, read_table(spark, folder, "gender_codes"), e, built)
     failed = [r["check_name"] for r in report.where(F.col("status") == "fail").collect()]
@@ -345,7 +346,7 @@ def tier_migrations(spark: SparkSession, folder: str, t1: datetime = _utc(2026,
 
 def _feed_enriched(spark: SparkSession, folder: str) -> DataFrame:
     current = feed.upsert_current_people(_feed(spark, folder))
-    return enrich_people(feed.current_as_raw(current))
+    return people_model(feed.current_as_raw(current))
 
 
 def feed_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -354,7 +355,7 @@ def feed_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | No
 
 
 def feed_department_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    d = marts.dim_department_stats(_persist(_feed_enriched(spark, folder)))
+    d = marts.dim_department_stats(_feed_enriched(spark, folder))
     return _warehouse(spark, warehouse).publish(d, FEED_NAMESPACE, "department_stats")
 
 
@@ -368,11 +369,11 @@ def department_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
     f = _feed(spark, folder)
     out = None
     for start, end in feed.month_ends(f):
-        e = _persist(enrich_people(feed.current_as_raw(feed.people_as_of(f, end))))
+        e = people_model(feed.current_as_raw(feed.people_as_of(f, end)))
         d = marts.dim_department_stats(e).withColumn("month", F.lit(start.date()))
         out = d if out is None else out.unionByName(d)
     if out is None:
-        return marts.dim_department_stats(enrich_people(feed.current_as_raw(feed.people_as_of(f, _utc(1, 1, 1))))) \
+        return marts.dim_department_stats(people_model(feed.current_as_raw(feed.people_as_of(f, _utc(1, 1, 1))))) \
             .withColumn("month", F.lit(None).cast("date"))
     return out.select("month", *[c for c in out.columns if c != "month"])
 

@@ -13,6 +13,7 @@ from limelight.functions.numeric import exact_mean, percent, round_decimal, roun
 from limelight.operators.sizing import broadcast_if_small
 from limelight.operators.summaries import (
     category_counts,
+    median_from_ranks,
     null_safe_join,
     rank_median,
     score_summary,
@@ -37,7 +38,15 @@ def fct_people(enriched: DataFrame) -> DataFrame:
     return enriched.select(*ENRICHED_COLUMNS)
 
 
-def _segment_stats(enriched: DataFrame, by: str, rank_col: str) -> DataFrame:
+
+def _segment_stats(enriched: DataFrame, by: str, rank_col: str, n_col: str) -> DataFrame:
+    """One aggregate pass per group; the median comes from the in-group ranks.
+
+    With the score counts of :func:`limelight.plans.people.people_model` the
+    median is part of the same aggregate; otherwise it is located by a second,
+    filtered pass over the rows.
+    """
+    one_pass = n_col in enriched.columns
     stats = enriched.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_people"),
         *category_counts("gender", GENDERS),
@@ -45,14 +54,17 @@ def _segment_stats(enriched: DataFrame, by: str, rank_col: str) -> DataFrame:
         *tier_counts(),
         # The leader is the row ranked first in its group, whatever its name.
         F.min_by("person_name", rank_col).alias("top_person_name"),
+        *([median_from_ranks(rank_col, n_col).alias("median_popularity")] if one_pass else []),
     )
+    if one_pass:
+        return stats
     med = rank_median(enriched, by, rank_col)
     return null_safe_join(stats, broadcast_if_small(med), by)
 
 
 def dim_department_stats(enriched: DataFrame) -> DataFrame:
     """Per department: size, gender counts, score statistics, tiers, share of women and leader."""
-    s = _segment_stats(enriched, "department", "popularity_rank_in_department")
+    s = _segment_stats(enriched, "department", "popularity_rank_in_department", "n_scores_in_department")
     return s.select(
         "department", "n_people", "n_female", "n_male", "n_non_binary", "n_not_specified",
         "avg_popularity", "median_popularity", "max_popularity", "min_popularity",
@@ -65,7 +77,7 @@ def dim_department_stats(enriched: DataFrame) -> DataFrame:
 
 def dim_gender_stats(enriched: DataFrame) -> DataFrame:
     """Per gender (NULL is one row): size, share of all people, statistics, tiers and leader."""
-    s = _segment_stats(enriched, "gender", "popularity_rank_in_gender")
+    s = _segment_stats(enriched, "gender", "popularity_rank_in_gender", "n_scores_in_gender")
     total = F.sum("n_people").over(Window.partitionBy())  # over the aggregated rows only
     return s.select(
         "gender", "n_people",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -33,6 +33,11 @@ ENRICHED_COLUMNS = STAGED_COLUMNS + [
     "is_top_1_pct", "department_size", "gender_size",
 ]
 
+# Extra columns of :func:`people_model`: the number of non-NULL scores in the
+# row's department and gender. With the in-group ranks they locate each
+# group's median rows, so the marts need no second pass.
+SCORE_COUNT_COLUMNS = ["n_scores_in_department", "n_scores_in_gender"]
+
 UNKNOWN_DEPARTMENT = "Unknown"
 
 # The surrogate key's order: raw score descending, then the raw text columns
@@ -88,7 +93,28 @@ def enrich_people(
     top_fraction: str = "0.01",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """The intermediate model: staging plus tier, ranks, percentile, z-score, top flag and sizes.
+    """The intermediate model: staging plus tier, ranks, percentile, z-score, top flag and sizes."""
+    return people_model(raw, high, medium, top_fraction, rows_per_bucket).select(*ENRICHED_COLUMNS)
+
+
+def _group_stats(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    score = F.col("popularity_score")
+    dept = cleaned.groupBy("department").agg(
+        exact_mean(F.sum(score), F.count(score)).alias("_dept_mean"),
+        F.stddev_samp(score).alias("_dept_sd"),
+        F.count(score).alias("n_scores_in_department"))
+    gender = cleaned.groupBy(F.col("gender").alias("_g")).agg(F.count(score).alias("n_scores_in_gender"))
+    return dept, gender
+
+
+def people_model(
+    raw: DataFrame,
+    high: float = 10.0,
+    medium: float = 3.0,
+    top_fraction: str = "0.01",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """The enriched people plus :data:`SCORE_COUNT_COLUMNS`, the input of the marts.
 
     All ranks follow score descending (NULLs last) then ``person_sk``, which is
     the surrogate key's own order, so the overall rank equals ``person_sk`` and
@@ -102,6 +128,9 @@ def enrich_people(
     )
     cleaned = _cleaned(raw)
     ranked, n_rows = exact_ranks(cleaned, plan, rows_per_bucket)
+    cut = top_cut(n_rows, top_fraction)
+    if n_rows <= rows_per_bucket:
+        return _enrich_single_bucket(cleaned, ranked, n_rows, cut, high, medium)
 
     # Percentile: rows with a strictly lower score (NULL counting as highest)
     # over N - 1, from a prefix sum over the distinct scores.
@@ -111,17 +140,17 @@ def enrich_people(
     by_score = by_score.select(F.col("popularity_score").alias("_score"), "_lower")
     by_score = F.broadcast(by_score) if n_scores <= DEFAULT_BROADCAST_ROWS else by_score
     with_pos = ranked.join(by_score, ranked["popularity_score"].eqNullSafe(by_score["_score"]), "left")
-    percentile = F.lit(0.0) if n_rows <= 1 else round_half_away(F.col("_lower") / F.lit(float(n_rows - 1)), 4)
-
-    # Department mean and sample deviation over non-NULL scores.
-    dept = cleaned.groupBy("department").agg(
-        exact_mean(F.sum("popularity_score"), F.count("popularity_score")).alias("_dept_mean"),
-        F.stddev_samp("popularity_score").alias("_dept_sd"),
-    )
+    # Department mean and sample deviation over non-NULL scores, and score counts.
+    dept, gender = _group_stats(cleaned)
     with_dept = with_pos.join(broadcast_if_small(dept), "department", "left")
+    gender = broadcast_if_small(gender)
+    with_groups = with_dept.join(gender, with_dept["gender"].eqNullSafe(gender["_g"]), "left")
+    return _finish(with_groups, F.col("_lower"), n_rows, cut, high, medium)
 
-    cut = top_cut(n_rows, top_fraction)
-    return with_dept.select(
+
+def _finish(df: DataFrame, lower: Column, n_rows: int, cut: int, high: float, medium: float) -> DataFrame:
+    percentile = F.lit(0.0) if n_rows <= 1 else round_half_away(lower / F.lit(float(n_rows - 1)), 4)
+    return df.select(
         *STAGED_COLUMNS,
         popularity_tier("popularity_score", high, medium).alias("popularity_tier"),
         F.col("person_sk").alias("popularity_rank_overall"),
@@ -132,4 +161,22 @@ def enrich_people(
         (F.col("person_sk") <= F.lit(cut)).alias("is_top_1_pct"),
         "department_size",
         "gender_size",
+        *SCORE_COUNT_COLUMNS,
     )
+
+
+def _enrich_single_bucket(cleaned: DataFrame, ranked: DataFrame, n_rows: int, cut: int, high: float,
+                          medium: float) -> DataFrame:
+    # Small input (one bucket): the percentile and department statistics are
+    # aggregates of the cleaned rows with at most n_rows <= bucket size rows,
+    # so they are broadcast without a further check.
+    score = F.col("popularity_score")
+    by_score = cleaned.groupBy("popularity_score").agg(F.count(F.lit(1)).alias("_c"))
+    ascending = Window.orderBy(score.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    by_score = by_score.select(score.alias("_score"), F.coalesce(F.sum("_c").over(ascending), F.lit(0)).alias("_lower"))
+    with_pos = ranked.join(F.broadcast(by_score), ranked["popularity_score"].eqNullSafe(by_score["_score"]), "left")
+    dept, gender = _group_stats(cleaned)
+    with_dept = with_pos.join(F.broadcast(dept), "department", "left")
+    gender = F.broadcast(gender)
+    with_groups = with_dept.join(gender, with_dept["gender"].eqNullSafe(gender["_g"]), "left")
+    return _finish(with_groups, F.col("_lower"), n_rows, cut, high, medium)
