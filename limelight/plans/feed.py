@@ -46,17 +46,34 @@ def valid_events(feed: DataFrame) -> DataFrame:
     return feed.where(is_valid()).withColumn("op", normalized_op())
 
 
+def _first_delivery() -> Column:
+    # Orders copies of one event: the earliest delivered copy ranks highest.
+    return F.negative(F.unix_micros(F.col("loaded_at")))
+
+
 def latest_state(events: DataFrame) -> DataFrame:
     """Latest valid event per person (deletes kept as tombstones), by observed_at then event_id.
 
-    ``events`` may be raw feed rows or an earlier output of this function
-    (tombstones included): the reduction is associative, commutative and
-    idempotent, which is what makes batch merges order-free and replays safe.
+    Copies of an event should be identical; where they are not, the earliest
+    delivered copy wins, then the greatest payload. ``events`` may be raw feed
+    rows or an earlier output of this function (tombstones included): the
+    reduction is associative, commutative and idempotent, which is what makes
+    batch merges order-free and replays safe.
     """
     v = valid_events(events)
     latest = v.groupBy("person_id").agg(
-        F.max(F.struct("observed_at", "event_id", "op", *PAYLOAD)).alias("_e"))
-    return latest.select("person_id", *[F.col(f"_e.{c}").alias(c) for c in ["observed_at", "event_id", "op", *PAYLOAD]])
+        F.max(F.struct("observed_at", "event_id", _first_delivery().alias("_first"), "op", *PAYLOAD,
+                       "loaded_at")).alias("_e"))
+    return latest.select("person_id", *[F.col(f"_e.{c}").alias(c)
+                                        for c in ["observed_at", "event_id", "op", *PAYLOAD, "loaded_at"]])
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per event_id: its earliest delivered copy (then the greatest payload)."""
+    cols = [c for c in events.columns if c not in ("event_id", "loaded_at")]
+    best = events.groupBy("event_id").agg(
+        F.max(F.struct(_first_delivery().alias("_first"), *cols, "loaded_at")).alias("_e"))
+    return best.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols + ["loaded_at"]])
 
 
 def state_as_current(state: DataFrame) -> DataFrame:
@@ -174,7 +191,7 @@ def people_history_scd2(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
     step is a neighbour lookup, never a walk over a person's whole history.
     """
     micros = bucket_hours * 3_600_000_000
-    v = (valid_events(feed).dropDuplicates(["event_id"])
+    v = (distinct_events(valid_events(feed))
          .select("person_id", "event_id", "observed_at", "op", *PAYLOAD))
     e = _neighbour_in_person(v, ["op", *PAYLOAD], "_prev", micros, previous=True)
     tracked = F.struct(*[F.col(c) for c in PAYLOAD])

@@ -13,7 +13,9 @@ def _current(as_of: str | None = None) -> str:
     cond = f"WHERE observed_at <= TIMESTAMPTZ '{as_of}'" if as_of else ""
     return _VALID + f""",
 latest AS (
-    SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY observed_at DESC, event_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY observed_at DESC, event_id DESC, loaded_at ASC,
+        op DESC NULLS LAST, name DESC NULLS LAST, original_name DESC NULLS LAST, gender DESC NULLS LAST,
+        known_for_department DESC NULLS LAST, popularity DESC NULLS LAST) AS rn
     FROM valid {cond}
 ),
 current_people AS (
@@ -56,7 +58,9 @@ b AS (SELECT person_id, CASE WHEN CAST(round(popularity * 10000) / 10000 AS DECI
                              WHEN CAST(round(popularity * 10000) / 10000 AS DECIMAL(10, 4)) >= 3.0 THEN 'medium'
                              ELSE 'low' END AS tier FROM before_people),
 latest_a AS (
-    SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY observed_at DESC, event_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY observed_at DESC, event_id DESC, loaded_at ASC,
+        op DESC NULLS LAST, name DESC NULLS LAST, original_name DESC NULLS LAST, gender DESC NULLS LAST,
+        known_for_department DESC NULLS LAST, popularity DESC NULLS LAST) AS rn
     FROM valid WHERE observed_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'
 ),
 a AS (SELECT person_id, CASE WHEN CAST(round(popularity * 10000) / 10000 AS DECIMAL(10, 4)) >= 10.0 THEN 'high'
