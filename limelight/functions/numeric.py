@@ -35,6 +35,16 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
+def mean_of_doubles(col: Column | str) -> Column:
+    """Aggregate: mean of the non-NULL doubles, summed exactly as ``decimal(38,9)``.
+
+    A floating-point sum depends on the order rows are added in, which would
+    let a mean that sits on a rounding half go either way from run to run.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return exact_mean(F.sum(c.cast("decimal(38,9)")), F.count(c))
+
+
 def percent(part: Column, whole: Column, digits: int = 2) -> Column:
     """``100 * part / whole`` as a rounded double; NULL when ``whole`` is 0."""
     return F.when(

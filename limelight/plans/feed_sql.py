@@ -69,3 +69,71 @@ a AS (SELECT person_id, CASE WHEN CAST(round(popularity * 10000) / 10000 AS DECI
 SELECT coalesce(b.tier, 'absent') AS tier_before, coalesce(a.tier, 'absent') AS tier_after, count(*) AS n_people
 FROM b FULL OUTER JOIN a ON b.person_id = a.person_id
 GROUP BY ALL"""
+
+# Events once each: the earliest delivered copy (then the greatest payload).
+_DISTINCT_VALID = _VALID + """,
+distinct_valid AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at ASC,
+            op DESC NULLS LAST, person_id DESC NULLS LAST, name DESC NULLS LAST, original_name DESC NULLS LAST,
+            gender DESC NULLS LAST, known_for_department DESC NULLS LAST, popularity DESC NULLS LAST,
+            observed_at DESC NULLS LAST) AS rn
+        FROM valid)
+    WHERE rn = 1
+)"""
+
+PEOPLE_HISTORY_SQL = "WITH " + _DISTINCT_VALID + """,
+ordered AS (
+    SELECT *,
+        lag(op_n) OVER w AS prev_op,
+        lag(struct_pack(name, original_name, gender, known_for_department, popularity)) OVER w AS prev_vals,
+        struct_pack(name, original_name, gender, known_for_department, popularity) AS vals
+    FROM distinct_valid
+    WINDOW w AS (PARTITION BY person_id ORDER BY observed_at, event_id)
+),
+bounds AS (
+    SELECT *,
+        (op_n = 'upsert' AND (coalesce(prev_op, '') <> 'upsert' OR prev_vals IS DISTINCT FROM vals)) AS opens
+    FROM ordered
+    WHERE (op_n = 'upsert' AND (coalesce(prev_op, '') <> 'upsert' OR prev_vals IS DISTINCT FROM vals))
+       OR (op_n = 'delete' AND prev_op = 'upsert')
+),
+versions AS (
+    SELECT *, lead(observed_at) OVER (PARTITION BY person_id ORDER BY observed_at, event_id) AS valid_to
+    FROM bounds
+)
+SELECT person_id,
+       CAST(row_number() OVER (PARTITION BY person_id ORDER BY observed_at, event_id) AS BIGINT) AS version,
+       name, original_name, gender, known_for_department, popularity,
+       observed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM versions WHERE opens"""
+
+BRONZE_EVENTS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) AS rn,
+           min(loaded_at) OVER (PARTITION BY event_id) AS first_loaded_at,
+           count(*) OVER (PARTITION BY event_id) AS n_deliveries
+    FROM people_feed
+)
+SELECT event_id, person_id, op, name, original_name, gender, known_for_department, popularity, observed_at,
+       first_loaded_at, n_deliveries
+FROM ranked WHERE rn = 1"""
+
+HOURLY_DEPARTMENT_COUNTS_SQL = """
+WITH first_copy AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) AS rn FROM people_feed)
+    WHERE rn = 1
+),
+v AS (
+    SELECT * FROM first_copy
+    WHERE observed_at IS NOT NULL
+      AND lower(regexp_replace(op, '^[\\s\\p{Zs}]+|[\\s\\p{Zs}]+$', '', 'g')) = 'upsert'
+)
+SELECT time_bucket(INTERVAL 1 HOUR, observed_at) AS window_start,
+       coalesce(known_for_department, 'Unknown') AS department,
+       count(*) AS n_events,
+       CASE WHEN count(popularity) > 0 THEN
+           round(CAST(sum(CAST(popularity AS DECIMAL(38, 9))) AS DOUBLE) / count(popularity) * 1000) / 1000 END
+           AS avg_popularity
+FROM v GROUP BY ALL"""

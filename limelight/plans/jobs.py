@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limelight.plans import approx, feed, marts, quality, reports
-from limelight.functions.numeric import round_half_away
+from limelight.functions.numeric import mean_of_doubles, round_half_away
 from limelight.plans.people import enrich_people, people_model, stage_people
 from limelight.sources.csv_lines import bad_lines, classify_lines, good_rows
 from limelight.sources.tables import read_table
@@ -70,7 +70,7 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     a = raw.groupBy("gender").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("name").alias("n_unique_names"),
-        round_half_away(F.avg("popularity"), 2).alias("avg_popularity"))
+        round_half_away(mean_of_doubles("popularity"), 2).alias("avg_popularity"))
     return a.orderBy(F.col("gender").asc_nulls_last())
 
 
@@ -444,4 +444,4 @@ def streaming_hourly_department_counts(spark: SparkSession, folder: str,
     checkpoint, _ = _run_folder(spark, wh, "hourly")
     ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
     hourly_department_counts_stream(spark, folder, wh, ns, checkpoint, pattern="people_feed.parquet")
-    return hourly_counts_result(wh, ns)
+    return hourly_counts_result(spark, wh, ns)

@@ -43,3 +43,14 @@ SELECT count(*) AS n_rows, CAST(9980 AS BIGINT) AS expected FROM enriched HAVING
 DUPLICATE_RAW_ROWS_SQL = """
 SELECT name, gender, known_for_department, original_name, popularity, count(*) AS n_copies
 FROM people_raw GROUP BY ALL HAVING count(*) > 1"""
+
+INGEST_AUDIT_SQL = """
+SELECT gender, count(*) AS n_rows, count(DISTINCT name) AS n_unique_names,
+       round(CAST(sum(CAST(popularity AS DECIMAL(38, 9))) AS DOUBLE) / count(popularity) * 100) / 100
+           AS avg_popularity
+FROM people_raw GROUP BY gender ORDER BY gender NULLS LAST"""
+
+RAW_COLUMN_REPORT_SQL = """
+SELECT * FROM (VALUES (1, 'name', 'string'), (2, 'gender', 'int'), (3, 'known_for_department', 'string'),
+                      (4, 'original_name', 'string'), (5, 'popularity', 'double')) t(position, column_name, data_type),
+     (SELECT count(*) AS n_rows FROM people_raw)"""
