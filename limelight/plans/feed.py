@@ -182,18 +182,39 @@ def _number_in_person(events: DataFrame, out: str, bucket_micros: int) -> DataFr
     return e.withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("long")).drop("_off", "_tb")
 
 
-def people_history_scd2(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
+# Most events of one person that one task may window over; longer histories
+# are split into time buckets.
+MAX_EVENTS_PER_TASK = 1_000_000
+
+
+def people_history_scd2(feed: DataFrame, bucket_hours: int = 24,
+                        max_events_per_task: int | None = None) -> DataFrame:
     """Type 2 history: one row per version of each person's tracked values, with its validity.
 
     An upsert opens a version when nothing is open or its values differ from
     the open one (NULL equal to NULL); a delete closes the open version.
     Whether a version is open only depends on the previous event, so every
     step is a neighbour lookup, never a walk over a person's whole history.
+    The longest history is measured first: when every person's events fit one
+    task, the look-ups are plain windows per person; otherwise they are
+    windowed per (person, time bucket) with the bucket edges stitched on a
+    small per-bucket summary.
     """
+    limit = MAX_EVENTS_PER_TASK if max_events_per_task is None else max_events_per_task
     micros = bucket_hours * 3_600_000_000
     v = (distinct_events(valid_events(feed))
          .select("person_id", "event_id", "observed_at", "op", *PAYLOAD))
-    e = _neighbour_in_person(v, ["op", *PAYLOAD], "_prev", micros, previous=True)
+    longest = v.groupBy("person_id").count().agg(F.max("count")).collect()[0][0] or 0
+    bucketed = longest > limit
+    per_person = Window.partitionBy("person_id").orderBy("observed_at", "event_id")
+
+    def neighbour(df: DataFrame, cols: list[str], out: str, previous: bool) -> DataFrame:
+        if bucketed:
+            return _neighbour_in_person(df, cols, out, micros, previous)
+        packed = F.struct(*[F.col(c) for c in cols])
+        return df.withColumn(out, (F.lag if previous else F.lead)(packed).over(per_person))
+
+    e = neighbour(v, ["op", *PAYLOAD], "_prev", previous=True)
     tracked = F.struct(*[F.col(c) for c in PAYLOAD])
     prev_vals = F.struct(*[F.col(f"_prev.{c}").alias(c) for c in PAYLOAD])
     prev_open = F.coalesce(F.col("_prev.op") == "upsert", F.lit(False))
@@ -202,8 +223,12 @@ def people_history_scd2(feed: DataFrame, bucket_hours: int = 24) -> DataFrame:
     bounds = e.where(opens | closes).select("person_id", "event_id", "observed_at", *PAYLOAD,
                                             opens.alias("_opens"))
     # A version ends at the person's next boundary event.
-    bounds = _neighbour_in_person(bounds, ["observed_at"], "_next", micros, previous=False)
-    versions = _number_in_person(bounds.where(F.col("_opens")), "version", micros)
+    bounds = neighbour(bounds, ["observed_at"], "_next", previous=False)
+    openers = bounds.where(F.col("_opens"))
+    if bucketed:
+        versions = _number_in_person(openers, "version", micros)
+    else:
+        versions = openers.withColumn("version", F.row_number().over(per_person).cast("long"))
     return versions.select("person_id", "version", *PAYLOAD, F.col("observed_at").alias("valid_from"),
                            F.col("_next.observed_at").alias("valid_to"),
                            F.col("_next").isNull().alias("is_current"))

@@ -279,12 +279,14 @@ def refresh_warehouse(spark: SparkSession, folder: str, directory: str | None =
 
     The raw table and quarantine are replaced first; the marts are written to
     fresh folders and only switched in when every model check passes, so a
-    failed or stopped run leaves the published marts as they were.
+    failed or stopped run leaves the published marts as they were. Row counts
+    are observed while writing, so no table is read twice for them.
     """
     wh = _warehouse(spark, warehouse)
     classified = _persist(classify_lines(read_table(spark, folder, "people_csv")))
-    raw = wh.publish(good_rows(classified).drop("file_name", "line_no"), RAW_NAMESPACE, "popular_people")
-    quarantine = wh.publish(bad_lines(classified), RAW_NAMESPACE, "popular_people_quarantine")
+    raw, n_raw = wh.publish_counted(good_rows(classified).drop("file_name", "line_no"), RAW_NAMESPACE,
+                                    "popular_people")
+    _, n_quarantine = wh.publish_counted(bad_lines(classified), RAW_NAMESPACE, "popular_people_quarantine")
     e = _persist(people_model(raw))
     built = marts.build_marts(e)
     report = quality.quality_report(spark, raw, read_table(spark, folder, "gender_codes"), e, built)
@@ -292,10 +294,11 @@ def refresh_warehouse(spark: SparkSession, folder: str, directory: str | None =
     if failed:
         raise QualityGateError(f"checks failed, marts not published: {', '.join(failed)}")
     published = wh.publish_all(built, MARTS_NAMESPACE)
-    export_marts(spark, published, directory or os.path.join(wh.root, "exports"))
-    rows = [("raw.popular_people", raw.count())]
-    rows += [(f"marts.{n}", published[n].count()) for n in marts.MART_NAMES]
-    rows += [("raw.popular_people_quarantine", quarantine.count())]
+    exported = {r["mart"]: r["n_rows"] for r in
+                export_marts(spark, published, directory or os.path.join(wh.root, "exports")).collect()}
+    rows = [("raw.popular_people", n_raw)]
+    rows += [(f"marts.{n}", exported[n]) for n in marts.MART_NAMES]
+    rows += [("raw.popular_people_quarantine", n_quarantine)]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 

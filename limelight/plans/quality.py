@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from limelight.operators.sizing import broadcast_if_small
 
@@ -81,48 +80,53 @@ def check_row_count(df: DataFrame, expected: int) -> DataFrame:
             .select(F.col("n_rows").cast("long"), F.lit(expected).cast("long").alias("expected")))
 
 
-def _distinct_duplicates(df: DataFrame, key: Sequence[str]) -> int:
-    return check_unique(df, key).count()
-
-
-REPORT_SCHEMA = StructType([
-    StructField("check_name", StringType()),
-    StructField("n_failures", LongType()),
-    StructField("status", StringType()),
-])
-
-
 def quality_report(spark: SparkSession, raw: DataFrame, gender_codes: DataFrame, enriched: DataFrame,
                    marts: dict[str, DataFrame]) -> DataFrame:
     """Run the suite; one row per check with its failure count and status.
 
     Source checks only warn; model checks fail. Row-level checks of a table
-    share one aggregate pass over it; key checks are one aggregation each.
+    share one aggregate pass over it; key checks are one aggregation each. The
+    result is one lazy query: the whole suite runs when it is read.
     """
+    def row(df: DataFrame, name: str, n: Column, fail_status: str) -> DataFrame:
+        return df.select(F.lit(name).alias("check_name"), F.coalesce(n, F.lit(0)).cast("long").alias("n_failures"),
+                         F.lit(fail_status).alias("_on_fail"))
+
+    def dups(df: DataFrame, key: list[str]) -> DataFrame:
+        return check_unique(df, key).agg(F.count(F.lit(1)).alias("n"))
+
     r = raw.agg(F.count_if(F.col("name").isNull()).alias("name_null"),
                 F.count_if(F.col("popularity").isNull()).alias("pop_null"),
-                F.count(F.lit(1)).alias("n_raw")).collect()[0]
-    bad_codes = check_accepted_values(raw, "gender", gender_codes, "code").count()
+                F.count(F.lit(1)).alias("n_raw"))
+    bad_codes = check_accepted_values(raw, "gender", gender_codes, "code").agg(F.count(F.lit(1)).alias("n"))
     e = enriched.agg(
         F.count_if(F.col("person_sk").isNull()).alias("sk_null"),
         F.count_if(F.col("department").isNull()).alias("dept_null"),
         F.count_if(~F.coalesce(F.col("popularity_tier").isin(list(TIERS)), F.lit(False))).alias("tier_bad"),
         F.count_if(F.col("popularity_rank_in_department") > F.col("department_size")).alias("rank_bad"),
         F.max("popularity_rank_overall").alias("max_rank"),
-        F.count(F.lit(1)).alias("n")).collect()[0]
-    sk_dups = _distinct_duplicates(enriched, ["person_sk"])
-    fct_rows = marts["fct_people"].count()
-    dept_dups = _distinct_duplicates(marts["dim_department_stats"], ["department"])
-    top_dups = _distinct_duplicates(marts["mart_top_100"], ["rank"])
-
-    source = [("raw_name_not_null", r["name_null"]), ("raw_popularity_not_null", r["pop_null"]),
-              ("raw_gender_accepted", bad_codes)]
-    ranks_gap = 1 if (e["n"] > 0 and e["max_rank"] != e["n"]) else 0
-    model = [("stg_person_sk_unique", sk_dups), ("stg_person_sk_not_null", e["sk_null"]),
-             ("stg_department_not_null", e["dept_null"]), ("stg_popularity_tier_accepted", e["tier_bad"]),
-             ("rank_within_department_size", e["rank_bad"]), ("ranks_contiguous", ranks_gap),
-             ("fct_row_count", 0 if fct_rows == r["n_raw"] else 1),
-             ("dim_department_unique", dept_dups), ("top_100_rank_unique", top_dups)]
-    rows = ([(n, int(v), "pass" if v == 0 else "warn") for n, v in source]
-            + [(n, int(v), "pass" if v == 0 else "fail") for n, v in model])
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        F.count(F.lit(1)).alias("n"))
+    # Fact rows minus raw rows, as one sum over the two counts.
+    fct_vs_raw = (marts["fct_people"].agg(F.count(F.lit(1)).alias("d"))
+                  .unionByName(r.select((-F.col("n_raw")).alias("d")))
+                  .agg(F.sum("d").alias("diff")))
+    parts = [
+        row(r, "raw_name_not_null", F.col("name_null"), "warn"),
+        row(r, "raw_popularity_not_null", F.col("pop_null"), "warn"),
+        row(bad_codes, "raw_gender_accepted", F.col("n"), "warn"),
+        row(dups(enriched, ["person_sk"]), "stg_person_sk_unique", F.col("n"), "fail"),
+        row(e, "stg_person_sk_not_null", F.col("sk_null"), "fail"),
+        row(e, "stg_department_not_null", F.col("dept_null"), "fail"),
+        row(e, "stg_popularity_tier_accepted", F.col("tier_bad"), "fail"),
+        row(e, "rank_within_department_size", F.col("rank_bad"), "fail"),
+        row(e, "ranks_contiguous", F.when((F.col("n") > 0) & (F.col("max_rank") != F.col("n")), 1).otherwise(0),
+            "fail"),
+        row(fct_vs_raw, "fct_row_count", F.when(F.col("diff") != 0, 1).otherwise(0), "fail"),
+        row(dups(marts["dim_department_stats"], ["department"]), "dim_department_unique", F.col("n"), "fail"),
+        row(dups(marts["mart_top_100"], ["rank"]), "top_100_rank_unique", F.col("n"), "fail"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("check_name", "n_failures",
+                      F.when(F.col("n_failures") == 0, "pass").otherwise(F.col("_on_fail")).alias("status"))

@@ -65,6 +65,12 @@ class Warehouse:
         self.ensure_namespace(namespace)
         return self.switch(namespace, name, self.write_version(df, namespace, name, partition_by))
 
+    def publish_counted(self, df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
+        """:meth:`publish`, also returning the number of rows written (observed during the write)."""
+        obs = Observation(f"publish_{name}")
+        table = self.publish(df.observe(obs, F.count(F.lit(1)).alias("rows")), namespace, name)
+        return table, int(obs.get["rows"])
+
     def publish_all(self, tables: Mapping[str, DataFrame], namespace: str) -> dict[str, DataFrame]:
         """Write every table first, then switch them all: all are replaced or none is."""
         self.ensure_namespace(namespace)

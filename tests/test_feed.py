@@ -119,8 +119,8 @@ def test_history_matches_replay(spark):
     rows = made_up_feed(seed=11, n=900)
     df = spark.createDataFrame(rows, FEED)
     cols = ["person_id", "version", *feed.PAYLOAD, "valid_from", "valid_to", "is_current"]
-    for hours in (1, 24 * 30):
-        got = _rows(feed.people_history_scd2(df, bucket_hours=hours), cols)
+    for hours, limit in ((1, 0), (24 * 30, 0), (24, None)):
+        got = _rows(feed.people_history_scd2(df, bucket_hours=hours, max_events_per_task=limit), cols)
         assert got == _want(replay_history(rows)), hours
 
 
