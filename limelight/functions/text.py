@@ -31,3 +31,16 @@ def contains_ignore_case(col: Column | str, text: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.lower(c).contains(F.lit(text.lower())), F.lit(False))
+
+
+def fill_unknown(col: Column | str, default: str = "Unknown") -> Column:
+    """NULL becomes ``default``; other values stay as given."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c, F.lit(default))
+
+
+def differs_flag(a: Column | str, b: Column | str) -> Column:
+    """True when the two texts differ by code points; NULL when either is NULL."""
+    ca = F.col(a) if isinstance(a, str) else a
+    cb = F.col(b) if isinstance(b, str) else b
+    return ca != cb

@@ -1,0 +1,88 @@
+"""Generic per-row group measures that stay distributed on skewed groups.
+
+Each function adds one column to a frame. Ranks come from the bucketed exact
+ranking; group measures are aggregates joined back (NULL group values form
+one group), never a window over a whole group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from decimal import ROUND_CEILING, Decimal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from limelight.functions.numeric import exact_mean, round_half_away
+from limelight.operators.ranking import DEFAULT_ROWS_PER_BUCKET, RankPlan, SortField, exact_ranks, prefix_sums
+from limelight.operators.sizing import broadcast_if_small
+
+
+def _join_back(df: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+    renamed = table
+    cond = None
+    for c in by:
+        renamed = renamed.withColumnRenamed(c, f"_{c}_k")
+    for c in by:
+        term = df[c].eqNullSafe(renamed[f"_{c}_k"])
+        cond = term if cond is None else cond & term
+    return df.join(broadcast_if_small(renamed), cond, "left").drop(*[f"_{c}_k" for c in by])
+
+
+def rank_within(df: DataFrame, order: Sequence[SortField], out: str, by: Sequence[str] = (),
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``out`` = 1..n in ``order`` within each ``by`` group (the whole frame without ``by``).
+
+    Ties on the whole order are numbered arbitrarily: make the order total.
+    """
+    if not by:
+        ranked, _ = exact_ranks(df, RankPlan(order=list(order), rank_col=out), rows_per_bucket)
+        return ranked.drop("_bucket")
+    plan = RankPlan(order=list(order), rank_col="_overall", groups={out: list(by)})
+    ranked, _ = exact_ranks(df, plan, rows_per_bucket)
+    return ranked.drop("_bucket", "_overall")
+
+
+def group_size(df: DataFrame, by: Sequence[str], out: str) -> DataFrame:
+    """``out`` = number of rows sharing the row's ``by`` values."""
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias(out))
+    return _join_back(df, sizes, by)
+
+
+def group_zscore(df: DataFrame, score: str, by: Sequence[str], out: str, digits: int = 4) -> DataFrame:
+    """``(x - mean) / sample deviation`` within the group, rounded; 0 when the deviation is 0 or undefined."""
+    stats = df.groupBy(*by).agg(exact_mean(F.sum(score), F.count(score)).alias("_m"),
+                                F.stddev_samp(score).alias("_sd"))
+    j = _join_back(df, stats, by)
+    z = round_half_away((F.col(score).cast("double") - F.col("_m")) / F.col("_sd"), digits)
+    val = (F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(0.0))
+           .when(F.col(score).isNull(), F.lit(None)).otherwise(z))
+    return j.withColumn(out, val).drop("_m", "_sd")
+
+
+def score_percentile(df: DataFrame, score: str, out: str, digits: int = 4,
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """(rows with a lower score, NULL counting as highest) / (N - 1), rounded; 0 for a single row."""
+    counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_c"))
+    lower, _ = prefix_sums(counts, [SortField(score)], "_c", "_lower", rows_per_bucket)
+    n = df.count()
+    j = _join_back(df, lower.drop("_c"), [score])
+    val = F.lit(0.0) if n <= 1 else round_half_away(F.col("_lower") / F.lit(float(n - 1)), digits)
+    return j.withColumn(out, val).drop("_lower")
+
+
+def top_fraction_flag(rank: Column, n_rows: int, fraction: str = "0.01") -> Column:
+    """True when ``rank <= ceil(n_rows * fraction)``, computed in exact decimal arithmetic."""
+    cut = int((Decimal(n_rows) * Decimal(fraction)).to_integral_value(rounding=ROUND_CEILING))
+    return rank <= F.lit(cut)
+
+
+def share_of_total(counts: DataFrame, count_col: str, out: str, digits: int = 2) -> DataFrame:
+    """Each aggregated row's count as a percentage of the sum over all rows (run on aggregated rows)."""
+    tot = F.sum(count_col).over(Window.partitionBy())
+    return counts.withColumn(out, F.when(tot > 0, round_half_away(F.lit(100.0) * F.col(count_col) / tot, digits)))
+
+
+def group_leader(label: str, rank: str) -> Column:
+    """Aggregate: the label of the group's first-ranked row, even when that label is NULL."""
+    return F.min_by(label, rank)

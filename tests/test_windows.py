@@ -1,0 +1,85 @@
+"""Generic group measures equal their plain-window definitions."""
+
+from __future__ import annotations
+
+import os
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from limelight.operators.ranking import SortField
+from limelight.operators.windows import (
+    group_leader,
+    group_size,
+    group_zscore,
+    rank_within,
+    score_percentile,
+    share_of_total,
+    top_fraction_flag,
+)
+from limelight.sources.csv_files import read_csv
+
+
+def _df(spark):
+    rnd = random.Random(2)
+    rows = [(i, rnd.choice(["a", "a", "a", "b", None]), rnd.choice([None, 1.0, 2.0, 2.0, 3.5, float(i % 7)]))
+            for i in range(500)]
+    return spark.createDataFrame(rows, "id long, g string, s double")
+
+
+def test_rank_within_and_sizes(spark):
+    df = _df(spark)
+    order = [SortField("s", descending=True), SortField("id")]
+    got = rank_within(df, order, "r", ["g"], rows_per_bucket=60)
+    got = group_size(got, ["g"], "n")
+    w = Window.partitionBy("g").orderBy(F.col("s").desc_nulls_last(), "id")
+    want = df.select("id", F.row_number().over(w).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"))
+    assert sorted(tuple(r) for r in got.select("id", "r", "n").collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_zscore_and_percentile(spark):
+    df = _df(spark)
+    z = {r["id"]: r["z"] for r in group_zscore(df, "s", ["g"], "z").collect()}
+    p = {r["id"]: r["p"] for r in score_percentile(df, "s", "p", rows_per_bucket=3).collect()}
+    rows = df.collect()
+    scores = sorted(r["s"] for r in rows if r["s"] is not None)
+    n = len(rows)
+    for r in rows:
+        lower = len(scores) if r["s"] is None else sum(1 for x in scores if x < r["s"])
+        assert abs(p[r["id"]] - round(lower / (n - 1), 4)) < 1e-9
+    groups = {}
+    for r in rows:
+        if r["s"] is not None:
+            groups.setdefault(r["g"], []).append(r["s"])
+    for r in rows:
+        vals = groups.get(r["g"], [])
+        if len(vals) < 2:
+            assert z[r["id"]] == 0.0
+            continue
+        m = sum(vals) / len(vals)
+        sd = (sum((v - m) ** 2 for v in vals) / (len(vals) - 1)) ** 0.5
+        if r["s"] is None:
+            assert z[r["id"]] is None
+        else:
+            assert abs(z[r["id"]] - round((r["s"] - m) / sd, 4)) < 1e-4
+
+
+def test_small_helpers(spark):
+    counts = spark.createDataFrame([("a", 1), ("b", 3)], "k string, n long")
+    assert {r["k"]: r["p"] for r in share_of_total(counts, "n", "p").collect()} == {"a": 25.0, "b": 75.0}
+    df = spark.createDataFrame([("x", "A", 2), ("x", None, 1), ("y", "B", 1)], "g string, name string, r long")
+    leaders = {r["g"]: r["l"] for r in df.groupBy("g").agg(group_leader("name", "r").alias("l")).collect()}
+    assert leaders == {"x": None, "y": "B"}
+    ranks = spark.range(1, 102).select(top_fraction_flag(F.col("id"), 101).alias("f"))
+    assert ranks.where("f").count() == 2
+
+
+def test_read_csv_keeps_quotes_and_spaces(spark, scratch):
+    path = os.path.join(scratch, "people.csv")
+    # A made-up file with a quoted comma, doubled quotes and edge spaces.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('name,gender,known_for_department,original_name,popularity\n'
+                 '"Jo, ""J""",0,Acting," Jo ",1.5\nAda,1,,Adah,\n')
+    rows = [tuple(r) for r in read_csv(spark, path).collect()]
+    assert rows == [('Jo, "J"', 0, "Acting", " Jo ", 1.5), ("Ada", 1, None, "Adah", None)]
