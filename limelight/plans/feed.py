@@ -234,6 +234,39 @@ def people_history_scd2(feed: DataFrame, bucket_hours: int = 24,
                            F.col("_next").isNull().alias("is_current"))
 
 
+def utc_month_start(col: str) -> Column:
+    """First day of the UTC calendar month holding a timestamp."""
+    return F.trunc(utc_date(col), "month")
+
+
+def month_end_snapshots(feed: DataFrame) -> DataFrame:
+    """The current people at every UTC month end, all months in one plan.
+
+    Months run from that of the earliest to that of the latest non-NULL event
+    time. Each person's latest event per month is reduced first (map-side, so
+    a very active person is cheap); the person's state at a month end is the
+    latest of those up to that month, carried forward over a per-person grid
+    of months. A person's window holds one row per month, never their events.
+    Returns ``month`` and the current-people columns, upserts only.
+    """
+    v = valid_events(feed).withColumn("month", utc_month_start("observed_at"))
+    per_month = v.groupBy("person_id", "month").agg(
+        F.max(F.struct("observed_at", "event_id", _first_delivery().alias("_first"), "op", *PAYLOAD)).alias("_e"))
+    last_month = feed.where(F.col("observed_at").isNotNull()).agg(F.max(utc_month_start("observed_at"))).collect()[0][0]
+    if last_month is None:
+        return per_month.select("month", "person_id", *PAYLOAD, F.col("_e.observed_at").alias("last_observed_at"),
+                                F.col("_e.event_id").alias("last_event_id")).where(F.lit(False))
+    first = per_month.groupBy("person_id").agg(F.min("month").alias("_first_month"))
+    grid = first.select("person_id", F.explode(F.sequence(
+        "_first_month", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = grid.join(per_month, ["person_id", "month"], "left")
+    carry = Window.partitionBy("person_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    filled = filled.withColumn("_s", F.last("_e", ignorenulls=True).over(carry))
+    return filled.where(F.col("_s.op") == "upsert").select(
+        "month", "person_id", *[F.col(f"_s.{c}").alias(c) for c in PAYLOAD],
+        F.col("_s.observed_at").alias("last_observed_at"), F.col("_s.event_id").alias("last_event_id"))
+
+
 def month_ends(feed: DataFrame) -> list[tuple[datetime, datetime]]:
     """(month start, last microsecond of the month) for every UTC month the feed's event times span."""
     lo, hi = feed.agg(F.min("observed_at"), F.max("observed_at")).collect()[0]

@@ -368,17 +368,11 @@ def feed_top_100(spark: SparkSession, folder: str, warehouse: Warehouse | None =
 
 
 def department_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Department statistics at each UTC month end, each month enriched on its own snapshot."""
-    f = _feed(spark, folder)
-    out = None
-    for start, end in feed.month_ends(f):
-        e = people_model(feed.current_as_raw(feed.people_as_of(f, end)))
-        d = marts.dim_department_stats(e).withColumn("month", F.lit(start.date()))
-        out = d if out is None else out.unionByName(d)
-    if out is None:
-        return marts.dim_department_stats(people_model(feed.current_as_raw(feed.people_as_of(f, _utc(1, 1, 1))))) \
-            .withColumn("month", F.lit(None).cast("date"))
-    return out.select("month", *[c for c in out.columns if c != "month"])
+    """Department statistics at each UTC month end, each month enriched on its own snapshot, in one plan."""
+    snaps = feed.month_end_snapshots(_feed(spark, folder))
+    raw = snaps.select("month", "name", "gender", "known_for_department", "original_name", "popularity")
+    model = people_model(raw, partition_by=["month"])
+    return marts.dim_department_stats(model, partition_by=["month"])
 
 
 # --- approximate ----------------------------------------------------------

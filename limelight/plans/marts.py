@@ -6,6 +6,8 @@ table) is done by :mod:`limelight.sources.warehouse`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def fct_people(enriched: DataFrame) -> DataFrame:
 
 
 
-def _segment_stats(enriched: DataFrame, by: str, rank_col: str, n_col: str) -> DataFrame:
+def _segment_stats(enriched: DataFrame, by: list[str], rank_col: str, n_col: str) -> DataFrame:
     """One aggregate pass per group; the median comes from the in-group ranks.
 
     With the score counts of :func:`limelight.plans.people.people_model` the
@@ -47,7 +49,7 @@ def _segment_stats(enriched: DataFrame, by: str, rank_col: str, n_col: str) -> D
     filtered pass over the rows.
     """
     one_pass = n_col in enriched.columns
-    stats = enriched.groupBy(by).agg(
+    stats = enriched.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_people"),
         *category_counts("gender", GENDERS),
         *score_summary(),
@@ -58,26 +60,33 @@ def _segment_stats(enriched: DataFrame, by: str, rank_col: str, n_col: str) -> D
     )
     if one_pass:
         return stats
-    med = rank_median(enriched, by, rank_col)
-    return null_safe_join(stats, broadcast_if_small(med), by)
+    if len(by) != 1:
+        raise ValueError("partitioned statistics need the score counts of people_model")
+    med = rank_median(enriched, by[0], rank_col)
+    return null_safe_join(stats, broadcast_if_small(med), by[0])
+
 
+def dim_department_stats(enriched: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Per department: size, gender counts, score statistics, tiers, share of women and leader.
 
-def dim_department_stats(enriched: DataFrame) -> DataFrame:
-    """Per department: size, gender counts, score statistics, tiers, share of women and leader."""
-    s = _segment_stats(enriched, "department", "popularity_rank_in_department", "n_scores_in_department")
+    With ``partition_by`` (for example a snapshot month) one row per partition and department.
+    """
+    p = list(partition_by)
+    s = _segment_stats(enriched, p + ["department"], "popularity_rank_in_department", "n_scores_in_department")
     return s.select(
+        *p,
         "department", "n_people", "n_female", "n_male", "n_non_binary", "n_not_specified",
         "avg_popularity", "median_popularity", "max_popularity", "min_popularity",
         "stddev_popularity", "sum_popularity", "n_high_tier", "n_medium_tier", "n_low_tier",
         percent(F.col("n_female"), F.col("n_people")).alias("pct_female"),
         "top_person_name",
         F.col("max_popularity").alias("top_person_popularity"),
-    ).orderBy(F.col("n_people").desc(), F.col("department").asc())
+    ).orderBy(*p, F.col("n_people").desc(), F.col("department").asc())
 
 
 def dim_gender_stats(enriched: DataFrame) -> DataFrame:
     """Per gender (NULL is one row): size, share of all people, statistics, tiers and leader."""
-    s = _segment_stats(enriched, "gender", "popularity_rank_in_gender", "n_scores_in_gender")
+    s = _segment_stats(enriched, ["gender"], "popularity_rank_in_gender", "n_scores_in_gender")
     total = F.sum("n_people").over(Window.partitionBy())  # over the aggregated rows only
     return s.select(
         "gender", "n_people",

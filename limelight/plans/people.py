@@ -8,6 +8,7 @@ raw row: repeated rows stay separate people.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import ROUND_CEILING, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +53,9 @@ _SK_ORDER = [
 ]
 
 
-def _cleaned(raw: DataFrame) -> DataFrame:
+def _cleaned(raw: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return raw.select(
+        *[F.col(c) for c in partition_by],
         trim_spaces("name").alias("person_name"),
         trim_spaces("original_name").alias("original_name"),
         decode_codes("gender").alias("gender"),
@@ -68,10 +70,28 @@ def _cleaned(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_people(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """The staging model: eight typed columns and the surrogate key ``person_sk`` (1..N)."""
-    ranked, _ = exact_ranks(_cleaned(raw), RankPlan(order=_SK_ORDER, rank_col="person_sk"), rows_per_bucket)
-    return ranked.select(*STAGED_COLUMNS)
+def _rank_plan(partition_by: Sequence[str], full: bool) -> RankPlan:
+    """Ranks of the model; with ``partition_by`` every rank and size restarts per partition."""
+    p = list(partition_by)
+    groups = {"popularity_rank_in_department": p + ["department"], "popularity_rank_in_gender": p + ["gender"]}
+    sizes = {"department_size": p + ["department"], "gender_size": p + ["gender"]}
+    if not p:
+        return RankPlan(order=_SK_ORDER, rank_col="person_sk", groups=groups if full else {},
+                        sizes=sizes if full else {})
+    return RankPlan(order=_SK_ORDER, rank_col="_global",
+                    groups={"person_sk": p, **(groups if full else {})},
+                    sizes={"_n_part": p, **(sizes if full else {})})
+
+
+def stage_people(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 partition_by: Sequence[str] = ()) -> DataFrame:
+    """The staging model: eight typed columns and the surrogate key ``person_sk`` (1..N).
+
+    With ``partition_by`` (for example a snapshot month) each partition is
+    staged on its own rows: keys restart at 1 in every partition.
+    """
+    ranked, _ = exact_ranks(_cleaned(raw, partition_by), _rank_plan(partition_by, False), rows_per_bucket)
+    return ranked.select(*partition_by, *STAGED_COLUMNS)
 
 
 def top_cut(n_rows: int, fraction: str | Decimal) -> int:
@@ -97,60 +117,87 @@ def enrich_people(
     return people_model(raw, high, medium, top_fraction, rows_per_bucket).select(*ENRICHED_COLUMNS)
 
 
-def _group_stats(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _group_stats(cleaned: DataFrame, p: list[str]) -> tuple[DataFrame, DataFrame]:
     score = F.col("popularity_score")
-    dept = cleaned.groupBy("department").agg(
+    dept = cleaned.groupBy(*p, "department").agg(
         exact_mean(F.sum(score), F.count(score)).alias("_dept_mean"),
         F.stddev_samp(score).alias("_dept_sd"),
         F.count(score).alias("n_scores_in_department"))
-    gender = cleaned.groupBy(F.col("gender").alias("_g")).agg(F.count(score).alias("n_scores_in_gender"))
+    gender = cleaned.groupBy(*p, "gender").agg(F.count(score).alias("n_scores_in_gender"))
     return dept, gender
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(c).alias(f"_{c}_k") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"_{k}_k"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left").drop(*[f"_{k}_k" for k in keys])
+
+
 def people_model(
     raw: DataFrame,
     high: float = 10.0,
     medium: float = 3.0,
     top_fraction: str = "0.01",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """The enriched people plus :data:`SCORE_COUNT_COLUMNS`, the input of the marts.
 
     All ranks follow score descending (NULLs last) then ``person_sk``, which is
     the surrogate key's own order, so the overall rank equals ``person_sk`` and
     every rank comes out of one bucketed pass (see ``limelight.operators.ranking``).
+    With ``partition_by`` each partition (for example a snapshot month) is
+    enriched on its own rows, all partitions in the same pass.
     """
-    plan = RankPlan(
-        order=_SK_ORDER,
-        rank_col="person_sk",
-        groups={"popularity_rank_in_department": ["department"], "popularity_rank_in_gender": ["gender"]},
-        sizes={"department_size": ["department"], "gender_size": ["gender"]},
-    )
-    cleaned = _cleaned(raw)
-    ranked, n_rows = exact_ranks(cleaned, plan, rows_per_bucket)
-    cut = top_cut(n_rows, top_fraction)
-    if n_rows <= rows_per_bucket:
-        return _enrich_single_bucket(cleaned, ranked, n_rows, cut, high, medium)
+    p = list(partition_by)
+    cleaned = _cleaned(raw, p)
+    ranked, n_rows = exact_ranks(cleaned, _rank_plan(p, True), rows_per_bucket)
+    single = n_rows <= rows_per_bucket
+    score = F.col("popularity_score")
 
     # Percentile: rows with a strictly lower score (NULL counting as highest)
-    # over N - 1, from a prefix sum over the distinct scores.
-    by_score, n_scores = prefix_sums(
-        cleaned.groupBy("popularity_score").agg(F.count(F.lit(1)).alias("_c")),
-        [SortField("popularity_score")], "_c", "_lower", rows_per_bucket)
-    by_score = by_score.select(F.col("popularity_score").alias("_score"), "_lower")
-    by_score = F.broadcast(by_score) if n_scores <= DEFAULT_BROADCAST_ROWS else by_score
-    with_pos = ranked.join(by_score, ranked["popularity_score"].eqNullSafe(by_score["_score"]), "left")
-    # Department mean and sample deviation over non-NULL scores, and score counts.
-    dept, gender = _group_stats(cleaned)
-    with_dept = with_pos.join(broadcast_if_small(dept), "department", "left")
-    gender = broadcast_if_small(gender)
-    with_groups = with_dept.join(gender, with_dept["gender"].eqNullSafe(gender["_g"]), "left")
-    return _finish(with_groups, F.col("_lower"), n_rows, cut, high, medium)
+    # in the partition, from a prefix sum over the distinct scores.
+    counts = cleaned.groupBy(*p, "popularity_score").agg(F.count(F.lit(1)).alias("_c"))
+    if single:
+        # At most n_rows <= bucket size distinct scores: one small window, broadcast back.
+        before = Window.partitionBy(*p).orderBy(score.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        by_score = F.broadcast(counts.select(*p, "popularity_score",
+                                             F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_lower")))
+    else:
+        order = [SortField(c) for c in p] + [SortField("popularity_score")]
+        by_score, n_scores = prefix_sums(counts, order, "_c", "_lower", rows_per_bucket)
+        if p:
+            # The prefix runs across partitions: subtract each partition's starting count.
+            start = by_score.groupBy(*p).agg(F.min("_lower").alias("_start"))
+            by_score = _join_on(by_score, broadcast_if_small(start), p).select(
+                *p, "popularity_score", (F.col("_lower") - F.col("_start")).alias("_lower"))
+        else:
+            by_score = by_score.select("popularity_score", "_lower")
+        by_score = F.broadcast(by_score) if n_scores <= DEFAULT_BROADCAST_ROWS else by_score
+    with_pos = _join_on(ranked, by_score, p + ["popularity_score"])
 
-
-def _finish(df: DataFrame, lower: Column, n_rows: int, cut: int, high: float, medium: float) -> DataFrame:
-    percentile = F.lit(0.0) if n_rows <= 1 else round_half_away(lower / F.lit(float(n_rows - 1)), 4)
+    # Department mean and sample deviation over non-NULL scores, and score counts.
+    dept, gender = _group_stats(cleaned, p)
+    look = F.broadcast if single else broadcast_if_small
+    with_groups = _join_on(_join_on(with_pos, look(dept), p + ["department"]), look(gender), p + ["gender"])
+    if p:
+        n_part = F.col("_n_part")
+        cut = F.ceil(n_part.cast("decimal(20,0)") * F.lit(Decimal(top_fraction)))
+        divisor = n_part - F.lit(1)
+    else:
+        cut = F.lit(top_cut(n_rows, top_fraction))
+        divisor = F.lit(n_rows - 1)
+    return _finish(with_groups, F.col("_lower"), divisor, cut, high, medium, p)
+
+
+def _finish(df: DataFrame, lower: Column, divisor: Column, cut: Column, high: float, medium: float,
+            p: list[str]) -> DataFrame:
+    percentile = F.when(divisor <= 0, F.lit(0.0)).otherwise(round_half_away(lower / divisor.cast("double"), 4))
     return df.select(
+        *p,
         *STAGED_COLUMNS,
         popularity_tier("popularity_score", high, medium).alias("popularity_tier"),
         F.col("person_sk").alias("popularity_rank_overall"),
@@ -158,25 +205,8 @@ def _finish(df: DataFrame, lower: Column, n_rows: int, cut: int, high: float, me
         "popularity_rank_in_gender",
         percentile.cast(DecimalType(5, 4)).alias("popularity_percentile"),
         _zscore(F.col("popularity_score"), F.col("_dept_mean"), F.col("_dept_sd")).alias("popularity_zscore_in_department"),
-        (F.col("person_sk") <= F.lit(cut)).alias("is_top_1_pct"),
+        (F.col("person_sk") <= cut).alias("is_top_1_pct"),
         "department_size",
         "gender_size",
         *SCORE_COUNT_COLUMNS,
     )
-
-
-def _enrich_single_bucket(cleaned: DataFrame, ranked: DataFrame, n_rows: int, cut: int, high: float,
-                          medium: float) -> DataFrame:
-    # Small input (one bucket): the percentile and department statistics are
-    # aggregates of the cleaned rows with at most n_rows <= bucket size rows,
-    # so they are broadcast without a further check.
-    score = F.col("popularity_score")
-    by_score = cleaned.groupBy("popularity_score").agg(F.count(F.lit(1)).alias("_c"))
-    ascending = Window.orderBy(score.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    by_score = by_score.select(score.alias("_score"), F.coalesce(F.sum("_c").over(ascending), F.lit(0)).alias("_lower"))
-    with_pos = ranked.join(F.broadcast(by_score), ranked["popularity_score"].eqNullSafe(by_score["_score"]), "left")
-    dept, gender = _group_stats(cleaned)
-    with_dept = with_pos.join(F.broadcast(dept), "department", "left")
-    gender = F.broadcast(gender)
-    with_groups = with_dept.join(gender, with_dept["gender"].eqNullSafe(gender["_g"]), "left")
-    return _finish(with_groups, F.col("_lower"), n_rows, cut, high, medium)

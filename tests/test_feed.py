@@ -143,3 +143,25 @@ def test_month_ends(spark):
     ends = feed.month_ends(df)
     assert [s.month for s, _ in ends] == [1, 2, 3]
     assert ends[1][1] == datetime(2026, 2, 28, 23, 59, 59, 999999, tzinfo=timezone.utc)
+
+
+def test_month_snapshots_equal_as_of_each_month_end(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from limelight.plans import marts
+    from limelight.plans.people import people_model
+    f = spark.read.parquet(os.path.join(data_dir, "odd", "people_feed.parquet"))
+    snaps = feed.month_end_snapshots(f)
+    for start, end in feed.month_ends(f)[::2]:
+        got = _rows(snaps.where(F.col("month") == F.lit(start.date())).drop("month"), feed.CURRENT_COLUMNS)
+        want = _rows(feed.people_as_of(f, end), feed.CURRENT_COLUMNS)
+        assert got == want, start
+    raw = snaps.select("month", "name", "gender", "known_for_department", "original_name", "popularity")
+    by_month = marts.dim_department_stats(people_model(raw, partition_by=["month"], rows_per_bucket=2500),
+                                          partition_by=["month"])
+    last = feed.month_ends(f)[-1][0].date()
+    # The last month equals the statistics of the current people (no event is later than that month).
+    got = _rows(by_month.where(F.col("month") == F.lit(last)).drop("month"), by_month.columns[1:])
+    cur = feed.current_as_raw(feed.upsert_current_people(f))
+    want = _rows(marts.dim_department_stats(people_model(cur)), by_month.columns[1:])
+    assert got == want
