@@ -4,10 +4,11 @@ A global ``row_number()`` window sends every row to one task, and a window
 partitioned by a skewed key sends the hot key's rows to one task. Here the
 order is cut into contiguous ranges ("buckets") instead:
 
-1. A bounded sample of the full sort key is taken once and turned into split
-   points, fixed as literals. A row's bucket is a pure function of its values,
-   so recomputing a lost partition gives the same bucket, and ties on the sort
-   key always share one bucket.
+1. A bounded sample of the sort key is taken once and turned into split
+   points, fixed as literals; a row finds its bucket by binary search on the
+   JVM. A row's bucket is a pure function of its values, so recomputing a
+   lost partition gives the same bucket, and ties on the sort key always share
+   one bucket.
 2. Rows are counted per (bucket, group), a table of at most
    buckets x groups rows, and prefix sums over it give each bucket's offset in
    the global order and within every group.
@@ -15,17 +16,20 @@ order is cut into contiguous ranges ("buckets") instead:
    ``rank = offset + row_number()`` over ``partitionBy(bucket[, group])``.
    All windows share the bucket partitioning, so the rows shuffle once.
 
-Split points come from an order-preserving string encoding of the sort key,
-so heavy ties on the first sort column (one score held by a third of the
-rows) are still split by the columns after it. Only rows identical on the
-whole key stay together.
+Split points are taken on two order-preserving numbers per row, from the
+first and second sort fields, so heavy ties on the first field (one score
+held by a third of the rows) are still split by the second. Only rows tied on
+both (and on the first six bytes of a text field) stay together.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import Bucketizer
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,14 +38,14 @@ from limelight.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # Rows per bucket: one bucket is sorted by one task.
 DEFAULT_ROWS_PER_BUCKET = 500_000
-# Sample rows drawn per bucket when choosing split points.
+# Most buckets: bounds the split points held in the plan; beyond it buckets grow.
+MAX_BUCKETS = 65_536
+# Sample rows drawn per bucket, and in total, when choosing split points.
 SAMPLES_PER_BUCKET = 64
-# Characters of the encoded key kept for split points (a prefix keeps order).
-KEY_CHARS = 160
+MAX_SAMPLE_ROWS = 1_000_000
 
-_NUM_OFFSET = 10**18
-_NUM_SCALE = 10**6
-_NUM_LIMIT = 10**12
+_BIG = 1.0e300
+_NULL_LAST = 1.5e300
 
 
 @dataclass(frozen=True)
@@ -66,81 +70,119 @@ class RankPlan:
     sizes: dict[str, list[str]] = field(default_factory=dict)  # size column -> group columns
 
 
-def _encode_number(c: Column, descending: bool) -> Column:
-    # Monotone (non-strict) fixed-width digits of the value, NaN above all numbers.
-    clamped = F.least(F.greatest(c.cast("double"), F.lit(-float(_NUM_LIMIT))), F.lit(float(_NUM_LIMIT)))
-    v = F.floor(clamped * F.lit(float(_NUM_SCALE))).cast("long") + F.lit(_NUM_OFFSET)
-    v = F.when(F.isnan(c.cast("double")), F.lit(2 * _NUM_OFFSET)).otherwise(v)
-    if descending:
-        v = F.lit(2 * _NUM_OFFSET) - v
-    return F.lpad(v.cast("string"), 19, "0")
-
-
-def _encode_string(c: Column) -> Column:
-    # Escaped text plus a terminator keeps code-point order across concatenation.
-    escaped = F.replace(c, F.lit("\u0000"), F.lit("\u0000ÿ"))
-    return F.concat(escaped, F.lit("\u0000\u0001"))
-
-
-def order_key(df: DataFrame, order: list[SortField], max_chars: int = KEY_CHARS) -> Column:
-    """Order-preserving string key: if row a sorts before row b, key(a) <= key(b).
+def _field_number(df: DataFrame, f: SortField) -> Column:
+    """A double that never decreases along the field's sort order, NULLs last.
 
-    Each field carries a flag that puts NULLs last. Descending order is only
-    supported for numeric fields.
+    Numbers map to themselves (negated when descending, NaN placed as Spark
+    sorts it), dates and timestamps to their epoch offset, strings to their
+    first six UTF-8 bytes read as an integer (code-point order of the prefix).
     """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    parts = []
-    for f in order:
-        c = F.col(f.column)
-        dt = types[f.column]
-        if isinstance(dt, T.StringType):
-            if f.descending:
-                raise ValueError(f"descending string sort field not supported: {f.column}")
-            enc = _encode_string(c)
-        elif isinstance(dt, T.NumericType):
-            enc = _encode_number(c, f.descending)
-        else:
-            enc = _encode_string(c.cast("string"))
-        parts.append(F.when(c.isNull(), F.lit("\u0002")).otherwise(F.concat(F.lit("\u0001"), enc)))
-    return F.substring(F.concat(*parts), 1, max_chars)
-
-
-def _bucket_tree(key: Column, splits: list[str], lo: int, hi: int) -> Column:
-    # Balanced binary search over sorted split points: bucket j holds keys in [s[j-1], s[j]).
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= F.lit(splits[mid]), _bucket_tree(key, splits, mid + 1, hi)).otherwise(
-        _bucket_tree(key, splits, lo, mid)
-    )
-
-
-def range_buckets(
+    c = F.col(f.column)
+    dt = dict((x.name, x.dataType) for x in df.schema.fields)[f.column]
+    if isinstance(dt, T.NumericType):
+        v = c.cast("double")
+        v = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v)
+    elif isinstance(dt, T.DateType):
+        v = F.unix_date(c).cast("double")
+    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        v = F.unix_micros(c.cast("timestamp")).cast("double")
+    else:
+        if f.descending:
+            raise ValueError(f"descending text sort field not supported: {f.column}")
+        head = F.substring(F.encode(c.cast("string"), "UTF-8"), 1, 6)
+        v = F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+    if f.descending:
+        v = -v
+    v = F.least(F.greatest(v, F.lit(-_BIG)), F.lit(_BIG))
+    return F.when(c.isNull(), F.lit(_NULL_LAST)).otherwise(v)
+
+
+class _Counter:
+    """Counts of sorted values below a threshold, looked up on the JVM by binary search."""
+
+    def __init__(self, values: list[float]):
+        self.distinct = sorted(set(values))
+        self.le = []
+        self.lt = []
+        ordered = sorted(values)
+        for d in self.distinct:
+            self.lt.append(bisect.bisect_left(ordered, d))
+            self.le.append(bisect.bisect_right(ordered, d))
+
+    def index(self, df: DataFrame, col: str, out: str) -> DataFrame:
+        """Add ``out``: the Bucketizer slot of ``col`` (0 below the first value, i + 1 from value i on)."""
+        splits = [float("-inf"), *self.distinct, float("inf")]
+        b = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
+        return b.withColumn(out, F.col(out).cast("int"))
+
+    def below(self, slot: Column, value: Column) -> Column:
+        """How many values are strictly below ``value``, given its slot."""
+        i = F.greatest(slot, F.lit(1))
+        at = F.element_at(F.array(*[F.lit(x) for x in self.distinct]), i)
+        le = F.element_at(F.array(*[F.lit(x) for x in self.le]), i)
+        lt = F.element_at(F.array(*[F.lit(x) for x in self.lt]), i)
+        return F.when(slot == 0, F.lit(0)).when(value > at, le).otherwise(lt)
+
+    def at(self, slot: Column) -> Column:
+        """The value whose slot this is (NULL for slot 0)."""
+        return F.when(slot > 0, F.element_at(F.array(*[F.lit(x) for x in self.distinct]), F.greatest(slot, F.lit(1))))
+
+
+def with_range_buckets(
     df: DataFrame,
     order: list[SortField],
+    out: str = "_bucket",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     seed: int = 17,
-) -> tuple[Column, int]:
-    """Bucket expression over contiguous ranges of ``order``, and the row count.
-
-    Runs two jobs: a count and a bounded sample (about 64 keys per bucket).
+    n_rows: int | None = None,
+) -> tuple[DataFrame, int, int]:
+    """Add ``out``: a bucket number that never decreases along ``order``; return (frame, buckets, rows).
+
+    Buckets cover contiguous ranges of the order, about ``rows_per_bucket``
+    rows each (at most :data:`MAX_BUCKETS` of them). Split points come from a
+    bounded sample of two order-preserving numbers per row (the first sort
+    field, and the second to split heavy ties on the first), and a row finds
+    its bucket by binary search on the JVM. The bucket is a pure function of
+    the row's values, so a recomputed partition lands in the same buckets.
+    Runs two jobs when more than one bucket is needed: a count (unless
+    ``n_rows`` is given) and a sample.
     """
-    n_rows = df.count()
-    n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
+    n_rows = df.count() if n_rows is None else n_rows
+    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
     if n_buckets == 1:
-        return F.lit(0), n_rows
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / n_rows)
-    sample = [r[0] for r in df.select(order_key(df, order).alias("k")).sample(fraction=fraction, seed=seed).collect()]
-    sample.sort()
-    if not sample:
-        return F.lit(0), n_rows
-    splits = []
-    for i in range(1, n_buckets):
-        s = sample[min(len(sample) - 1, (i * len(sample)) // n_buckets)]
-        if not splits or s > splits[-1]:
-            splits.append(s)
-    key = order_key(df, order)
-    return _bucket_tree(key, splits, 0, len(splits)), n_rows
+        return df.withColumn(out, F.lit(0)), 1, n_rows
+    d1 = _field_number(df, order[0])
+    d2 = _field_number(df, order[1]) if len(order) > 1 else F.lit(0.0)
+    keyed = df.withColumn("_d1", d1).withColumn("_d2", d2)
+    target = min(MAX_SAMPLE_ROWS, SAMPLES_PER_BUCKET * n_buckets)
+    fraction = min(1.0, target / n_rows)
+    # The bounded sample is ordered on the JVM; only the first key of each
+    # of n_buckets equal slices (the split points) reaches the driver.
+    tiles = (keyed.select("_d1", "_d2").sample(fraction=fraction, seed=seed)
+             .withColumn("_t", F.ntile(n_buckets).over(Window.orderBy("_d1", "_d2")))
+             .groupBy("_t").agg(F.min(F.struct("_d1", "_d2")).alias("_m")))
+    firsts = sorted((r["_t"], r["_m"]["_d1"], r["_m"]["_d2"]) for r in tiles.collect())
+    splits: list[tuple[float, float]] = []
+    for _, a, b in firsts[1:]:
+        if not splits or (a, b) > splits[-1]:
+            splits.append((a, b))
+    if not splits:
+        return df.withColumn(out, F.lit(0)), 1, n_rows
+    first = _Counter([a for a, _ in splits])
+    second = _Counter([b for _, b in splits])
+    width = len(second.distinct) + 1
+    group = {u: i for i, u in enumerate(first.distinct)}
+    pairs = _Counter([group[a] * width + second.distinct.index(b) for a, b in splits])
+    k = first.index(keyed, "_d1", "_s1")
+    k = second.index(k, "_d2", "_s2")
+    # Rows tied with a split on the first number are placed by the second.
+    tied = (F.col("_s1") > 0) & (F.col("_d1") == first.at(F.col("_s1")))
+    k = k.withColumn("_r", F.when(tied, (F.col("_s1") - 1) * F.lit(width) + F.col("_s2") - F.lit(0.5))
+                     .otherwise(F.lit(-1.0)))
+    k = pairs.index(k, "_r", "_s3")
+    bucket = F.when(tied, pairs.below(F.col("_s3"), F.col("_r"))).otherwise(first.below(F.col("_s1"), F.col("_d1")))
+    return (k.withColumn(out, bucket.cast("int")).drop("_d1", "_d2", "_s1", "_s2", "_s3", "_r"),
+            len(splits) + 1, n_rows)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], suffix: str) -> DataFrame:
@@ -166,10 +208,10 @@ def exact_ranks(
     one group. Returns the frame (with ``bucket_col``, contiguous in the
     global order) and the row count.
     """
-    bucket, n_rows = range_buckets(df, plan.order, rows_per_bucket)
+    n_rows = df.count()
     if n_rows <= rows_per_bucket:
         return _single_bucket_ranks(df, plan, bucket_col), n_rows
-    b = df.withColumn(bucket_col, bucket.cast("int"))
+    b, _, _ = with_range_buckets(df, plan.order, bucket_col, rows_per_bucket, n_rows=n_rows)
 
     group_cols = sorted({c for cols in list(plan.groups.values()) + list(plan.sizes.values()) for c in cols})
     counts = b.groupBy(bucket_col, *group_cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -246,8 +288,7 @@ def prefix_sums(
     as :func:`exact_ranks`, so no window holds more than one bucket.
     Returns the frame and its row count.
     """
-    bucket, n_rows = range_buckets(df, order, rows_per_bucket)
-    b = df.withColumn("_pbucket", bucket.cast("int"))
+    b, _, n_rows = with_range_buckets(df, order, "_pbucket", rows_per_bucket)
     totals = b.groupBy("_pbucket").agg(F.sum(weight).alias("_tb"))
     w_all = Window.orderBy("_pbucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select("_pbucket", (F.sum("_tb").over(w_all) - F.col("_tb")).alias("_poff"))

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from limelight.operators.ranking import RankPlan, SortField, exact_ranks, order_key, prefix_sums
+from limelight.operators.ranking import RankPlan, SortField, exact_ranks, prefix_sums, with_range_buckets
 
 
 def _data(spark, n=3000, seed=7):
@@ -57,11 +57,12 @@ def test_buckets_split_a_dominant_score(spark):
     assert len(sizes) > 10
 
 
-def test_order_key_is_monotone(spark):
-    df = _data(spark, 800)
-    keyed = df.select("id", "score", "name", order_key(df, ORDER).alias("k"))
+def test_buckets_never_decrease_along_the_order(spark):
+    df = _data(spark, 2000)
+    keyed, n_buckets, _ = with_range_buckets(df, ORDER, "b", rows_per_bucket=50)
+    assert n_buckets > 10
     o = [F.col("score").desc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc_nulls_last()]
-    keys = [r["k"] for r in keyed.orderBy(*o).collect()]
+    keys = [r["b"] for r in keyed.orderBy(*o).collect()]
     assert all(a <= b for a, b in zip(keys, keys[1:]))
 
 
