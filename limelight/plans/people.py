@@ -74,13 +74,11 @@ def _rank_plan(partition_by: Sequence[str], full: bool) -> RankPlan:
     """Ranks of the model; with ``partition_by`` every rank and size restarts per partition."""
     p = list(partition_by)
     groups = {"popularity_rank_in_department": p + ["department"], "popularity_rank_in_gender": p + ["gender"]}
-    sizes = {"department_size": p + ["department"], "gender_size": p + ["gender"]}
+    # Group sizes come with the group statistics (see _group_stats), not from the ranking.
     if not p:
-        return RankPlan(order=_SK_ORDER, rank_col="person_sk", groups=groups if full else {},
-                        sizes=sizes if full else {})
-    return RankPlan(order=_SK_ORDER, rank_col="_global",
-                    groups={"person_sk": p, **(groups if full else {})},
-                    sizes={"_n_part": p, **(sizes if full else {})})
+        return RankPlan(order=_SK_ORDER, rank_col="person_sk", groups=groups if full else {})
+    return RankPlan(order=_SK_ORDER, rank_col="_global", groups={"person_sk": p, **(groups if full else {})},
+                    sizes={"_n_part": p} if full else {})
 
 
 def stage_people(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -122,8 +120,10 @@ def _group_stats(cleaned: DataFrame, p: list[str]) -> tuple[DataFrame, DataFrame
     dept = cleaned.groupBy(*p, "department").agg(
         exact_mean(F.sum(score), F.count(score)).alias("_dept_mean"),
         F.stddev_samp(score).alias("_dept_sd"),
-        F.count(score).alias("n_scores_in_department"))
-    gender = cleaned.groupBy(*p, "gender").agg(F.count(score).alias("n_scores_in_gender"))
+        F.count(score).alias("n_scores_in_department"),
+        F.count(F.lit(1)).alias("department_size"))
+    gender = cleaned.groupBy(*p, "gender").agg(F.count(score).alias("n_scores_in_gender"),
+                                               F.count(F.lit(1)).alias("gender_size"))
     return dept, gender
 
 

@@ -110,17 +110,23 @@ def quality_report(spark: SparkSession, raw: DataFrame, gender_codes: DataFrame,
     fct_vs_raw = (marts["fct_people"].agg(F.count(F.lit(1)).alias("d"))
                   .unionByName(r.select((-F.col("n_raw")).alias("d")))
                   .agg(F.sum("d").alias("diff")))
+    def rows(df: DataFrame, checks: list[tuple[str, Column, str]]) -> DataFrame:
+        # Several checks read off one aggregate row, which is evaluated once.
+        packed = F.array(*[F.struct(F.lit(n).alias("check_name"), F.coalesce(c, F.lit(0)).cast("long").alias("n_failures"),
+                                    F.lit(st).alias("_on_fail")) for n, c, st in checks])
+        return df.select(F.explode(packed).alias("_c")).select("_c.*")
+
     parts = [
-        row(r, "raw_name_not_null", F.col("name_null"), "warn"),
-        row(r, "raw_popularity_not_null", F.col("pop_null"), "warn"),
+        rows(r, [("raw_name_not_null", F.col("name_null"), "warn"),
+                 ("raw_popularity_not_null", F.col("pop_null"), "warn")]),
         row(bad_codes, "raw_gender_accepted", F.col("n"), "warn"),
         row(dups(enriched, ["person_sk"]), "stg_person_sk_unique", F.col("n"), "fail"),
-        row(e, "stg_person_sk_not_null", F.col("sk_null"), "fail"),
-        row(e, "stg_department_not_null", F.col("dept_null"), "fail"),
-        row(e, "stg_popularity_tier_accepted", F.col("tier_bad"), "fail"),
-        row(e, "rank_within_department_size", F.col("rank_bad"), "fail"),
-        row(e, "ranks_contiguous", F.when((F.col("n") > 0) & (F.col("max_rank") != F.col("n")), 1).otherwise(0),
-            "fail"),
+        rows(e, [("stg_person_sk_not_null", F.col("sk_null"), "fail"),
+                 ("stg_department_not_null", F.col("dept_null"), "fail"),
+                 ("stg_popularity_tier_accepted", F.col("tier_bad"), "fail"),
+                 ("rank_within_department_size", F.col("rank_bad"), "fail"),
+                 ("ranks_contiguous", F.when((F.col("n") > 0) & (F.col("max_rank") != F.col("n")), 1).otherwise(0),
+                  "fail")]),
         row(fct_vs_raw, "fct_row_count", F.when(F.col("diff") != 0, 1).otherwise(0), "fail"),
         row(dups(marts["dim_department_stats"], ["department"]), "dim_department_unique", F.col("n"), "fail"),
         row(dups(marts["mart_top_100"], ["rank"]), "top_100_rank_unique", F.col("n"), "fail"),
