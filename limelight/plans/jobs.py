@@ -22,7 +22,7 @@ from limelight.functions.numeric import mean_of_doubles, round_half_away
 from limelight.plans.people import enrich_people, people_model, stage_people
 from limelight.sources.csv_lines import bad_lines, classify_lines, good_rows
 from limelight.sources.tables import read_table
-from limelight.sources.warehouse import Warehouse, column_report, export_marts, list_tables
+from limelight.sources.warehouse import Warehouse, in_parallel, column_report, export_marts, list_tables
 
 RAW_NAMESPACE = "raw"
 MARTS_NAMESPACE = "marts"
@@ -290,10 +290,15 @@ def refresh_warehouse(spark: SparkSession, folder: str, directory: str | None =
     e = _persist(people_model(raw))
     built = marts.build_marts(e)
     report = quality.quality_report(spark, raw, read_table(spark, folder, "gender_codes"), e, built)
-    failed = [r["check_name"] for r in report.where(F.col("status") == "fail").collect()]
-    if failed:
-        raise QualityGateError(f"checks failed, marts not published: {', '.join(failed)}")
-    published = wh.publish_all(built, MARTS_NAMESPACE)
+    # The checks and the (unpublished) mart writes run side by side; the marts
+    # are switched in only after every check has passed.
+    checks, paths = in_parallel([
+        lambda: [r["check_name"] for r in report.where(F.col("status") == "fail").collect()],
+        lambda: wh.write_versions(built, MARTS_NAMESPACE),
+    ])
+    if checks:
+        raise QualityGateError(f"checks failed, marts not published: {', '.join(checks)}")
+    published = wh.switch_all(MARTS_NAMESPACE, paths)
     exported = {r["mart"]: r["n_rows"] for r in
                 export_marts(spark, published, directory or os.path.join(wh.root, "exports")).collect()}
     rows = [("raw.popular_people", n_raw)]

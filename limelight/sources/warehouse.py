@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,9 +73,21 @@ class Warehouse:
         return table, int(obs.get["rows"])
 
     def publish_all(self, tables: Mapping[str, DataFrame], namespace: str) -> dict[str, DataFrame]:
-        """Write every table first, then switch them all: all are replaced or none is."""
+        """Write every table first, then switch them all: all are replaced or none is.
+
+        The writes are independent jobs, submitted together so the cluster
+        runs them side by side.
+        """
+        return self.switch_all(namespace, self.write_versions(tables, namespace))
+
+    def write_versions(self, tables: Mapping[str, DataFrame], namespace: str) -> dict[str, str]:
+        """Write each table to a fresh, unpublished folder (side by side); return the folders."""
+        return dict(zip(tables, in_parallel(
+            [lambda n=n, df=df: self.write_version(df, namespace, n) for n, df in tables.items()])))
+
+    def switch_all(self, namespace: str, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Point every catalog entry at its written folder (metadata only)."""
         self.ensure_namespace(namespace)
-        paths = {n: self.write_version(df, namespace, n) for n, df in tables.items()}
         return {n: self.switch(namespace, n, p) for n, p in paths.items()}
 
     def exists(self, namespace: str, name: str) -> bool:
@@ -163,10 +176,19 @@ EXPORT_REPORT_SCHEMA = StructType([StructField("mart", StringType()), StructFiel
 
 
 def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], directory: str) -> DataFrame:
-    """Export each mart to ``directory/<mart>`` and report the rows written per mart."""
-    rows = []
+    """Export each mart to ``directory/<mart>`` (writes run side by side) and report the rows written."""
     for name, df in marts.items():
         if df is None:
             raise ValueError(f"mart missing: {name}")
-        rows.append((name, export_csv(df, os.path.join(directory, _check_name(name)))))
-    return spark.createDataFrame(rows, EXPORT_REPORT_SCHEMA)
+    counts = in_parallel([lambda n=n, df=df: export_csv(df, os.path.join(directory, _check_name(n)))
+                           for n, df in marts.items()])
+    return spark.createDataFrame(list(zip(marts, counts)), EXPORT_REPORT_SCHEMA)
+
+
+def in_parallel(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads; results in task order, first error raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
