@@ -150,3 +150,12 @@ def test_empty_input_kpis(spark):
     assert len(k) == 1
     assert (k[0]["total_people"], k[0]["n_departments"], k[0]["n_high_tier"]) == (0, 0, 0)
     assert k[0]["avg_popularity_score"] is None and k[0]["pct_female"] is None
+
+
+def test_result_does_not_depend_on_input_partitioning(spark, data_dir):
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "people_raw.parquet"))
+    shuffled = raw.repartition(7, F.rand(5)).sortWithinPartitions(F.rand(9))
+    a = sorted(tuple(r) for r in enrich_people(raw, rows_per_bucket=3000).collect())
+    b = sorted(tuple(r) for r in enrich_people(shuffled, rows_per_bucket=3000).collect())
+    assert a == b

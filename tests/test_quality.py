@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from limelight.plans import quality
 from limelight.plans.marts import build_marts

@@ -6,7 +6,6 @@ import os
 import shutil
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from limelight.plans import feed
