@@ -79,8 +79,10 @@ def ingest_people_csv(spark: SparkSession, folder: str, warehouse: Warehouse | N
     wh = _warehouse(spark, warehouse)
     classified = _persist(classify_lines(read_table(spark, folder, "people_csv")))
     good = good_rows(classified)
-    wh.publish(good.drop("file_name", "line_no"), RAW_NAMESPACE, "popular_people")
+    stored = wh.publish(good.drop("file_name", "line_no"), RAW_NAMESPACE, "popular_people")
     wh.publish(bad_lines(classified), RAW_NAMESPACE, "popular_people_quarantine")
+    # The load report: row count and column types of the stored raw table.
+    wh.publish(column_report(spark, stored), RAW_NAMESPACE, "popular_people_load_report")
     return good
 
 
@@ -108,8 +110,9 @@ def fct_people(spark: SparkSession, folder: str, warehouse: Warehouse | None = N
 
 
 def dim_department_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    return _publish_mart(spark, marts.dim_department_stats(enriched(spark, folder)), "dim_department_stats",
-                         warehouse)
+    stored = _publish_mart(spark, marts.dim_department_stats(enriched(spark, folder)), "dim_department_stats",
+                           warehouse)
+    return stored.orderBy(F.col("n_people").desc(), F.col("department").asc())
 
 
 def dim_gender_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -321,6 +324,12 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "people_feed")
 
 
+def _state_table(folder: str, base: str = "people_state") -> str:
+    """Name of the stored state fed from ``folder``: one per source, so reruns merge idempotently."""
+    import hashlib
+    return f"{base}_{hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]}"
+
+
 def validate_feed_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     bad = feed.validate_feed_rows(_feed(spark, folder))
     return _warehouse(spark, warehouse).publish(bad, FEED_NAMESPACE, "people_feed_quarantine")
@@ -330,7 +339,8 @@ def upsert_current_people(spark: SparkSession, folder: str, warehouse: Warehouse
     """Merge the whole feed into the stored latest-state table and return the current people."""
     from limelight.streaming.merge import merge_feed_batch
     wh = _warehouse(spark, warehouse)
-    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, "people_state")
+    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(folder),
+                             _state_table(folder, "current_people"))
     return feed.state_as_current(state)
 
 
@@ -339,8 +349,10 @@ def people_as_of(spark: SparkSession, folder: str, as_of: datetime = _utc(2026,
 
 
 def people_history_scd2(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    hist = feed.people_history_scd2(_feed(spark, folder))
-    return _warehouse(spark, warehouse).publish(hist, FEED_NAMESPACE, "people_history")
+    """Apply the feed to the stored history (and its event store) and return the history."""
+    from limelight.streaming.merge import apply_history_batch
+    return apply_history_batch(_warehouse(spark, warehouse), _feed(spark, folder), FEED_NAMESPACE,
+                               _state_table(folder, "history_events"), _state_table(folder, "people_history"))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -352,23 +364,30 @@ def tier_migrations(spark: SparkSession, folder: str, t1: datetime = _utc(2026,
     return feed.tier_migrations(_feed(spark, folder), t1, t2)
 
 
-def _feed_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    current = feed.upsert_current_people(_feed(spark, folder))
-    return people_model(feed.current_as_raw(current))
+def _feed_enriched(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> DataFrame:
+    """Merge the feed into the stored state, then enrich its current people."""
+    from limelight.streaming.merge import merge_feed_batch
+    wh = _warehouse(spark, warehouse)
+    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(folder),
+                             _state_table(folder, "current_people"))
+    return people_model(feed.current_as_raw(feed.state_as_current(state)))
 
 
 def feed_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    k = marts.mart_global_kpis(_feed_enriched(spark, folder))
+    """Scorecard row of the current people, republished after the feed is merged."""
+    k = marts.mart_global_kpis(_feed_enriched(spark, folder, warehouse))
     return _warehouse(spark, warehouse).publish(k, FEED_NAMESPACE, "global_kpis")
 
 
 def feed_department_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    d = marts.dim_department_stats(_feed_enriched(spark, folder))
+    """Department mart of the current people, republished after the feed is merged into the stored state."""
+    d = marts.dim_department_stats(_feed_enriched(spark, folder, warehouse))
     return _warehouse(spark, warehouse).publish(d, FEED_NAMESPACE, "department_stats")
 
 
 def feed_top_100(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    t = marts.mart_top_100(_feed_enriched(spark, folder))
+    """Top-100 leaderboard of the current people, republished after the feed is merged."""
+    t = marts.mart_top_100(_feed_enriched(spark, folder, warehouse))
     return _warehouse(spark, warehouse).publish(t, FEED_NAMESPACE, "top_100")
 
 

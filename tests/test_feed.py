@@ -165,3 +165,15 @@ def test_month_snapshots_equal_as_of_each_month_end(spark, data_dir):
     cur = feed.current_as_raw(feed.upsert_current_people(f))
     want = _rows(marts.dim_department_stats(people_model(cur)), by_month.columns[1:])
     assert got == want
+
+
+def test_history_applied_in_batches_equals_full_rebuild(spark, scratch):
+    from limelight.streaming.merge import apply_history_batch
+    rows = made_up_feed(seed=21, n=700)
+    rnd = random.Random(4)
+    rnd.shuffle(rows)
+    wh = Warehouse(spark, os.path.join(scratch, "wh_hist"))
+    cols = ["person_id", "version", *feed.PAYLOAD, "valid_from", "valid_to", "is_current"]
+    for part in [rows[0::3], rows[1::3], rows[2::3], rows[1::3]]:  # the second batch again at the end
+        hist = apply_history_batch(wh, spark.createDataFrame(part, FEED), "hist_t", "events", "history")
+    assert _rows(hist, cols) == _want(replay_history(rows))
