@@ -55,24 +55,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     c = lines.withColumn("_t", text)
-    skipped = (F.col("line_no") == 1) | (F.col("_t") == "") | (F.col("_t") == F.lit(HEADER))
-    sound = F.col("_t").rlike(_SOUND_LINE)
+    c = c.withColumn("_skip", (F.col("line_no") == 1) | (F.col("_t") == "") | (F.col("_t") == F.lit(HEADER)))
+    c = c.withColumn("_sound", F.col("_t").rlike(_SOUND_LINE))
     fields = F.regexp_extract_all(F.concat(F.col("_t"), F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    c = c.withColumn("_fields", F.when(sound & ~skipped, fields))
-    vals = [_unquote(F.get(F.col("_fields"), i)) for i in range(5)]
-    c = c.select("*", *[v.alias(f"_v{i}") for i, v in enumerate(vals)])
+    # Fields are unquoted as one array; single values are then plain element reads.
+    c = c.withColumn("_fields", F.when(F.col("_sound") & ~F.col("_skip"), F.transform(fields, _unquote)))
+    c = c.select("*", *[F.get(F.col("_fields"), i).alias(f"_v{i}") for i in range(5)])
     gender_ok = F.col("_v1").isNull() | (F.col("_v1").rlike(_INTEGER) & F.col("_v1").try_cast("int").isNotNull())
     pop_ok = F.col("_v4").isNull() | F.col("_v4").rlike(_DECIMAL)
-    reason = (F.when(skipped, F.lit(None))
-              .when(~sound, F.lit("bad_quoting"))
-              .when(F.size("_fields") != 5, F.lit("field_count"))
-              .when(~gender_ok, F.lit("bad_gender"))
-              .when(~pop_ok, F.lit("bad_popularity")))
-    status = F.when(skipped, "skipped").when(reason.isNull(), "good").otherwise("bad")
+    c = c.withColumn("reason", F.when(F.col("_skip"), F.lit(None))
+                     .when(~F.col("_sound"), F.lit("bad_quoting"))
+                     .when(F.size("_fields") != 5, F.lit("field_count"))
+                     .when(~gender_ok, F.lit("bad_gender"))
+                     .when(~pop_ok, F.lit("bad_popularity")))
+    c = c.withColumn("status", F.when(F.col("_skip"), "skipped").when(F.col("reason").isNull(), "good")
+                     .otherwise("bad"))
     return c.select(
         *[col for col in lines.columns],
-        status.alias("status"),
-        reason.alias("reason"),
+        "status",
+        "reason",
         F.col("_v0").alias("name"),
         F.col("_v1").try_cast("int").alias("gender"),
         F.col("_v2").alias("known_for_department"),
