@@ -177,3 +177,12 @@ def test_history_applied_in_batches_equals_full_rebuild(spark, scratch):
     for part in [rows[0::3], rows[1::3], rows[2::3], rows[1::3]]:  # the second batch again at the end
         hist = apply_history_batch(wh, spark.createDataFrame(part, FEED), "hist_t", "events", "history")
     assert _rows(hist, cols) == _want(replay_history(rows))
+
+
+def test_current_view_follows_the_state(spark, scratch):
+    rows = made_up_feed(seed=8, n=300)
+    wh = Warehouse(spark, os.path.join(scratch, "wh_view"))
+    merge_feed_batch(wh, spark.createDataFrame(rows[:150], FEED), "view_t", "state", "current")
+    merge_feed_batch(wh, spark.createDataFrame(rows[150:], FEED), "view_t", "state", "current")
+    got = _rows(wh.read("view_t", "current"), feed.CURRENT_COLUMNS)
+    assert got == _want(replay_current(rows))
