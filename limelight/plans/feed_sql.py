@@ -137,3 +137,41 @@ SELECT time_bucket(INTERVAL 1 HOUR, observed_at) AS window_start,
            round(CAST(sum(CAST(popularity AS DECIMAL(38, 9))) AS DOUBLE) / count(popularity) * 1000) / 1000 END
            AS avg_popularity
 FROM v GROUP BY ALL"""
+
+
+def _current_people_source() -> str:
+    # The current people in the raw list's five columns, as CTE text, for the people CTEs.
+    return _current() + """,
+feed_people AS (
+    SELECT name, gender, known_for_department, original_name, popularity FROM current_people
+),
+"""
+
+
+def _feed_enriched() -> str:
+    from limelight.plans.people_sql import enriched_cte
+    return _current_people_source() + enriched_cte("feed_people").lstrip()
+
+
+def _feed_mart_sql(builder, final: str) -> str:
+    return "WITH " + builder(_feed_enriched()) + "\n" + final
+
+
+def feed_department_stats_sql() -> str:
+    from limelight.plans.marts_sql import department_stats_cte
+    return _feed_mart_sql(department_stats_cte, "SELECT * FROM department_stats")
+
+
+def feed_top_100_sql() -> str:
+    from limelight.plans.marts_sql import top_100_cte
+    return _feed_mart_sql(top_100_cte, "SELECT * FROM top_100")
+
+
+def feed_global_kpis_sql() -> str:
+    from limelight.plans.marts_sql import global_kpis_cte
+    return _feed_mart_sql(global_kpis_cte, "SELECT * FROM global_kpis")
+
+
+FEED_DEPARTMENT_STATS_SQL = feed_department_stats_sql()
+FEED_TOP_100_SQL = feed_top_100_sql()
+FEED_GLOBAL_KPIS_SQL = feed_global_kpis_sql()

@@ -53,7 +53,12 @@ stats AS (
 )"""
 
 
-DEPARTMENT_STATS_CTE = ENRICHED_CTE + "," + _segment_stats("department", "popularity_rank_in_department") + f""",
+def department_stats_cte(enriched: str = ENRICHED_CTE) -> str:
+    """CTEs ending in ``department_stats``, over CTE text that ends in ``enriched``."""
+    return enriched + "," + _segment_stats("department", "popularity_rank_in_department") + _DEPARTMENT_STATS_TAIL
+
+
+_DEPARTMENT_STATS_TAIL = f""",
 department_stats AS (
     SELECT department, n_people, n_female, n_male, n_non_binary, n_not_specified,
            avg_popularity, median_popularity, max_popularity, min_popularity, stddev_popularity,
@@ -63,6 +68,8 @@ department_stats AS (
     FROM stats
 )"""
 
+DEPARTMENT_STATS_CTE = department_stats_cte()
+
 DEPARTMENT_STATS_SQL = "WITH " + DEPARTMENT_STATS_CTE + """
 SELECT * FROM department_stats ORDER BY n_people DESC, department"""
 
@@ -80,12 +87,19 @@ GENDER_STATS_SQL = "WITH " + GENDER_STATS_CTE + "\nSELECT * FROM gender_stats"
 
 FACT_PEOPLE_SQL = "WITH " + ENRICHED_CTE + "\nSELECT * FROM enriched"
 
-TOP_100_CTE = ENRICHED_CTE + """,
+def top_100_cte(enriched: str = ENRICHED_CTE) -> str:
+    """CTEs ending in ``top_100``."""
+    return enriched + _TOP_100_TAIL
+
+
+_TOP_100_TAIL = """,
 top_100 AS (
     SELECT popularity_rank_overall AS rank, person_name, department, popularity_score, gender
     FROM enriched WHERE popularity_rank_overall <= 100
 )"""
 
+TOP_100_CTE = top_100_cte()
+
 TOP_100_SQL = "WITH " + TOP_100_CTE + "\nSELECT * FROM top_100 ORDER BY rank"
 
 DEPARTMENT_GENDER_MATRIX_SQL = "WITH " + ENRICHED_CTE + f""",
@@ -97,7 +111,12 @@ SELECT department, gender, n_people, avg_popularity,
        {_pct("n_people", "sum(n_people) OVER (PARTITION BY department)")} AS pct_of_department
 FROM pairs"""
 
-GLOBAL_KPIS_CTE = ENRICHED_CTE + f""",
+def global_kpis_cte(enriched: str = ENRICHED_CTE) -> str:
+    """CTEs ending in ``global_kpis``."""
+    return enriched + _GLOBAL_KPIS_TAIL
+
+
+_GLOBAL_KPIS_TAIL = f""",
 kpi_parts AS (
     SELECT count(*) AS total_people,
            count(DISTINCT department) AS n_departments,
@@ -114,4 +133,6 @@ global_kpis AS (
     FROM kpi_parts
 )"""
 
+GLOBAL_KPIS_CTE = global_kpis_cte()
+
 GLOBAL_KPIS_SQL = "WITH " + GLOBAL_KPIS_CTE + "\nSELECT * FROM global_kpis"

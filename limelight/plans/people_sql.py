@@ -7,7 +7,7 @@ by the mart and report checks.
 
 # Staging: trimmed names, decoded gender, filled department, fixed-point score,
 # translation flag and the surrogate key.
-STAGED_CTE = r"""
+_STAGED_TEMPLATE = r"""
 staged AS (
     SELECT
         CAST(row_number() OVER (
@@ -21,11 +21,11 @@ staged AS (
         coalesce(known_for_department, 'Unknown') AS department,
         CAST(round(popularity * 10000) / 10000 AS DECIMAL(10, 4)) AS popularity_score,
         name <> original_name AS has_translated_name
-    FROM people_raw
+    FROM {source}
 )"""
 
 # Enrichment over ``staged``.
-ENRICHED_CTE = STAGED_CTE + r""",
+_ENRICHED_TEMPLATE = r""",
 enriched AS (
     SELECT
         s.*,
@@ -52,6 +52,21 @@ enriched AS (
     FROM staged s
 )"""
 
+
+
+def staged_cte(source: str = "people_raw") -> str:
+    """The ``staged`` CTE over a relation with the raw list's five columns."""
+    return _STAGED_TEMPLATE.replace("{source}", source)
+
+
+def enriched_cte(source: str = "people_raw") -> str:
+    """The ``staged`` and ``enriched`` CTEs over a relation with the raw list's five columns."""
+    return staged_cte(source) + _ENRICHED_TEMPLATE
+
+
+STAGED_CTE = staged_cte()
+ENRICHED_CTE = enriched_cte()
+
 STAGED_PEOPLE_SQL = "WITH " + STAGED_CTE + "\nSELECT * FROM staged"
 
 ENRICHED_PEOPLE_SQL = "WITH " + ENRICHED_CTE + "\nSELECT * FROM enriched"
