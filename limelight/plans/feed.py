@@ -283,3 +283,22 @@ def month_ends(feed: DataFrame) -> list[tuple[datetime, datetime]]:
         out.append((start, datetime(ny, nm, 1, tzinfo=timezone.utc) - timedelta(microseconds=1)))
         y, m = ny, nm
     return out
+
+
+def feed_daily_volume(feed: DataFrame) -> DataFrame:
+    """Per UTC arrival day: feed rows, distinct events, valid upserts and deletes, and invalid rows.
+
+    A health view of the landing area: a drop in rows or a jump in invalid
+    rows shows up on the day it happens. Counts are by arrival (loaded_at),
+    so a redelivered event counts on each day it arrives.
+    """
+    valid = F.coalesce(is_valid(), F.lit(False))
+    op = normalized_op()
+    d = feed.select(utc_date("loaded_at").alias("loaded_date"), "event_id", valid.alias("_valid"), op.alias("_op"))
+    return d.groupBy("loaded_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("event_id").alias("n_events"),
+        F.count_if(F.col("_valid") & (F.col("_op") == "upsert")).cast("long").alias("n_upserts"),
+        F.count_if(F.col("_valid") & (F.col("_op") == "delete")).cast("long").alias("n_deletes"),
+        F.count_if(~F.col("_valid")).cast("long").alias("n_invalid"),
+    ).orderBy("loaded_date")

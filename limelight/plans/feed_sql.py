@@ -175,3 +175,18 @@ def feed_global_kpis_sql() -> str:
 FEED_DEPARTMENT_STATS_SQL = feed_department_stats_sql()
 FEED_TOP_100_SQL = feed_top_100_sql()
 FEED_GLOBAL_KPIS_SQL = feed_global_kpis_sql()
+
+FEED_DAILY_VOLUME_SQL = """
+WITH d AS (
+    SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS loaded_date, event_id,
+           coalesce(observed_at IS NOT NULL
+                    AND lower(regexp_replace(op, '^[\\s\\p{Zs}]+|[\\s\\p{Zs}]+$', '', 'g')) IN ('upsert', 'delete'),
+                    false) AS valid,
+           lower(regexp_replace(op, '^[\\s\\p{Zs}]+|[\\s\\p{Zs}]+$', '', 'g')) AS op_n
+    FROM people_feed
+)
+SELECT loaded_date, count(*) AS n_rows, count(DISTINCT event_id) AS n_events,
+       count(*) FILTER (WHERE valid AND op_n = 'upsert') AS n_upserts,
+       count(*) FILTER (WHERE valid AND op_n = 'delete') AS n_deletes,
+       count(*) FILTER (WHERE NOT valid) AS n_invalid
+FROM d GROUP BY loaded_date ORDER BY loaded_date"""

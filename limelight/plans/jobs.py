@@ -359,6 +359,10 @@ def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta
     return feed.late_arrivals_report(_feed(spark, folder), late_after)
 
 
+def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_daily_volume(_feed(spark, folder))
+
+
 def tier_migrations(spark: SparkSession, folder: str, t1: datetime = _utc(2026, 3, 1),
                     t2: datetime = _utc(2026, 6, 1)) -> DataFrame:
     return feed.tier_migrations(_feed(spark, folder), t1, t2)

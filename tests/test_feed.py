@@ -186,3 +186,12 @@ def test_current_view_follows_the_state(spark, scratch):
     merge_feed_batch(wh, spark.createDataFrame(rows[150:], FEED), "view_t", "state", "current")
     got = _rows(wh.read("view_t", "current"), feed.CURRENT_COLUMNS)
     assert got == _want(replay_current(rows))
+
+
+def test_daily_volume_matches_reference_sql(spark, data_dir):
+    from limelight.plans.feed_sql import FEED_DAILY_VOLUME_SQL
+    path = os.path.join(data_dir, "odd")
+    f = spark.read.parquet(os.path.join(path, "people_feed.parquet"))
+    got = feed.feed_daily_volume(f)
+    assert_same_rows(got, duck_on(path).sql(FEED_DAILY_VOLUME_SQL))
+    assert sum(r["n_rows"] for r in got.collect()) == f.count()
