@@ -53,18 +53,25 @@ class Warehouse:
         w.parquet(path)
         return path
 
-    def switch(self, namespace: str, name: str, path: str) -> DataFrame:
-        """Point the catalog entry ``namespace.name`` at an already written folder."""
+    def switch(self, namespace: str, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+        """Point the catalog entry ``namespace.name`` at an already written folder.
+
+        With ``schema`` (the written frame's schema) the catalog skips reading file footers.
+        """
         self.ensure_namespace(namespace)
         q = self.qualified(namespace, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+        if schema is not None:
+            self.spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet", schema=schema)
+        else:
+            self.spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
         return self.spark.table(q)
 
     def publish(self, df: DataFrame, namespace: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace ``namespace.name`` with the rows of ``df`` as one unit; return the stored table."""
         self.ensure_namespace(namespace)
-        return self.switch(namespace, name, self.write_version(df, namespace, name, partition_by))
+        schema = None if partition_by else df.schema
+        return self.switch(namespace, name, self.write_version(df, namespace, name, partition_by), schema)
 
     def publish_counted(self, df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
         """:meth:`publish`, also returning the number of rows written (observed during the write)."""
@@ -80,15 +87,15 @@ class Warehouse:
         """
         return self.switch_all(namespace, self.write_versions(tables, namespace))
 
-    def write_versions(self, tables: Mapping[str, DataFrame], namespace: str) -> dict[str, str]:
-        """Write each table to a fresh, unpublished folder (side by side); return the folders."""
-        return dict(zip(tables, in_parallel(
-            [lambda n=n, df=df: self.write_version(df, namespace, n) for n, df in tables.items()])))
+    def write_versions(self, tables: Mapping[str, DataFrame], namespace: str) -> dict[str, tuple[str, StructType]]:
+        """Write each table to a fresh, unpublished folder (side by side); return folders and schemas."""
+        paths = in_parallel([lambda n=n, df=df: self.write_version(df, namespace, n) for n, df in tables.items()])
+        return {n: (p, df.schema) for (n, df), p in zip(tables.items(), paths)}
 
-    def switch_all(self, namespace: str, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    def switch_all(self, namespace: str, written: Mapping[str, tuple[str, StructType]]) -> dict[str, DataFrame]:
         """Point every catalog entry at its written folder (metadata only)."""
         self.ensure_namespace(namespace)
-        return {n: self.switch(namespace, n, p) for n, p in paths.items()}
+        return {n: self.switch(namespace, n, p, schema) for n, (p, schema) in written.items()}
 
     def exists(self, namespace: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{namespace}.{name}")
