@@ -220,9 +220,14 @@ def filtered_top_k(enriched: DataFrame, department: str = "Directing", gender: s
 
 
 def _double_text(c: F.Column) -> F.Column:
-    # Shortest round-trip text of a double, always with a decimal point, no exponent.
+    """Shortest round-trip text of a double in plain notation, always with a decimal point.
+
+    Spark prints the shortest digits but switches to an exponent outside
+    [0.001, 10^7); those digits are re-expanded through an exact decimal.
+    """
     s = c.cast("string")
-    plain = F.when(s.rlike("[eE]"), F.format_number(c, 10)).otherwise(s)
+    expanded = F.regexp_replace(F.regexp_replace(s.cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0")
+    plain = F.when(s.rlike("[eE]"), expanded).otherwise(s)
     return F.when(c.isNull(), F.lit(None)).otherwise(plain)
 
 

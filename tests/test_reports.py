@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -85,3 +86,14 @@ def test_browse_any_column_both_directions(odd):
     assert names == sorted(names)
     last = reports.browse_people(e, "popularity_score", ascending=True, limit=3).collect()
     assert last[0]["popularity_score"] is not None
+
+
+def test_kpi_text_forms(spark):
+    kpis = spark.createDataFrame(
+        [(12, 3, 12345678.5, Decimal("48.1"), 0.0001, None, 0)],
+        "total_people long, n_departments long, avg_popularity_score double, max_popularity_score decimal(10,3), "
+        "pct_female double, top_person_name string, n_high_tier long")
+    got = {r["metric"]: r["value"] for r in reports.kpis_long(kpis).collect()}
+    assert got == {"total_people": "12", "n_departments": "3", "avg_popularity_score": "12345678.5",
+                   "max_popularity_score": "48.100", "pct_female": "0.0001", "top_person_name": None,
+                   "n_high_tier": "0"}
