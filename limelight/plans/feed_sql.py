@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the change-feed models, with the registered parameter values."""
+"""Cross-check SQL (DuckDB dialect) for the change-feed models, with the registered parameter values."""
 
 _VALID = """
 valid AS (

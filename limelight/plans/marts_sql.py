@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marts, built on the shared people CTEs."""
+"""Cross-check SQL (DuckDB dialect) for the marts, built on the shared people CTEs."""
 
 from limelight.plans.people_sql import ENRICHED_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the people models, used as an independent check.
+"""Cross-check SQL (DuckDB dialect) for the people models, used as an independent check.
 
 Each constant is a complete query over tables registered under their own
 names (``people_raw``, ``gender_codes`` and so on). The CTE texts are shared

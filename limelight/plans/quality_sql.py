@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks."""
+"""Cross-check SQL (DuckDB dialect) for the data-quality checks."""
 
 from limelight.plans.people_sql import ENRICHED_CTE, STAGED_CTE
 

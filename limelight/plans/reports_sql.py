@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report datasets, with the registered parameter values."""
+"""Cross-check SQL (DuckDB dialect) for the report datasets, with the registered parameter values."""
 
 from limelight.plans.marts_sql import DEPARTMENT_STATS_CTE, GENDER_STATS_CTE, GLOBAL_KPIS_CTE, TOP_100_CTE
 from limelight.plans.people_sql import ENRICHED_CTE, STAGED_CTE

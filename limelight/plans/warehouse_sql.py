@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality suite, the mart exports and the full refresh."""
+"""Cross-check SQL (DuckDB dialect) for the quality suite, the mart exports and the full refresh."""
 
 from limelight.plans.marts_sql import _TOP_100_TAIL, department_stats_cte
 from limelight.plans.people_sql import enriched_cte

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for parsing the CSV export lines.
+"""Cross-check SQL (DuckDB dialect) for parsing the CSV export lines.
 
 Quoting is checked with one regular expression and fields are taken apart
 with another, exactly like the Spark parser, so the two can be compared line

@@ -62,7 +62,7 @@ def test_file_lines_numbering(spark):
                    ("b.csv", 1, "h"), ("b.csv", 2, "l1")]
 
 
-def test_matches_reference_sql(spark, data_dir):
+def test_matches_cross_check_sql(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         path = os.path.join(data_dir, folder)
         lines = spark.read.parquet(os.path.join(path, "people_csv.parquet"))

@@ -1,4 +1,4 @@
-"""Change-feed models: order-free merges, history against a brute-force replay, and reference SQL."""
+"""Change-feed models: order-free merges, history against a brute-force replay, and cross-check SQL."""
 
 from __future__ import annotations
 
@@ -124,7 +124,7 @@ def test_history_matches_replay(spark):
         assert got == _want(replay_history(rows)), hours
 
 
-def test_validate_and_reports_match_reference_sql(spark, data_dir):
+def test_validate_and_reports_match_cross_check_sql(spark, data_dir):
     path = os.path.join(data_dir, "odd")
     f = spark.read.parquet(os.path.join(path, "people_feed.parquet"))
     con = duck_on(path)
@@ -188,7 +188,7 @@ def test_current_view_follows_the_state(spark, scratch):
     assert got == _want(replay_current(rows))
 
 
-def test_daily_volume_matches_reference_sql(spark, data_dir):
+def test_daily_volume_matches_cross_check_sql(spark, data_dir):
     from limelight.plans.feed_sql import FEED_DAILY_VOLUME_SQL
     path = os.path.join(data_dir, "odd")
     f = spark.read.parquet(os.path.join(path, "people_feed.parquet"))

@@ -1,4 +1,4 @@
-"""Staging and enrichment: a hand-worked fixture, edge inputs and the reference SQL."""
+"""Staging and enrichment: a hand-worked fixture, edge inputs and the cross-check SQL."""
 
 from __future__ import annotations
 
@@ -109,7 +109,7 @@ def test_repeated_rows_stay_separate_people(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("rows_per_bucket", [500_000, 1500])
-def test_matches_reference_sql(spark, data_dir, folder, rows_per_bucket):
+def test_matches_cross_check_sql(spark, data_dir, folder, rows_per_bucket):
     path = os.path.join(data_dir, folder)
     raw = spark.read.parquet(os.path.join(path, "people_raw.parquet"))
     con = duck_on(path)
@@ -118,7 +118,7 @@ def test_matches_reference_sql(spark, data_dir, folder, rows_per_bucket):
 
 
 @pytest.mark.parametrize("rows_per_bucket", [500_000, 2000])
-def test_marts_match_reference_sql(spark, data_dir, rows_per_bucket):
+def test_marts_match_cross_check_sql(spark, data_dir, rows_per_bucket):
     from limelight.plans import marts_sql
     path = os.path.join(data_dir, "odd")
     raw = spark.read.parquet(os.path.join(path, "people_raw.parquet"))

@@ -74,7 +74,7 @@ def test_duplicate_rows_match_nulls(spark):
     assert got == [("a", None, None, "a", 1.0, 2)]
 
 
-def test_checks_match_reference_sql(spark, data_dir):
+def test_checks_match_cross_check_sql(spark, data_dir):
     path = os.path.join(data_dir, "odd")
     raw = spark.read.parquet(os.path.join(path, "people_raw.parquet"))
     codes = spark.read.parquet(os.path.join(path, "gender_codes.parquet"))

@@ -1,4 +1,4 @@
-"""Report datasets against the reference SQL on the odd tables, plus parameter edge cases."""
+"""Report datasets against the cross-check SQL on the odd tables, plus parameter edge cases."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(odd, name, build, sql):
+def test_report_matches_cross_check_sql(odd, name, build, sql):
     assert_same_rows(build(odd), odd["con"].sql(sql))
 
 
