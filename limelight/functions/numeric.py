@@ -8,6 +8,9 @@ exact halves). Decimals are rounded exactly with Spark's HALF_UP.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -64,3 +67,11 @@ def score_decimal(col: Column | str, limit: float = 1_000_000.0) -> Column:
         F.abs(rounded) >= F.lit(limit),
         F.raise_error(F.concat(F.lit("score out of range for decimal(10,4): "), c.cast("string"))),
     ).otherwise(rounded.cast(DecimalType(10, 4)))
+
+
+def double_array(values: Sequence[float]) -> Column:
+    """A literal ``array<double>`` of finite values, built in one call and folded to a constant.
+
+    Building it element by element would cross the Python-JVM bridge once per value.
+    """
+    return F.from_json(F.lit(json.dumps([float(v) for v in values])), "array<double>")

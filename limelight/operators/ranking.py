@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limelight.functions.numeric import double_array
 from limelight.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # Rows per bucket: one bucket is sorted by one task.
@@ -118,14 +119,14 @@ class _Counter:
     def below(self, slot: Column, value: Column) -> Column:
         """How many values are strictly below ``value``, given its slot."""
         i = F.greatest(slot, F.lit(1))
-        at = F.element_at(F.array(*[F.lit(x) for x in self.distinct]), i)
-        le = F.element_at(F.array(*[F.lit(x) for x in self.le]), i)
-        lt = F.element_at(F.array(*[F.lit(x) for x in self.lt]), i)
+        at = F.element_at(double_array(self.distinct), i)
+        le = F.element_at(double_array(self.le), i)
+        lt = F.element_at(double_array(self.lt), i)
         return F.when(slot == 0, F.lit(0)).when(value > at, le).otherwise(lt)
 
     def at(self, slot: Column) -> Column:
         """The value whose slot this is (NULL for slot 0)."""
-        return F.when(slot > 0, F.element_at(F.array(*[F.lit(x) for x in self.distinct]), F.greatest(slot, F.lit(1))))
+        return F.when(slot > 0, F.element_at(double_array(self.distinct), F.greatest(slot, F.lit(1))))
 
 
 def with_range_buckets(
