@@ -29,7 +29,6 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

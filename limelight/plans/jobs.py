@@ -17,12 +17,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limelight.plans import approx, feed, marts, quality, reports
 from limelight.functions.numeric import mean_of_doubles, round_half_away
+from limelight.plans import approx, feed, marts, quality, reports
 from limelight.plans.people import enrich_people, people_model, stage_people
 from limelight.sources.csv_lines import bad_lines, classify_lines, good_rows
 from limelight.sources.tables import read_table
-from limelight.sources.warehouse import Warehouse, in_parallel, column_report, export_marts, list_tables
+from limelight.sources.warehouse import Warehouse, column_report, export_marts, in_parallel, list_tables
 
 RAW_NAMESPACE = "raw"
 MARTS_NAMESPACE = "marts"
@@ -43,6 +43,7 @@ def _persist(df: DataFrame) -> DataFrame:
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged people of the folder's raw table."""
     return stage_people(_raw(spark, folder))
 
 
@@ -94,41 +95,50 @@ def quarantine_bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- models and marts -----------------------------------------------------
 
 def stage_people_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and type the raw people and give each a surrogate key."""
     return staged(spark, folder)
 
 
 def enrich_people_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Add tiers, exact ranks, percentiles, z-scores, the top-1% flag and group sizes."""
     return enrich_people(_raw(spark, folder))
 
 
 def _publish_mart(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
+    """Replace ``marts.<name>`` with ``df`` as one unit and return the stored mart."""
     return _warehouse(spark, warehouse).publish(df, MARTS_NAMESPACE, name)
 
 
 def fct_people(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the enriched people as the fact mart."""
     return _publish_mart(spark, marts.fct_people(enrich_people(_raw(spark, folder))), "fct_people", warehouse)
 
 
 def dim_department_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the per-department statistics mart (largest department first)."""
     stored = _publish_mart(spark, marts.dim_department_stats(enriched(spark, folder)), "dim_department_stats",
                            warehouse)
     return stored.orderBy(F.col("n_people").desc(), F.col("department").asc())
 
 
 def dim_gender_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the per-gender statistics mart."""
     return _publish_mart(spark, marts.dim_gender_stats(enriched(spark, folder)), "dim_gender_stats", warehouse)
 
 
 def mart_top_100(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the hundred best overall ranks."""
     return _publish_mart(spark, marts.mart_top_100(enrich_people(_raw(spark, folder))), "mart_top_100", warehouse)
 
 
 def mart_department_gender_matrix(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the long-format department by gender matrix."""
     df = marts.mart_department_gender_matrix(enrich_people(_raw(spark, folder)))
     return _publish_mart(spark, df, "mart_department_gender_matrix", warehouse)
 
 
 def mart_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the one-row headline figures."""
     return _publish_mart(spark, marts.mart_global_kpis(enrich_people(_raw(spark, folder))), "mart_global_kpis",
                          warehouse)
 
@@ -137,126 +147,155 @@ def mart_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | No
 
 def browse_people(spark: SparkSession, folder: str, sort_by: str = "popularity_score", ascending: bool = False,
                   limit: int = 100) -> DataFrame:
+    """One page of the fact table sorted by any column, NULLs last, ties by key."""
     return reports.browse_people(enrich_people(_raw(spark, folder)), sort_by, ascending, limit)
 
 
 def person_vs_department(spark: SparkSession, folder: str, person_sk: int = 1) -> DataFrame:
+    """One person's score beside their department's mean and median."""
     e = enriched(spark, folder)
     return reports.person_vs_department(e, marts.dim_department_stats(e), person_sk)
 
 
 def top_person_per_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """The leader of each gender, from the gender mart."""
     return reports.top_person_per_gender(marts.dim_gender_stats(enriched(spark, folder)))
 
 
 def seniority_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """People per department and seniority label."""
     return reports.seniority_counts(staged(spark, folder))
 
 
 def underrepresented_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department, the count and share of women and non-binary people."""
     return reports.underrepresented_share(staged(spark, folder))
 
 
 def department_sector_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """People rolled up from departments to sectors through the seed table."""
     return reports.department_sector_stats(staged(spark, folder), read_table(spark, folder, "department_sectors"))
 
 
 def top3_per_department(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The ``n`` best people of each department."""
     return reports.top_n_per_group(enrich_people(_raw(spark, folder)), n)
 
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tier: size, mean/min/max score and share of all people."""
     return reports.tier_summary(enrich_people(_raw(spark, folder)))
 
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+    """Scores in equal-width bins with the overall mean."""
     return reports.score_histogram(staged(spark, folder), bins)
 
 
 def department_gender_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide people counts per department and gender."""
     return reports.department_gender_pivot(staged(spark, folder))
 
 
 def translated_name_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of people whose display name differs from the original."""
     return reports.translated_name_share(staged(spark, folder))
 
 
 def leaderboard(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """The first ``k`` people of the top-100 mart with a display label."""
     return reports.leaderboard(marts.mart_top_100(enrich_people(_raw(spark, folder))), k)
 
 
 def dominant_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments by size with the largest flagged."""
     return reports.dominant_vs_rest(marts.dim_department_stats(enriched(spark, folder)))
 
 
 def departments_by_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments ordered by mean score."""
     return reports.departments_by_average(marts.dim_department_stats(enriched(spark, folder)))
 
 
 def diversity_ranking(spark: SparkSession, folder: str, min_size: int = 5) -> DataFrame:
+    """Departments of at least ``min_size`` people ranked by share of women, banded."""
     return reports.diversity_ranking(marts.dim_department_stats(enriched(spark, folder)), min_size)
 
 
 def top10_women_and_men(spark: SparkSession, folder: str, values: Sequence[str] = ("female", "male"),
                         k: int = 10) -> DataFrame:
+    """The ``k`` best people of each listed gender."""
     return reports.top_k_by_category(enrich_people(_raw(spark, folder)), values, k)
 
 
 def women_in_directing_top10(spark: SparkSession, folder: str, department: str = "Directing",
                              gender: str = "female", k: int = 10) -> DataFrame:
+    """The first ``k`` people of one department and gender, with unfiltered department ranks."""
     return reports.filtered_top_k(enrich_people(_raw(spark, folder)), department, gender, k)
 
 
 def kpis_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures as (metric, value) text rows."""
     return reports.kpis_long(marts.mart_global_kpis(enrich_people(_raw(spark, folder))))
 
 
 def facet_filter(spark: SparkSession, folder: str, departments: Sequence[str] | None = ("Acting", "Directing"),
                  genders: Sequence[str] | None = ("female", "non_binary"), tiers: Sequence[str] | None = None,
                  min_score: float | None = 2.0, max_score: float | None = 20.0) -> DataFrame:
+    """Dashboard facets: departments, genders, tiers and an inclusive score range."""
     return reports.facet_filter(enrich_people(_raw(spark, folder)), departments, genders, tiers, min_score, max_score)
 
 
 def search_name(spark: SparkSession, folder: str, text: str = "loqui") -> DataFrame:
+    """People whose name contains ``text``, ignoring case."""
     return reports.search_name(staged(spark, folder), text)
 
 
 # --- checks ---------------------------------------------------------------
 
 def check_not_null_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows whose critical columns are NULL."""
     return quality.check_not_null(staged(spark, folder), quality.STAGED_NOT_NULL, "person_sk")
 
 
 def check_unique_raw_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw names held by two or more rows."""
     return quality.check_unique(_raw(spark, folder), ["name"])
 
 
 def check_accepted_gender_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw gender codes missing from the code list."""
     return quality.check_accepted_values(_raw(spark, folder), "gender", read_table(spark, folder, "gender_codes"),
                                          "code")
 
 
 def check_source_freshness(spark: SparkSession, folder: str, as_of: datetime = _utc(2026, 8, 1)) -> DataFrame:
+    """Whether the feed's latest arrival is fresh as of ``as_of``."""
     return quality.check_freshness(read_table(spark, folder, "people_feed"), "loaded_at", as_of)
 
 
 def check_rank_within_department_size(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose department rank exceeds the department size."""
     return quality.check_rank_within_size(enrich_people(_raw(spark, folder)))
 
 
 def check_ranks_contiguous(spark: SparkSession, folder: str) -> DataFrame:
+    """A failure row when the global ranks have a gap."""
     return quality.check_ranks_contiguous(enrich_people(_raw(spark, folder)))
 
 
 def check_row_count(spark: SparkSession, folder: str, expected: int = 9980) -> DataFrame:
+    """A failure row when the fact table does not hold ``expected`` rows."""
     return quality.check_row_count(marts.fct_people(enrich_people(_raw(spark, folder))), expected)
 
 
 def check_duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows identical in every column, with their copy counts."""
     return quality.check_duplicate_rows(_raw(spark, folder))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole data-quality suite, one row per check."""
     e = _persist(enriched(spark, folder))
     return quality.quality_report(spark, _raw(spark, folder), read_table(spark, folder, "gender_codes"), e,
                                   marts.build_marts(e))
@@ -331,6 +370,7 @@ def _state_table(folder: str, base: str = "people_state") -> str:
 
 
 def validate_feed_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Quarantine feed rows that cannot be applied and return them."""
     bad = feed.validate_feed_rows(_feed(spark, folder))
     return _warehouse(spark, warehouse).publish(bad, FEED_NAMESPACE, "people_feed_quarantine")
 
@@ -345,6 +385,7 @@ def upsert_current_people(spark: SparkSession, folder: str, warehouse: Warehouse
 
 
 def people_as_of(spark: SparkSession, folder: str, as_of: datetime = _utc(2026, 4, 1)) -> DataFrame:
+    """The current people as of ``as_of`` in event time."""
     return feed.people_as_of(_feed(spark, folder), as_of)
 
 
@@ -356,15 +397,18 @@ def people_history_scd2(spark: SparkSession, folder: str, warehouse: Warehouse |
 
 
 def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per event day, late arrivals and the longest delay."""
     return feed.late_arrivals_report(_feed(spark, folder), late_after)
 
 
 def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day, feed volume by kind (see ``feed.feed_daily_volume``)."""
     return feed.feed_daily_volume(_feed(spark, folder))
 
 
 def tier_migrations(spark: SparkSession, folder: str, t1: datetime = _utc(2026, 3, 1),
                     t2: datetime = _utc(2026, 6, 1)) -> DataFrame:
+    """Moves between tiers from ``t1`` to ``t2``."""
     return feed.tier_migrations(_feed(spark, folder), t1, t2)
 
 
@@ -406,18 +450,22 @@ def department_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate ----------------------------------------------------------
 
 def approx_people_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's percentile within 0.001."""
     return approx.approx_percentiles(stage_people(_raw(spark, folder)))
 
 
 def approx_distinct_names_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct names per raw gender code, within 5%."""
     return approx.approx_distinct_names(_raw(spark, folder))
 
 
 def approx_department_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median score per department."""
     return approx.approx_group_median(staged(spark, folder))
 
 
 def approx_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine approximate score deciles."""
     return approx.approx_deciles(staged(spark, folder))
 
 
