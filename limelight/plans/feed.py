@@ -254,8 +254,9 @@ def month_end_snapshots(feed: DataFrame) -> DataFrame:
         F.max(F.struct("observed_at", "event_id", _first_delivery().alias("_first"), "op", *PAYLOAD)).alias("_e"))
     last_month = feed.where(F.col("observed_at").isNotNull()).agg(F.max(utc_month_start("observed_at"))).collect()[0][0]
     if last_month is None:
-        return per_month.select("month", "person_id", *PAYLOAD, F.col("_e.observed_at").alias("last_observed_at"),
-                                F.col("_e.event_id").alias("last_event_id")).where(F.lit(False))
+        return per_month.where(F.lit(False)).select(
+            "month", "person_id", *[F.col(f"_e.{c}").alias(c) for c in PAYLOAD],
+            F.col("_e.observed_at").alias("last_observed_at"), F.col("_e.event_id").alias("last_event_id"))
     first = per_month.groupBy("person_id").agg(F.min("month").alias("_first_month"))
     grid = first.select("person_id", F.explode(F.sequence(
         "_first_month", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"))

@@ -21,7 +21,7 @@ from limelight.functions.numeric import mean_of_doubles, round_half_away
 from limelight.plans import approx, feed, marts, quality, reports
 from limelight.plans.people import enrich_people, people_model, stage_people
 from limelight.sources.csv_lines import bad_lines, classify_lines, good_rows
-from limelight.sources.tables import read_table
+from limelight.sources.tables import read_table, stream_source
 from limelight.sources.warehouse import Warehouse, column_report, export_marts, in_parallel, list_tables
 
 RAW_NAMESPACE = "raw"
@@ -485,7 +485,8 @@ def stream_feed_to_bronze(spark: SparkSession, folder: str, warehouse: Warehouse
     from limelight.streaming.feed_stream import bronze_events, feed_to_bronze
     wh = _warehouse(spark, warehouse)
     checkpoint, root = _run_folder(spark, wh, "bronze")
-    feed_to_bronze(spark, folder, root, checkpoint, "people_feed.parquet")
+    source, pattern = stream_source(spark, folder, "people_feed")
+    feed_to_bronze(spark, source, root, checkpoint, pattern)
     return bronze_events(spark, root)
 
 
@@ -495,7 +496,10 @@ def streaming_current_people(spark: SparkSession, folder: str, warehouse: Wareho
     wh = _warehouse(spark, warehouse)
     checkpoint, _ = _run_folder(spark, wh, "current")
     ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
-    current_people_stream(spark, folder, wh, ns, checkpoint, pattern="people_feed.parquet")
+    source, pattern = stream_source(spark, folder, "people_feed")
+    current_people_stream(spark, source, wh, ns, checkpoint, pattern=pattern)
+    if not wh.exists(ns, "people_state"):  # nothing arrived
+        return feed.upsert_current_people(_feed(spark, folder).where(F.lit(False)))
     return feed.state_as_current(wh.read(ns, "people_state"))
 
 
@@ -505,7 +509,11 @@ def streaming_department_stats(spark: SparkSession, folder: str, warehouse: Ware
     wh = _warehouse(spark, warehouse)
     checkpoint, _ = _run_folder(spark, wh, "deptstats")
     ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
-    department_stats_stream(spark, folder, wh, ns, checkpoint, pattern="people_feed.parquet")
+    source, pattern = stream_source(spark, folder, "people_feed")
+    department_stats_stream(spark, source, wh, ns, checkpoint, pattern=pattern)
+    if not wh.exists(ns, "department_stats_live"):  # nothing arrived
+        empty = feed.current_as_raw(feed.upsert_current_people(_feed(spark, folder).where(F.lit(False))))
+        return marts.dim_department_stats(people_model(empty))
     return wh.read(ns, "department_stats_live")
 
 
@@ -516,5 +524,6 @@ def streaming_hourly_department_counts(spark: SparkSession, folder: str,
     wh = _warehouse(spark, warehouse)
     checkpoint, _ = _run_folder(spark, wh, "hourly")
     ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
-    hourly_department_counts_stream(spark, folder, wh, ns, checkpoint, pattern="people_feed.parquet")
+    source, pattern = stream_source(spark, folder, "people_feed")
+    hourly_department_counts_stream(spark, source, wh, ns, checkpoint, pattern=pattern)
     return hourly_counts_result(spark, wh, ns)

@@ -22,3 +22,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written by Spark) rather than a single file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """(folder, file-name pattern) that a file stream reads table ``name`` from.
+
+    A table stored as one ``NAME.parquet`` file is picked out of ``folder`` by
+    name; a table stored as a folder is read whole.
+    """
+    path = table_path(folder, name)
+    return (path, "*.parquet") if is_directory(spark, path) else (folder, os.path.basename(path))

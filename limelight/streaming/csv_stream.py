@@ -13,8 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from limelight.sources.csv_lines import RAW_SCHEMA, bad_lines, classify_lines, file_lines, good_rows
+from limelight.sources.tables import path_exists
 from limelight.streaming.feed_stream import run_available
 
 
@@ -42,10 +44,20 @@ def ingest_csv_stream(spark: SparkSession, landing: str, root: str, checkpoint:
 
 
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every good row appended so far."""
-    return spark.read.parquet(os.path.join(root, "raw")).drop("batch_id")
+    """Every good row appended so far (none before the first file)."""
+    path = os.path.join(root, "raw")
+    if path_exists(spark, path):
+        return spark.read.parquet(path).drop("batch_id")
+    schema = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType()),
+                         *RAW_SCHEMA.fields])
+    return spark.createDataFrame([], schema)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every quarantined line so far."""
-    return spark.read.parquet(os.path.join(root, "quarantine")).drop("batch_id")
+    """Every quarantined line so far (none before the first file)."""
+    path = os.path.join(root, "quarantine")
+    if path_exists(spark, path):
+        return spark.read.parquet(path).drop("batch_id")
+    schema = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType()),
+                         StructField("line", StringType()), StructField("reason", StringType())])
+    return spark.createDataFrame([], schema)
