@@ -239,35 +239,57 @@ def utc_month_start(col: str) -> Column:
     return F.trunc(utc_date(col), "month")
 
 
-def month_end_snapshots(feed: DataFrame) -> DataFrame:
-    """The current people at every UTC month end, all months in one plan.
-
-    Months run from that of the earliest to that of the latest non-NULL event
-    time. Each person's latest event per month is reduced first (map-side, so
-    a very active person is cheap); the person's state at a month end is the
-    latest of those up to that month, carried forward over a per-person grid
-    of months. A person's window holds one row per month, never their events.
-    Returns ``month`` and the current-people columns, upserts only.
+def period_end_snapshots(feed: DataFrame, period: str = "month") -> DataFrame:
+    """The current people at the end of every UTC ``period`` ("month" or "day"), in one plan.
+
+    Periods run from that of the earliest to that of the latest non-NULL event
+    time. Each person's latest event per period is reduced first (map-side, so
+    a very active person is cheap); the person's state at a period end is the
+    latest of those up to that period, carried forward over a per-person grid
+    of periods. A person's window holds one row per period, never their events.
+    Returns ``period`` (the period's first day) and the current-people columns,
+    upserts only.
     """
-    v = valid_events(feed).withColumn("month", utc_month_start("observed_at"))
-    per_month = v.groupBy("person_id", "month").agg(
+    if period == "month":
+        start, step = utc_month_start, F.expr("INTERVAL 1 MONTH")
+    elif period == "day":
+        start, step = utc_date, F.expr("INTERVAL 1 DAY")
+    else:
+        raise ValueError(f"unknown period: {period}")
+    v = valid_events(feed).withColumn("period", start("observed_at"))
+    per_period = v.groupBy("person_id", "period").agg(
         F.max(F.struct("observed_at", "event_id", _first_delivery().alias("_first"), "op", *PAYLOAD)).alias("_e"))
-    last_month = feed.where(F.col("observed_at").isNotNull()).agg(F.max(utc_month_start("observed_at"))).collect()[0][0]
-    if last_month is None:
-        return per_month.where(F.lit(False)).select(
-            "month", "person_id", *[F.col(f"_e.{c}").alias(c) for c in PAYLOAD],
+    last = feed.where(F.col("observed_at").isNotNull()).agg(F.max(start("observed_at"))).collect()[0][0]
+    if last is None:
+        return per_period.where(F.lit(False)).select(
+            "period", "person_id", *[F.col(f"_e.{c}").alias(c) for c in PAYLOAD],
             F.col("_e.observed_at").alias("last_observed_at"), F.col("_e.event_id").alias("last_event_id"))
-    first = per_month.groupBy("person_id").agg(F.min("month").alias("_first_month"))
-    grid = first.select("person_id", F.explode(F.sequence(
-        "_first_month", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    filled = grid.join(per_month, ["person_id", "month"], "left")
-    carry = Window.partitionBy("person_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    first = per_period.groupBy("person_id").agg(F.min("period").alias("_first_period"))
+    grid = first.select("person_id", F.explode(F.sequence("_first_period", F.lit(last), step)).alias("period"))
+    filled = grid.join(per_period, ["person_id", "period"], "left")
+    carry = Window.partitionBy("person_id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     filled = filled.withColumn("_s", F.last("_e", ignorenulls=True).over(carry))
     return filled.where(F.col("_s.op") == "upsert").select(
-        "month", "person_id", *[F.col(f"_s.{c}").alias(c) for c in PAYLOAD],
+        "period", "person_id", *[F.col(f"_s.{c}").alias(c) for c in PAYLOAD],
         F.col("_s.observed_at").alias("last_observed_at"), F.col("_s.event_id").alias("last_event_id"))
 
 
+def month_end_snapshots(feed: DataFrame) -> DataFrame:
+    """The current people at every UTC month end (see :func:`period_end_snapshots`), with ``month``."""
+    return period_end_snapshots(feed, "month").withColumnRenamed("period", "month")
+
+
+def person_popularity_series(feed: DataFrame) -> DataFrame:
+    """Each current person's popularity at every UTC day end, for trend lines.
+
+    One row per (day, person) from the person's first event day on, while the
+    person is present (not deleted): day, person_id, popularity (as given,
+    NULL if the latest upsert had none) and the event time it comes from.
+    """
+    s = period_end_snapshots(feed, "day")
+    return s.select(F.col("period").alias("day"), "person_id", "popularity", "last_observed_at")
+
+
 def month_ends(feed: DataFrame) -> list[tuple[datetime, datetime]]:
     """(month start, last microsecond of the month) for every UTC month the feed's event times span."""
     lo, hi = feed.agg(F.min("observed_at"), F.max("observed_at")).collect()[0]

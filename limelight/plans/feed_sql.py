@@ -190,3 +190,31 @@ SELECT loaded_date, count(*) AS n_rows, count(DISTINCT event_id) AS n_events,
        count(*) FILTER (WHERE valid AND op_n = 'delete') AS n_deletes,
        count(*) FILTER (WHERE NOT valid) AS n_invalid
 FROM d GROUP BY loaded_date ORDER BY loaded_date"""
+
+
+PERSON_POPULARITY_SERIES_SQL = "WITH " + _VALID + """,
+per_day AS (
+    SELECT person_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, observed_at, event_id, op_n, popularity,
+           row_number() OVER (PARTITION BY person_id, CAST(timezone('UTC', observed_at) AS DATE)
+               ORDER BY observed_at DESC, event_id DESC, loaded_at ASC, op DESC NULLS LAST, name DESC NULLS LAST,
+                        original_name DESC NULLS LAST, gender DESC NULLS LAST,
+                        known_for_department DESC NULLS LAST, popularity DESC NULLS LAST) AS rn
+    FROM valid
+),
+last_day AS (
+    SELECT max(CAST(timezone('UTC', observed_at) AS DATE)) AS d FROM people_feed WHERE observed_at IS NOT NULL
+),
+grid AS (
+    SELECT p.person_id, CAST(g.day AS DATE) AS day
+    FROM (SELECT person_id, min(day) AS first_day FROM per_day GROUP BY person_id) p, last_day,
+         LATERAL (SELECT unnest(generate_series(p.first_day, last_day.d, INTERVAL 1 DAY)) AS day) g
+),
+filled AS (
+    SELECT g.person_id, g.day,
+           last_value(CASE WHEN d.rn = 1 THEN struct_pack(op_n := d.op_n, popularity := d.popularity,
+                                                          observed_at := d.observed_at) END IGNORE NULLS)
+               OVER (PARTITION BY g.person_id ORDER BY g.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+    FROM grid g LEFT JOIN per_day d ON d.person_id = g.person_id AND d.day = g.day AND d.rn = 1
+)
+SELECT day, person_id, s.popularity AS popularity, s.observed_at AS last_observed_at
+FROM filled WHERE s.op_n = 'upsert'"""

@@ -401,6 +401,11 @@ def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta
     return feed.late_arrivals_report(_feed(spark, folder), late_after)
 
 
+def person_popularity_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current person's popularity at every UTC day end (see ``feed.person_popularity_series``)."""
+    return feed.person_popularity_series(_feed(spark, folder))
+
+
 def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day, feed volume by kind (see ``feed.feed_daily_volume``)."""
     return feed.feed_daily_volume(_feed(spark, folder))

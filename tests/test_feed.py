@@ -195,3 +195,16 @@ def test_daily_volume_matches_cross_check_sql(spark, data_dir):
     got = feed.feed_daily_volume(f)
     assert_same_rows(got, duck_on(path).sql(FEED_DAILY_VOLUME_SQL))
     assert sum(r["n_rows"] for r in got.collect()) == f.count()
+
+
+def test_popularity_series_matches_cross_check_sql(spark, data_dir):
+    from limelight.plans.feed_sql import PERSON_POPULARITY_SERIES_SQL
+    path = os.path.join(data_dir, "odd")
+    f = spark.read.parquet(os.path.join(path, "people_feed.parquet"))
+    got = feed.person_popularity_series(f)
+    assert_same_rows(got, duck_on(path).sql(PERSON_POPULARITY_SERIES_SQL))
+    # The last day's rows are the current people.
+    last = got.agg({"day": "max"}).collect()[0][0]
+    today = {r["person_id"]: r["popularity"] for r in got.where(got["day"] == last).collect()}
+    current = {r["person_id"]: r["popularity"] for r in feed.upsert_current_people(f).collect()}
+    assert today == current
