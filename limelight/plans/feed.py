@@ -325,3 +325,33 @@ def feed_daily_volume(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("_valid") & (F.col("_op") == "delete")).cast("long").alias("n_deletes"),
         F.count_if(~F.col("_valid")).cast("long").alias("n_invalid"),
     ).orderBy("loaded_date")
+
+
+def department_rank_movers(feed: DataFrame, t1: datetime, t2: datetime, k: int = 20) -> DataFrame:
+    """The ``k`` people whose department rank changed most between ``t1`` and ``t2``.
+
+    Both moments' current people are staged and enriched on their own rows,
+    together in one pass (the moment is a partition of the model). Only people
+    present at both moments in the same department are compared. ``change`` is
+    the old rank minus the new one, so moving up is positive; ties in the size
+    of the change are broken by person_id.
+    """
+    from limelight.plans.people import people_model
+
+    def at(moment: datetime, label: int) -> DataFrame:
+        return people_as_of(feed, moment).select(F.lit(label).alias("moment"), "person_id", *PAYLOAD)
+
+    snaps = at(t1, 1).unionByName(at(t2, 2))
+    model = people_model(snaps.select("moment", "person_id", "name", "gender", "known_for_department",
+                                      "original_name", "popularity"), partition_by=["moment"], carry=["person_id"])
+    ranks = model.select("moment", "person_id", "department", "person_name", "popularity_rank_in_department")
+    before = ranks.where(F.col("moment") == 1).select(
+        "person_id", "department", F.col("popularity_rank_in_department").alias("rank_before"))
+    after = ranks.where(F.col("moment") == 2).select(
+        "person_id", "department", "person_name", F.col("popularity_rank_in_department").alias("rank_after"))
+    moved = before.join(after, ["person_id", "department"]).withColumn(
+        "change", F.col("rank_before") - F.col("rank_after"))
+    top = moved.orderBy(F.abs("change").desc(), F.col("person_id").asc()).limit(k)
+    position = F.row_number().over(Window.orderBy(F.abs("change").desc(), F.col("person_id").asc())).cast("long")
+    return top.select(position.alias("position"), "person_id", "person_name", "department", "rank_before",
+                      "rank_after", "change").orderBy("position")

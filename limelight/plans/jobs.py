@@ -401,6 +401,12 @@ def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta
     return feed.late_arrivals_report(_feed(spark, folder), late_after)
 
 
+def department_rank_movers(spark: SparkSession, folder: str, t1: datetime = _utc(2026, 3, 1),
+                           t2: datetime = _utc(2026, 6, 1), k: int = 20) -> DataFrame:
+    """The ``k`` biggest department-rank moves between two moments (see ``feed.department_rank_movers``)."""
+    return feed.department_rank_movers(_feed(spark, folder), t1, t2, k)
+
+
 def person_popularity_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each current person's popularity at every UTC day end (see ``feed.person_popularity_series``)."""
     return feed.person_popularity_series(_feed(spark, folder))

@@ -143,6 +143,7 @@ def people_model(
     top_fraction: str = "0.01",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     partition_by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The enriched people plus :data:`SCORE_COUNT_COLUMNS`, the input of the marts.
 
@@ -150,10 +151,11 @@ def people_model(
     the surrogate key's own order, so the overall rank equals ``person_sk`` and
     every rank comes out of one bucketed pass (see ``limelight.operators.ranking``).
     With ``partition_by`` each partition (for example a snapshot month) is
-    enriched on its own rows, all partitions in the same pass.
+    enriched on its own rows, all partitions in the same pass. ``carry``
+    columns of the input (for example a source id) are passed through.
     """
     p = list(partition_by)
-    cleaned = _cleaned(raw, p)
+    cleaned = _cleaned(raw, p + [c for c in carry if c not in p])
     ranked, n_rows = exact_ranks(cleaned, _rank_plan(p, True), rows_per_bucket)
     single = n_rows <= rows_per_bucket
     score = F.col("popularity_score")
@@ -190,7 +192,7 @@ def people_model(
     else:
         cut = F.lit(top_cut(n_rows, top_fraction))
         divisor = F.lit(n_rows - 1)
-    return _finish(with_groups, F.col("_lower"), divisor, cut, high, medium, p)
+    return _finish(with_groups, F.col("_lower"), divisor, cut, high, medium, p + [c for c in carry if c not in p])
 
 
 def _finish(df: DataFrame, lower: Column, divisor: Column, cut: Column, high: float, medium: float,

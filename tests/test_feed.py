@@ -208,3 +208,25 @@ def test_popularity_series_matches_cross_check_sql(spark, data_dir):
     today = {r["person_id"]: r["popularity"] for r in got.where(got["day"] == last).collect()}
     current = {r["person_id"]: r["popularity"] for r in feed.upsert_current_people(f).collect()}
     assert today == current
+
+
+def test_rank_movers_equal_separate_enrichments(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from limelight.plans.people import people_model
+    f = spark.read.parquet(os.path.join(data_dir, "odd", "people_feed.parquet"))
+    t1, t2 = datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 6, 1, tzinfo=timezone.utc)
+    got = [tuple(r) for r in feed.department_rank_movers(f, t1, t2, k=15).collect()]
+
+    def ranks(moment):
+        snap = feed.people_as_of(f, moment).select("person_id", "name", "gender", "known_for_department",
+                                                   "original_name", "popularity")
+        m = people_model(snap, carry=["person_id"])
+        return {r["person_id"]: (r["department"], r["person_name"], r["popularity_rank_in_department"])
+                for r in m.select("person_id", "department", "person_name", "popularity_rank_in_department").collect()}
+    a, b = ranks(t1), ranks(t2)
+    moves = [(pid, b[pid][1], a[pid][0], a[pid][2], b[pid][2], a[pid][2] - b[pid][2])
+             for pid in a if pid in b and a[pid][0] == b[pid][0]]
+    moves.sort(key=lambda m: (-abs(m[5]), m[0]))
+    want = [(i + 1, *m) for i, m in enumerate(moves[:15])]
+    assert got == want
