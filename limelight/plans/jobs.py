@@ -326,9 +326,12 @@ def refresh_warehouse(spark: SparkSession, folder: str, directory: str | None =
     """
     wh = _warehouse(spark, warehouse)
     classified = _persist(classify_lines(read_table(spark, folder, "people_csv")))
-    raw, n_raw = wh.publish_counted(good_rows(classified).drop("file_name", "line_no"), RAW_NAMESPACE,
-                                    "popular_people")
-    _, n_quarantine = wh.publish_counted(bad_lines(classified), RAW_NAMESPACE, "popular_people_quarantine")
+    wh.ensure_namespace(RAW_NAMESPACE)
+    (raw, n_raw), (_, n_quarantine) = in_parallel([
+        lambda: wh.publish_counted(good_rows(classified).drop("file_name", "line_no"), RAW_NAMESPACE,
+                                   "popular_people"),
+        lambda: wh.publish_counted(bad_lines(classified), RAW_NAMESPACE, "popular_people_quarantine"),
+    ])
     e = _persist(people_model(raw))
     built = marts.build_marts(e)
     report = quality.quality_report(spark, raw, read_table(spark, folder, "gender_codes"), e, built)
