@@ -131,6 +131,11 @@ def mart_top_100(spark: SparkSession, folder: str, warehouse: Warehouse | None =
     return _publish_mart(spark, marts.mart_top_100(enrich_people(_raw(spark, folder))), "mart_top_100", warehouse)
 
 
+def department_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank score quantiles per department (see ``marts.department_score_quantiles``)."""
+    return marts.department_score_quantiles(enriched(spark, folder))
+
+
 def mart_department_gender_matrix(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the long-format department by gender matrix."""
     df = marts.mart_department_gender_matrix(enrich_people(_raw(spark, folder)))

@@ -149,3 +149,25 @@ def build_marts(enriched: DataFrame) -> dict[str, DataFrame]:
         "mart_department_gender_matrix": mart_department_gender_matrix(fct),
         "mart_global_kpis": mart_global_kpis(fct),
     }
+
+
+QUANTILES = (("p10", "0.10"), ("p25", "0.25"), ("p50", "0.50"), ("p75", "0.75"), ("p90", "0.90"))
+
+
+def department_score_quantiles(enriched: DataFrame, quantiles=QUANTILES) -> DataFrame:
+    """Per department: the nearest-rank quantiles of the non-NULL scores, exactly, in one pass.
+
+    The q-quantile is the score at ascending position ``ceil(q * n)``. Scores
+    are ranked descending with NULLs last, so that position is descending rank
+    ``n - ceil(q * n) + 1``: each quantile is one conditional aggregate over
+    the exact in-department rank, and no department's scores are gathered.
+    """
+    from decimal import Decimal
+    n = F.col("n_scores_in_department")
+    rank = F.col("popularity_rank_in_department")
+    picks = []
+    for name, q in quantiles:
+        pos = F.ceil(n.cast("decimal(20,0)") * F.lit(Decimal(q)))
+        picks.append(F.max(F.when(rank == n - pos + 1, F.col("popularity_score"))).alias(name))
+    s = enriched.where(n > 0).groupBy("department").agg(F.max(n).alias("n_scores"), *picks)
+    return s.orderBy("department")

@@ -136,3 +136,18 @@ global_kpis AS (
 GLOBAL_KPIS_CTE = global_kpis_cte()
 
 GLOBAL_KPIS_SQL = "WITH " + GLOBAL_KPIS_CTE + "\nSELECT * FROM global_kpis"
+
+DEPARTMENT_SCORE_QUANTILES_SQL = "WITH " + ENRICHED_CTE + """,
+ranked AS (
+    SELECT department, popularity_score,
+           row_number() OVER (PARTITION BY department ORDER BY popularity_score, person_sk) AS pos,
+           count(popularity_score) OVER (PARTITION BY department) AS n
+    FROM enriched WHERE popularity_score IS NOT NULL
+)
+SELECT department, max(n) AS n_scores,
+       max(popularity_score) FILTER (WHERE pos = ceil(n * 0.10)) AS p10,
+       max(popularity_score) FILTER (WHERE pos = ceil(n * 0.25)) AS p25,
+       max(popularity_score) FILTER (WHERE pos = ceil(n * 0.50)) AS p50,
+       max(popularity_score) FILTER (WHERE pos = ceil(n * 0.75)) AS p75,
+       max(popularity_score) FILTER (WHERE pos = ceil(n * 0.90)) AS p90
+FROM ranked GROUP BY department ORDER BY department"""

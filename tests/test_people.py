@@ -129,6 +129,8 @@ def test_marts_match_cross_check_sql(spark, data_dir, rows_per_bucket):
     assert_same_rows(built["mart_top_100"], con.sql(marts_sql.TOP_100_SQL))
     assert_same_rows(built["mart_department_gender_matrix"], con.sql(marts_sql.DEPARTMENT_GENDER_MATRIX_SQL))
     assert_same_rows(built["mart_global_kpis"], con.sql(marts_sql.GLOBAL_KPIS_SQL))
+    quantiles = marts.department_score_quantiles(people_model(raw, rows_per_bucket=rows_per_bucket))
+    assert_same_rows(quantiles, con.sql(marts_sql.DEPARTMENT_SCORE_QUANTILES_SQL))
 
 
 def test_mart_laws(spark, data_dir):
