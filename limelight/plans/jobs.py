@@ -294,6 +294,11 @@ def check_row_count(spark: SparkSession, folder: str, expected: int = 9980) -> D
     return quality.check_row_count(marts.fct_people(enrich_people(_raw(spark, folder))), expected)
 
 
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw name spellings that differ only by case, edge spaces or Unicode form."""
+    return quality.name_variants(_raw(spark, folder))
+
+
 def check_duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows identical in every column, with their copy counts."""
     return quality.check_duplicate_rows(_raw(spark, folder))

@@ -136,3 +136,31 @@ def quality_report(spark: SparkSession, raw: DataFrame, gender_codes: DataFrame,
         out = out.unionByName(p)
     return out.select("check_name", "n_failures",
                       F.when(F.col("n_failures") == 0, "pass").otherwise(F.col("_on_fail")).alias("status"))
+
+
+def name_variants(raw: DataFrame, col: str = "name") -> DataFrame:
+    """Raw spellings of one name that differ only by case, edge spaces or Unicode form.
+
+    Names are compared after trimming Unicode edge spaces under the
+    case-insensitive Unicode collation (canonically equivalent forms are
+    equal; accents still count). One row per spelling in every group with two
+    or more spellings: the group's first spelling in code-point order, the
+    spelling and its row count. Long format, so no group is gathered into one
+    value however many spellings it has.
+    """
+    from pyspark.sql import Window
+
+    from limelight.functions.text import trim_spaces
+
+    key = F.collate(trim_spaces(col), "UNICODE_CI")
+    spellings = (raw.where(F.col(col).isNotNull())
+                 .groupBy(key.alias("_k"), F.col(col).alias("name")).agg(F.count(F.lit(1)).alias("n_rows")))
+    group = Window.partitionBy("_k")
+    ranked = spellings.select(
+        "_k", "name", "n_rows",
+        F.min(F.collate("name", "UTF8_BINARY")).over(group).alias("variant_of"),
+        F.count(F.lit(1)).over(group).alias("_n"))
+    return (ranked.where(F.col("_n") > 1)
+            .select(F.collate("variant_of", "UTF8_BINARY").alias("variant_of"),
+                    F.collate("name", "UTF8_BINARY").alias("name"), F.col("n_rows").cast("long"))
+            .orderBy("variant_of", "name"))

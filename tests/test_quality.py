@@ -101,3 +101,16 @@ def test_quality_report_statuses(spark, data_dir):
     broken["mart_top_100"] = broken["mart_top_100"].unionByName(broken["mart_top_100"].limit(1))
     rep2 = {r["check_name"]: r["status"] for r in quality.quality_report(spark, raw, codes, e, broken).collect()}
     assert rep2["top_100_rank_unique"] == "fail"
+
+
+def test_name_variants_against_plain_python(spark, data_dir):
+    import unicodedata
+    from tests.test_properties import python_trim
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "people_raw.parquet"))
+    groups = {}
+    for r in raw.where("name IS NOT NULL").groupBy("name").count().collect():
+        key = unicodedata.normalize("NFC", python_trim(r["name"])).casefold()
+        groups.setdefault(key, {})[r["name"]] = r["count"]
+    want = sorted((min(v), n, c) for v in groups.values() if len(v) > 1 for n, c in v.items())
+    got = sorted(tuple(r) for r in quality.name_variants(raw).collect())
+    assert got == want
