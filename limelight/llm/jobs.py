@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limelight.llm import exact_dedup, sharding, url_filter
+from limelight.llm import exact_dedup, language, mixing, near_dedup, packing, records, sharding, url_filter
 from limelight.sources.tables import read_table
 
 URL_RULES = [
@@ -17,6 +20,16 @@ URL_RULES = [
 ]
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document falls in one of ``folds`` fixed parts, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def vocabulary_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which one of its exact copies (white space aside) stays."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
@@ -30,6 +43,37 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The allow or block verdict on every page's address, with the rule that decided it."""
-    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    rows = [F.struct(*(F.lit(x).alias(c) for x, c in zip(rule, ("verdict", "host", "path")))) for rule in URL_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of 2048-token sequences, related texts together."""
+    return packing.pack(read_table(spark, folder, "documents"), vocabulary_file(), length=2048, end_id=1).drop("ids")
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as binary token records and return the index made by reading them back."""
+    target = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "token_records", uuid.uuid4().hex)
+    records.write_records(read_table(spark, folder, "documents"), target, vocabulary_file(), end_id=0)
+    return records.index_records(spark, target)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near copies and whether it is the one that stays."""
+    return near_dedup.find_near_copies(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", in_fold(2, 4).alias("held_out"))
+    prototypes = language.learn_languages(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), prototypes).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a mix of 150 % of all words takes of every document, with sources weighing 3, 1, 2 in turn."""
+    placed, sources = mixing.lay_out(read_table(spark, folder, "documents"), weights=(3, 1, 2), total=1.5, most=2.0)
+    return mixing.words_taken(placed, sources).select("doc_id", "size", "source_size", "target", "taken")

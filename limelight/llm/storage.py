@@ -1,8 +1,11 @@
-"""Intermediate tables that survive the loss of an executor."""
+"""Intermediate tables that survive the loss of an executor, and Python steps over Arrow batches."""
 
 from __future__ import annotations
 
+import os
 import tempfile
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,3 +21,15 @@ def saved(df: DataFrame) -> DataFrame:
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with this package on the Python path of the tasks.
+
+    Executors on other machines need the package installed, or passed with ``--py-files``.
+    """
+    environment = df.sparkSession.sparkContext.environment
+    root = str(Path(__file__).parents[2])
+    if root not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, environment.get("PYTHONPATH")]))
+    return df.mapInArrow(function, schema)
