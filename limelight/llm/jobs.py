@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limelight.llm import exact_dedup, language, mixing, near_dedup, packing, records, sharding, url_filter
+from limelight.llm import exact_dedup, language, maxent, mixing, near_dedup, packing, records, sharding, url_filter
 from limelight.sources.tables import read_table
 
 URL_RULES = [
@@ -77,3 +77,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much a mix of 150 % of all words takes of every document, with sources weighing 3, 1, 2 in turn."""
     placed, sources = mixing.lay_out(read_table(spark, folder, "documents"), weights=(3, 1, 2), total=1.5, most=2.0)
     return mixing.words_taken(placed, sources).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a word model learned from four fifths of them."""
+    return maxent.score_texts(read_table(spark, folder, "documents"), held_out=in_fold(1, 5))

@@ -93,22 +93,24 @@ def _tree_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_links(classes: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of classes (rep, size, signature) that a tree of the forest puts side by side."""
     members = map_batches(classes, _tree_keys, "rep long, size long, " + ", ".join(f"{k} long" for k in KEYS))
+    shared = members.groupBy(KEYS[0]).agg(F.count("*").alias("n0")).where("n0 > 1")
+    members = saved(members.join(shared, KEYS[0]))
+    crowded = members.where(F.col("n0") > LEAF)
+    for level in range(1, LEVELS):
+        crowded = crowded.join(crowded.groupBy(KEYS[level]).agg(F.count("*").alias(f"n{level}")), KEYS[level])
+    crowded = saved(crowded)
     found = []
     for level, key in enumerate(KEYS):
-        counts = members.groupBy(key).agg(F.count("*").alias(f"n{level}")).where(F.col(f"n{level}") > 1)
-        members = saved(members.join(counts, key))
-        leaves = members.where(F.col(f"n{level}") <= LEAF).groupBy(key).agg(F.collect_list(F.struct("rep", "size")).alias("near"))
+        # Regions that have become small at this level.
+        small = crowded.where(F.col(f"n{level - 1}") > LEAF) if level else members
+        leaves = (small.where(F.col(f"n{level}").between(2, LEAF)).groupBy(key)
+                  .agg(F.collect_list(F.struct("rep", "size")).alias("near")))
         found.append(leaves.select(F.explode("near").alias("x"), "near").select("x", F.explode("near").alias("y")))
-        members = members.where(F.col(f"n{level}") > LEAF)
-        if not level:
-            crowded = members
-    trodden = [F.coalesce(F.col(f"m{i}"), F.lit(0)) for i in range(LEVELS - 1, 0, -1)]
-    for i in range(1, LEVELS):
-        crowded = crowded.join(crowded.groupBy(KEYS[i]).agg(F.count("*").alias(f"m{i}")), KEYS[i])
-    crowded = saved(crowded)
-    for key in KEYS:
-        centres = crowded.groupBy(key).agg(F.max(F.struct(*trodden, -F.col("rep"), F.struct("rep", "size").alias("centre")))["centre"].alias("y"))
-        found.append(crowded.join(centres, key).select(F.struct("rep", "size").alias("x"), "y"))
+        # In a crowded region the centre is the member whose deeper regions have most members.
+        trodden = F.struct(*[F.col(f"n{i}") for i in range(LEVELS - 1, 0, -1)], -F.col("rep"), F.struct("rep", "size").alias("centre"))
+        large = crowded.where(F.col(f"n{level}") > LEAF)
+        centres = large.groupBy(key).agg(F.max(trodden)["centre"].alias("y"))
+        found.append(large.join(centres, key).select(F.struct("rep", "size").alias("x"), "y"))
     pairs = reduce(DataFrame.unionByName, found)
     bound = 100 * F.least("x.size", "y.size") >= SIMILAR_PERCENT * F.greatest("x.size", "y.size")
     return (pairs.where((F.col("x.rep") != F.col("y.rep")) & bound)

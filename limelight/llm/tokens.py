@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Words of each of the two generations that are remembered.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 # Unknown words that are encoded as one text.
 TOGETHER = 20
 BEFORE_WORD = re.compile(r" (?=\S)")
@@ -56,17 +56,20 @@ class Encoder:
             return [ids.tobytes() for ids in self._ids(texts)]
         parts = [BEFORE_WORD.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         first = self._ids([p[0] for p in parts])
-        rest = [p[1:] for p in parts]
         if len(self.new) > REMEMBERED:
             self.old, self.new = self.new, {}
-        unknown = set().union(*rest) - self.new.keys()
+        rest = [list(map(self.new.get, p[1:])) for p in parts]
+        gaps = [[i for i, ids in enumerate(found, 1) if ids is None] for found in rest]
+        unknown = {p[i] for p, gap in zip(parts, gaps) for i in gap}
         known = unknown & self.old.keys()
         self.new.update((w, self.old[w]) for w in known)
-        plain = [w for w in unknown - known if " " not in w]
-        self._learn(plain)
+        self._learn([w for w in unknown - known if " " not in w])
         spaced = [w for w in unknown - known if " " in w]
         self.new.update(zip(spaced, [ids.tobytes() for ids in self._ids([" " + w for w in spaced])]))
-        return [a.tobytes() + b"".join(map(self.new.__getitem__, p)) for a, p in zip(first, rest)]
+        for p, found, gap in zip(parts, rest, gaps):
+            for i in gap:
+                found[i - 1] = self.new[p[i]]
+        return [a.tobytes() + b"".join(found) for a, found in zip(first, rest)]
 
 
 @lru_cache(maxsize=2)
