@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 # Links hold from 85 % similarity.
 SIMILAR_PERCENT = 85
 # A pair at the threshold shares a first region with chance 0.85 ** 4 in each tree, so all 24 miss it once in 50 million.
-TREES, DEPTH, LEVELS = 24, 4, 5
+TREES, DEPTH, LEVELS = 24, 4, 4
 # Members of a region that are all compared with each other.
 LEAF = 24
 MULTIPLIERS = (mix(np.arange(TREES * DEPTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
