@@ -22,12 +22,13 @@ RAW_SCHEMA = StructType([
 ])
 HEADER = ",".join(f.name for f in RAW_SCHEMA.fields)
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive repeats (*+) never step back, so fields and lines of any length parse without recursion.
+_QUOTED = r'"(?:[^"]|"")*+"'
 _UNQUOTED = r'[^",][^,]*'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED}|)"
 # A line whose quoting is sound: fields separated by commas, each quoted field
 # closed and followed by a comma or the end.
-_SOUND_LINE = rf"^{_FIELD}(?:,{_FIELD})*\z"
+_SOUND_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # One field and its separator; run over the line with a comma appended.
 _FIELD_AND_COMMA = rf"({_QUOTED}|{_UNQUOTED}|),"
 _INTEGER = r"^[+-]?[0-9]+$"

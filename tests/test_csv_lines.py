@@ -72,3 +72,11 @@ def test_matches_cross_check_sql(spark, data_dir):
         assert_same_rows(bad_lines(c), con.sql(BAD_CSV_LINES_SQL))
         counts = {r["status"]: r["count"] for r in c.groupBy("status").count().collect()}
         assert sum(counts.values()) == lines.count()
+
+
+def test_very_long_fields_and_lines_parse(spark):
+    from limelight.sources.csv_lines import classify_lines
+    long_field = '"' + "a" * 200_000 + '",1,Acting,b,2.5'
+    lines = spark.createDataFrame([(1, "f", 2, long_field), (2, "f", 3, "," * 200_000)], "line_id long, file_name string, line_no int, line string")
+    assert classify_lines(lines).count() == 2
+    classify_lines(lines).collect()
