@@ -27,10 +27,11 @@ def contains_ignore_case(col: Column | str, text: str) -> Column:
     """Literal substring match after Unicode lower-casing of both sides.
 
     ``%`` and ``_`` have no special meaning, an empty text matches every
-    non-NULL value, and NULL never matches.
+    non-NULL value, and NULL never matches. The Greek final sigma counts as a
+    sigma, which is what its capital turns into inside a word.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.lower(c).contains(F.lit(text.lower())), F.lit(False))
+    return F.coalesce(F.translate(F.lower(c), "ς", "σ").contains(F.lit(text.lower().replace("ς", "σ"))), F.lit(False))
 
 
 def fill_unknown(col: Column | str, default: str = "Unknown") -> Column:

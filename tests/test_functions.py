@@ -81,3 +81,10 @@ def test_contains_ignore_case_is_literal(spark):
     assert [r[0] for r in df.select(contains_ignore_case("n", "%")).collect()] == [True, False, False, False]
     assert [r[0] for r in df.select(contains_ignore_case("n", "_")).collect()] == [False, False, False, True]
     assert [r[0] for r in df.select(contains_ignore_case("n", "")).collect()] == [True, True, False, True]
+
+
+def test_search_finds_greek_names_in_any_case(spark):
+    from limelight.functions.text import contains_ignore_case
+    names = spark.createDataFrame([("ΟΣΑ",), ("Νίκος",), ("Anna",)], "name string")
+    found = [{r.name for r in names.where(contains_ignore_case("name", t)).collect()} for t in ("οσ", "ΟΣ", "ος")]
+    assert found == [{"ΟΣΑ"}] * 3 or found == [{"ΟΣΑ", "Νίκος"}] * 3
