@@ -1,15 +1,18 @@
 """Stored tables by namespace, replaced as a unit, and CSV exports.
 
 A table is published by writing its rows to a fresh folder first and only
-then pointing the catalog entry at that folder. A failed or stopped write
-therefore never leaves a half-replaced table: readers see the previous
-version until the switch, and a rerun simply writes another fresh folder.
+then naming that folder in the namespace's record of current versions, a
+small file in shared storage that is replaced in one step. A failed or stopped
+write therefore never leaves a half-replaced table, several tables change
+together, and a new session finds what earlier ones published.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
@@ -18,6 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from limelight.sources.tables import path_exists
+
+_RECORD_LOCK = threading.Lock()
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -53,11 +59,38 @@ class Warehouse:
         w.parquet(path)
         return path
 
-    def switch(self, namespace: str, name: str, path: str, schema: StructType | None = None) -> DataFrame:
-        """Point the catalog entry ``namespace.name`` at an already written folder.
-
-        With ``schema`` (the written frame's schema) the catalog skips reading file footers.
-        """
+    def _record_path(self, namespace: str) -> str:
+        return os.path.join(self.root, _check_name(namespace), "_current.json")
+
+    def recorded(self, namespace: str) -> dict[str, str]:
+        """The current folder of every published table of a namespace, from shared storage."""
+        jvm, path = self.spark.sparkContext._jvm, self._record_path(namespace)
+        if not path_exists(self.spark, path):
+            return {}
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        stream = at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).open(at)
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _record(self, namespace: str, paths: Mapping[str, str]) -> None:
+        """Make ``paths`` current, all at once: the record is written aside and renamed over the old one."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        with _RECORD_LOCK:
+            content = json.dumps(self.recorded(namespace) | dict(paths))
+            target = jvm.org.apache.hadoop.fs.Path(self._record_path(namespace))
+            aside = jvm.org.apache.hadoop.fs.Path(f"{self._record_path(namespace)}.{uuid.uuid4().hex}")
+            stream = aside.getFileSystem(conf).create(aside)
+            stream.write(bytearray(content.encode()))
+            stream.close()
+            options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+            options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(aside, target, options)
+
+    def _register(self, namespace: str, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+        """Point the catalog entry at a folder. The entry only mirrors the record."""
         self.ensure_namespace(namespace)
         q = self.qualified(namespace, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
@@ -67,6 +100,13 @@ class Warehouse:
             self.spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
         return self.spark.table(q)
 
+    def switch(self, namespace: str, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+        """Make an already written folder the current version of ``namespace.name``.
+
+        With ``schema`` (the written frame's schema) the catalog skips reading file footers.
+        """
+        return self.switch_all(namespace, {name: (path, schema)})[name]
+
     def publish(self, df: DataFrame, namespace: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace ``namespace.name`` with the rows of ``df`` as one unit; return the stored table."""
         self.ensure_namespace(namespace)
@@ -93,15 +133,30 @@ class Warehouse:
         return {n: (p, df.schema) for (n, df), p in zip(tables.items(), paths)}
 
     def switch_all(self, namespace: str, written: Mapping[str, tuple[str, StructType]]) -> dict[str, DataFrame]:
-        """Point every catalog entry at its written folder (metadata only)."""
-        self.ensure_namespace(namespace)
-        return {n: self.switch(namespace, n, p, schema) for n, (p, schema) in written.items()}
+        """Make all written folders current in one step, then update the catalog (metadata only)."""
+        self._record(namespace, {n: p for n, (p, _) in written.items()})
+        return {n: self._register(namespace, n, p, schema) for n, (p, schema) in written.items()}
 
     def exists(self, namespace: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{namespace}.{name}")
+        """Whether the table was ever published.
+
+        A catalog that lacks it or holds an older version, after a stop or in a
+        new session, is brought up to date from the record.
+        """
+        path = self.recorded(namespace).get(name)
+        if path is None:
+            return self.spark.catalog.tableExists(f"{namespace}.{name}")
+        if not self.spark.catalog.tableExists(f"{namespace}.{name}") or os.path.basename(path) not in self._location(namespace, name):
+            self._register(namespace, name, path)
+        return True
+
+    def _location(self, namespace: str, name: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(namespace, name)}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"] if rows else ""
 
     def read(self, namespace: str, name: str, columns: list[str] | None = None) -> DataFrame:
         """Scan a stored table, whole or projected (the projection reaches the Parquet scan)."""
+        self.exists(namespace, name)
         df = self.spark.table(self.qualified(namespace, name))
         return df.select(*columns) if columns else df
 

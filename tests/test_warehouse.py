@@ -75,3 +75,23 @@ def test_list_tables(spark, scratch):
     wh.publish(spark.range(1), "listing_ns", "one")
     rows = [tuple(r) for r in list_tables(spark).collect()]
     assert ("listing_ns", "one", "EXTERNAL") in rows
+
+
+def test_catalog_entry_lost_in_a_stop_is_restored(spark, scratch):
+    from limelight.sources.warehouse import Warehouse
+    w = Warehouse(spark, os.path.join(scratch, "restored"))
+    w.publish(spark.range(3), "restored", "t")
+    w.publish(spark.range(5), "restored", "t")
+    spark.sql("DROP TABLE restored.t")
+    assert w.exists("restored", "t") and w.read("restored", "t").count() == 5
+
+
+def test_stop_before_the_catalog_changes_keeps_all_tables_in_step(spark, scratch, monkeypatch):
+    from limelight.sources.warehouse import Warehouse
+    w = Warehouse(spark, os.path.join(scratch, "in_step"))
+    w.publish_all({"a": spark.range(1), "b": spark.range(1)}, "in_step")
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "_register", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            w.publish_all({"a": spark.range(2), "b": spark.range(2)}, "in_step")
+    assert [w.read("in_step", t).count() for t in "ab"] == [2, 2]
