@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from limelight.functions.classify import popularity_tier
 from limelight.functions.numeric import percent, round_half_away, score_decimal
+from limelight.functions.text import trim_spaces
 
 PAYLOAD = ["name", "original_name", "gender", "known_for_department", "popularity"]
 CURRENT_COLUMNS = ["person_id", *PAYLOAD, "last_observed_at", "last_event_id"]
@@ -355,3 +356,23 @@ def department_rank_movers(feed: DataFrame, t1: datetime, t2: datetime, k: int =
     position = F.row_number().over(Window.orderBy(F.abs("change").desc(), F.col("person_id").asc())).cast("long")
     return top.select(position.alias("position"), "person_id", "person_name", "department", "rank_before",
                       "rank_after", "change").orderBy("position")
+
+
+def namesakes_across_departments(feed: DataFrame) -> DataFrame:
+    """Trimmed names that valid upserts place in two or more departments.
+
+    ``n_moved`` counts the people who held the name in several departments
+    themselves: one such person alone is a move, several people without any
+    are namesakes. Two aggregates, first per person, so a common name does not
+    gather its events in one task.
+    """
+    # Copies of one event can differ; distinct_events picks the one that counts.
+    events = distinct_events(valid_events(feed)).where(F.col("op") == "upsert")
+    held = (events.select(trim_spaces("name").alias("person_name"), "person_id", F.col("known_for_department").alias("department"))
+            .where("person_name <> '' and department is not null").distinct())
+    people = held.groupBy("person_name", "person_id").agg(F.count("*").alias("n"))
+    names = people.groupBy("person_name").agg(F.count("*").alias("n_people"), F.count_if(F.col("n") > 1).alias("n_moved"))
+    departments = (held.select("person_name", "department").distinct().groupBy("person_name")
+                   .agg(F.count("*").alias("n_departments")).where("n_departments > 1"))
+    kind = F.when(F.col("n_people") == 1, "move").when(F.col("n_moved") == 0, "namesakes").otherwise("both")
+    return names.join(departments, "person_name").select("person_name", "n_people", "n_departments", "n_moved", kind.alias("kind"))

@@ -218,3 +218,20 @@ filled AS (
 )
 SELECT day, person_id, s.popularity AS popularity, s.observed_at AS last_observed_at
 FROM filled WHERE s.op_n = 'upsert'"""
+
+NAMESAKES_SQL = "WITH " + _VALID + r""",
+events AS (
+    SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) = 1
+),
+held AS (
+    SELECT DISTINCT regexp_replace(name, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS person_name, person_id, known_for_department AS department
+    FROM events WHERE op_n = 'upsert' AND known_for_department IS NOT NULL
+),
+people AS (
+    SELECT person_name, person_id, count(*) AS n FROM held WHERE person_name <> '' GROUP BY ALL
+)
+SELECT person_name, count(*) AS n_people,
+       (SELECT count(DISTINCT department) FROM held WHERE held.person_name = people.person_name) AS n_departments,
+       count(*) FILTER (n > 1) AS n_moved,
+       CASE WHEN count(*) = 1 THEN 'move' WHEN count(*) FILTER (n > 1) = 0 THEN 'namesakes' ELSE 'both' END AS kind
+FROM people GROUP BY person_name HAVING n_departments > 1"""

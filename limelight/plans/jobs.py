@@ -9,6 +9,7 @@ warehouse folder unless one is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from limelight.functions.numeric import mean_of_doubles, round_half_away
 from limelight.plans import approx, feed, marts, quality, reports
-from limelight.plans.people import enrich_people, people_model, stage_people
-from limelight.sources.csv_lines import bad_lines, classify_lines, good_rows
+from limelight.plans.people import enrich_people, people_model, scored_people, stage_people, with_tier
+from limelight.sources.csv_files import read_csv
+from limelight.sources.csv_lines import RAW_SCHEMA, bad_lines, classify_lines, good_rows
 from limelight.sources.tables import read_table, stream_source
 from limelight.sources.warehouse import Warehouse, column_report, export_marts, in_parallel, list_tables
 
@@ -47,6 +49,11 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
     return stage_people(_raw(spark, folder))
 
 
+def scored(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's people with their tiers, without keys and ranks."""
+    return scored_people(_raw(spark, folder))
+
+
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched people with their group score counts (see ``people_model``)."""
     return people_model(_raw(spark, folder))
@@ -66,8 +73,12 @@ def load_people_raw(spark: SparkSession, folder: str, warehouse: Warehouse | Non
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit of the folder's raw table."""
+    return audit(_raw(spark, folder))
+
+
+def audit(raw: DataFrame) -> DataFrame:
     """Per raw gender code: rows, exact distinct names and mean popularity (2 decimals)."""
-    raw = _raw(spark, folder)
     a = raw.groupBy("gender").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("name").alias("n_unique_names"),
@@ -87,6 +98,22 @@ def ingest_people_csv(spark: SparkSession, folder: str, warehouse: Warehouse | N
     return good
 
 
+def load_csv_files(spark: SparkSession, csv_folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the raw table with the rows of all headed CSV files in a folder.
+
+    A missing or empty folder fails the job and leaves the stored table. The
+    load report and the audit per gender code are stored beside the table.
+    """
+    wh = _warehouse(spark, warehouse)
+    rows = read_csv(spark, csv_folder, RAW_SCHEMA, multi_line=True)
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"no CSV files in {csv_folder}")
+    stored = wh.publish(rows, RAW_NAMESPACE, "popular_people")
+    wh.publish(column_report(spark, stored), RAW_NAMESPACE, "popular_people_load_report")
+    wh.publish(audit(stored), RAW_NAMESPACE, "popular_people_audit")
+    return stored
+
+
 def quarantine_bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines that cannot be loaded, each with the first rule it breaks."""
     return bad_lines(classify_lines(read_table(spark, folder, "people_csv")))
@@ -128,7 +155,7 @@ def dim_gender_stats(spark: SparkSession, folder: str, warehouse: Warehouse | No
 
 def mart_top_100(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the hundred best overall ranks."""
-    return _publish_mart(spark, marts.mart_top_100(enrich_people(_raw(spark, folder))), "mart_top_100", warehouse)
+    return _publish_mart(spark, marts.top_people(scored(spark, folder)), "mart_top_100", warehouse)
 
 
 def department_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,14 +165,13 @@ def department_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_department_gender_matrix(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the long-format department by gender matrix."""
-    df = marts.mart_department_gender_matrix(enrich_people(_raw(spark, folder)))
+    df = marts.mart_department_gender_matrix(scored(spark, folder))
     return _publish_mart(spark, df, "mart_department_gender_matrix", warehouse)
 
 
 def mart_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the one-row headline figures."""
-    return _publish_mart(spark, marts.mart_global_kpis(enrich_people(_raw(spark, folder))), "mart_global_kpis",
-                         warehouse)
+    return _publish_mart(spark, marts.mart_global_kpis(scored(spark, folder), "best_first"), "mart_global_kpis", warehouse)
 
 
 # --- reports --------------------------------------------------------------
@@ -163,8 +189,8 @@ def person_vs_department(spark: SparkSession, folder: str, person_sk: int = 1) -
 
 
 def top_person_per_gender(spark: SparkSession, folder: str) -> DataFrame:
-    """The leader of each gender, from the gender mart."""
-    return reports.top_person_per_gender(marts.dim_gender_stats(enriched(spark, folder)))
+    """The leader of each gender."""
+    return reports.top_person_per_gender(scored(spark, folder))
 
 
 def seniority_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +215,7 @@ def top3_per_department(spark: SparkSession, folder: str, n: int = 3) -> DataFra
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per tier: size, mean/min/max score and share of all people."""
-    return reports.tier_summary(enrich_people(_raw(spark, folder)))
+    return reports.tier_summary(scored(spark, folder))
 
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
@@ -209,12 +235,12 @@ def translated_name_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The first ``k`` people of the top-100 mart with a display label."""
-    return reports.leaderboard(marts.mart_top_100(enrich_people(_raw(spark, folder))), k)
+    return reports.leaderboard(marts.top_people(scored(spark, folder), k), k)
 
 
 def dominant_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     """Departments by size with the largest flagged."""
-    return reports.dominant_vs_rest(marts.dim_department_stats(enriched(spark, folder)))
+    return reports.dominant_vs_rest(marts.department_sizes(scored(spark, folder)))
 
 
 def departments_by_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,13 +250,13 @@ def departments_by_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def diversity_ranking(spark: SparkSession, folder: str, min_size: int = 5) -> DataFrame:
     """Departments of at least ``min_size`` people ranked by share of women, banded."""
-    return reports.diversity_ranking(marts.dim_department_stats(enriched(spark, folder)), min_size)
+    return reports.diversity_ranking(marts.department_sizes(scored(spark, folder)), min_size)
 
 
 def top10_women_and_men(spark: SparkSession, folder: str, values: Sequence[str] = ("female", "male"),
                         k: int = 10) -> DataFrame:
     """The ``k`` best people of each listed gender."""
-    return reports.top_k_by_category(enrich_people(_raw(spark, folder)), values, k)
+    return reports.top_k_by_category(scored(spark, folder), values, k)
 
 
 def women_in_directing_top10(spark: SparkSession, folder: str, department: str = "Directing",
@@ -241,14 +267,14 @@ def women_in_directing_top10(spark: SparkSession, folder: str, department: str =
 
 def kpis_long(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures as (metric, value) text rows."""
-    return reports.kpis_long(marts.mart_global_kpis(enrich_people(_raw(spark, folder))))
+    return reports.kpis_long(marts.mart_global_kpis(scored(spark, folder), "best_first"))
 
 
 def facet_filter(spark: SparkSession, folder: str, departments: Sequence[str] | None = ("Acting", "Directing"),
                  genders: Sequence[str] | None = ("female", "non_binary"), tiers: Sequence[str] | None = None,
                  min_score: float | None = 2.0, max_score: float | None = 20.0) -> DataFrame:
     """Dashboard facets: departments, genders, tiers and an inclusive score range."""
-    return reports.facet_filter(enrich_people(_raw(spark, folder)), departments, genders, tiers, min_score, max_score)
+    return reports.facet_filter(with_tier(staged(spark, folder)), departments, genders, tiers, min_score, max_score)
 
 
 def search_name(spark: SparkSession, folder: str, text: str = "loqui") -> DataFrame:
@@ -291,7 +317,7 @@ def check_ranks_contiguous(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, folder: str, expected: int = 9980) -> DataFrame:
     """A failure row when the fact table does not hold ``expected`` rows."""
-    return quality.check_row_count(marts.fct_people(enrich_people(_raw(spark, folder))), expected)
+    return quality.check_row_count(scored(spark, folder), expected)
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,10 +402,11 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "people_feed")
 
 
-def _state_table(folder: str, base: str = "people_state") -> str:
-    """Name of the stored state fed from ``folder``: one per source, so reruns merge idempotently."""
-    import hashlib
-    return f"{base}_{hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]}"
+def _state_table(spark: SparkSession, folder: str, base: str = "people_state") -> str:
+    """Name of the stored state fed from ``folder``: one per source address, so reruns merge idempotently."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    address = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{base}_{hashlib.sha1(address.encode()).hexdigest()[:10]}"
 
 
 def validate_feed_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -392,8 +419,8 @@ def upsert_current_people(spark: SparkSession, folder: str, warehouse: Warehouse
     """Merge the whole feed into the stored latest-state table and return the current people."""
     from limelight.streaming.merge import merge_feed_batch
     wh = _warehouse(spark, warehouse)
-    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(folder),
-                             _state_table(folder, "current_people"))
+    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(spark, folder),
+                             _state_table(spark, folder, "current_people"))
     return feed.state_as_current(state)
 
 
@@ -406,7 +433,7 @@ def people_history_scd2(spark: SparkSession, folder: str, warehouse: Warehouse |
     """Apply the feed to the stored history (and its event store) and return the history."""
     from limelight.streaming.merge import apply_history_batch
     return apply_history_batch(_warehouse(spark, warehouse), _feed(spark, folder), FEED_NAMESPACE,
-                               _state_table(folder, "history_events"), _state_table(folder, "people_history"))
+                               _state_table(spark, folder, "history_events"), _state_table(spark, folder, "people_history"))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -430,36 +457,41 @@ def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_daily_volume(_feed(spark, folder))
 
 
+def namesakes_across_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Names seen in two or more departments: people who moved, or different people of one name."""
+    return feed.namesakes_across_departments(_feed(spark, folder))
+
+
 def tier_migrations(spark: SparkSession, folder: str, t1: datetime = _utc(2026, 3, 1),
                     t2: datetime = _utc(2026, 6, 1)) -> DataFrame:
     """Moves between tiers from ``t1`` to ``t2``."""
     return feed.tier_migrations(_feed(spark, folder), t1, t2)
 
 
-def _feed_enriched(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> DataFrame:
-    """Merge the feed into the stored state, then enrich its current people."""
+def _merged_feed(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> DataFrame:
+    """Merge the feed into the stored state and return its current people in the raw table's columns."""
     from limelight.streaming.merge import merge_feed_batch
     wh = _warehouse(spark, warehouse)
-    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(folder),
-                             _state_table(folder, "current_people"))
-    return people_model(feed.current_as_raw(feed.state_as_current(state)))
+    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(spark, folder),
+                             _state_table(spark, folder, "current_people"))
+    return feed.current_as_raw(feed.state_as_current(state))
 
 
 def feed_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Scorecard row of the current people, republished after the feed is merged."""
-    k = marts.mart_global_kpis(_feed_enriched(spark, folder, warehouse))
+    k = marts.mart_global_kpis(scored_people(_merged_feed(spark, folder, warehouse)), "best_first")
     return _warehouse(spark, warehouse).publish(k, FEED_NAMESPACE, "global_kpis")
 
 
 def feed_department_stats(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Department mart of the current people, republished after the feed is merged into the stored state."""
-    d = marts.dim_department_stats(_feed_enriched(spark, folder, warehouse))
+    d = marts.dim_department_stats(people_model(_merged_feed(spark, folder, warehouse)))
     return _warehouse(spark, warehouse).publish(d, FEED_NAMESPACE, "department_stats")
 
 
 def feed_top_100(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Top-100 leaderboard of the current people, republished after the feed is merged."""
-    t = marts.mart_top_100(_feed_enriched(spark, folder, warehouse))
+    t = marts.top_people(scored_people(_merged_feed(spark, folder, warehouse)))
     return _warehouse(spark, warehouse).publish(t, FEED_NAMESPACE, "top_100")
 
 
@@ -495,20 +527,21 @@ def approx_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------
 
-def _run_folder(spark: SparkSession, wh: Warehouse, name: str) -> tuple[str, str]:
-    """(checkpoint folder, output folder) for one run of a streaming job."""
-    import uuid
-    from limelight.streaming.merge import checkpoint_root
-    run = f"{name}-{uuid.uuid4().hex}"
-    return (os.path.join(checkpoint_root(spark, os.path.join(wh.root, "_checkpoints")), run),
-            os.path.join(wh.root, "streams", run))
+def stream_folders(spark: SparkSession, wh: Warehouse, name: str, folder: str) -> tuple[str, str]:
+    """(checkpoint folder, output folder) of a streaming job over one source, the same in every run.
+
+    A later run therefore takes up only what has arrived since. Progress lies
+    beside the output, so that one is never kept without the other.
+    """
+    root = os.path.join(wh.root, "streams", _state_table(spark, folder, name))
+    return root + "-progress", root
 
 
 def stream_feed_to_bronze(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the feed into the landing table, then return one row per landed event."""
     from limelight.streaming.feed_stream import bronze_events, feed_to_bronze
     wh = _warehouse(spark, warehouse)
-    checkpoint, root = _run_folder(spark, wh, "bronze")
+    checkpoint, root = stream_folders(spark, wh, "bronze", folder)
     source, pattern = stream_source(spark, folder, "people_feed")
     feed_to_bronze(spark, source, root, checkpoint, pattern)
     return bronze_events(spark, root)
@@ -518,8 +551,8 @@ def streaming_current_people(spark: SparkSession, folder: str, warehouse: Wareho
     """Stream the feed into the stored current-state table and return the current people."""
     from limelight.streaming.feed_stream import current_people_stream
     wh = _warehouse(spark, warehouse)
-    checkpoint, _ = _run_folder(spark, wh, "current")
-    ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
+    checkpoint, root = stream_folders(spark, wh, "current", folder)
+    ns = "feed_live_" + os.path.basename(root)
     source, pattern = stream_source(spark, folder, "people_feed")
     current_people_stream(spark, source, wh, ns, checkpoint, pattern=pattern)
     if not wh.exists(ns, "people_state"):  # nothing arrived
@@ -531,8 +564,8 @@ def streaming_department_stats(spark: SparkSession, folder: str, warehouse: Ware
     """Stream the feed and republish the department statistics of the current people after each batch."""
     from limelight.streaming.feed_stream import department_stats_stream
     wh = _warehouse(spark, warehouse)
-    checkpoint, _ = _run_folder(spark, wh, "deptstats")
-    ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
+    checkpoint, root = stream_folders(spark, wh, "deptstats", folder)
+    ns = "feed_live_" + os.path.basename(root)
     source, pattern = stream_source(spark, folder, "people_feed")
     department_stats_stream(spark, source, wh, ns, checkpoint, pattern=pattern)
     if not wh.exists(ns, "department_stats_live"):  # nothing arrived
@@ -546,8 +579,8 @@ def streaming_hourly_department_counts(spark: SparkSession, folder: str,
     """Stream the feed into hourly per-department event counts and return the table."""
     from limelight.streaming.feed_stream import hourly_counts_result, hourly_department_counts_stream
     wh = _warehouse(spark, warehouse)
-    checkpoint, _ = _run_folder(spark, wh, "hourly")
-    ns = "feed_live_" + os.path.basename(checkpoint).split("-")[-1][:12]
+    checkpoint, root = stream_folders(spark, wh, "hourly", folder)
+    ns = "feed_live_" + os.path.basename(root)
     source, pattern = stream_source(spark, folder, "people_feed")
     hourly_department_counts_stream(spark, source, wh, ns, checkpoint, pattern=pattern)
     return hourly_counts_result(spark, wh, ns)

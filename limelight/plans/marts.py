@@ -106,6 +106,20 @@ def mart_top_100(enriched: DataFrame, n: int = 100) -> DataFrame:
             .orderBy("rank"))
 
 
+def top_people(people: DataFrame, n: int = 100) -> DataFrame:
+    """The same rows as :func:`mart_top_100` from scored people: each task keeps its ``n`` best."""
+    rank = F.row_number().over(Window.orderBy("best_first"))  # over the n rows that are left
+    return (people.orderBy("best_first").limit(n)
+            .select(rank.cast("long").alias("rank"), "person_name", "department", "popularity_score", "gender")
+            .orderBy("rank"))
+
+
+def department_sizes(people: DataFrame) -> DataFrame:
+    """Per department its people and the share of women: one aggregate."""
+    sizes = people.groupBy("department").agg(F.count(F.lit(1)).alias("n_people"), *category_counts("gender", ("female",)))
+    return sizes.select("department", "n_people", percent(F.col("n_female"), F.col("n_people")).alias("pct_female"))
+
+
 def mart_department_gender_matrix(fct: DataFrame) -> DataFrame:
     """Observed (department, gender) pairs: size, mean score and share of the department."""
     pairs = fct.groupBy("department", "gender").agg(
@@ -119,15 +133,18 @@ def mart_department_gender_matrix(fct: DataFrame) -> DataFrame:
     ).orderBy("department", F.col("gender").asc_nulls_last())
 
 
-def mart_global_kpis(fct: DataFrame) -> DataFrame:
-    """One row of headline figures; on empty input the counts are 0 and the rest NULL."""
+def mart_global_kpis(fct: DataFrame, best_first: str = "popularity_rank_overall") -> DataFrame:
+    """One row of headline figures; on empty input the counts are 0 and the rest NULL.
+
+    The top person is the one with the least ``best_first``.
+    """
     k = fct.agg(
         F.count(F.lit(1)).alias("total_people"),
         F.count_distinct("department").alias("n_departments"),
         round_half_away(exact_mean(F.sum("popularity_score"), F.count("popularity_score")), 3).alias("avg_popularity_score"),
         round_decimal(F.max("popularity_score"), 3, 10).alias("max_popularity_score"),
         F.count_if(F.col("gender") == "female").alias("_n_female"),
-        F.min_by("person_name", "popularity_rank_overall").alias("top_person_name"),
+        F.min_by("person_name", best_first).alias("top_person_name"),
         F.count_if(F.col("popularity_tier") == "high").alias("n_high_tier"),
     )
     return k.select(

@@ -70,6 +70,23 @@ def _cleaned(raw: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_tier(people: DataFrame) -> DataFrame:
+    """Add the popularity tier."""
+    return people.withColumn("popularity_tier", popularity_tier("popularity_score"))
+
+
+def scored_people(raw: DataFrame) -> DataFrame:
+    """The cleaned people with their tier, but without keys and ranks: one scan of the raw rows.
+
+    Enough for counts, means and top lists. ``best_first`` sorts the rows as
+    the surrogate key does.
+    """
+    best_first = F.struct(*[F.struct(F.col(f.column).isNull(), -F.col(f.column) if f.descending else F.col(f.column))
+                            for f in _SK_ORDER])
+    return with_tier(_cleaned(raw).select("person_name", "gender", "department", "popularity_score",
+                                          best_first.alias("best_first")))
+
+
 def _rank_plan(partition_by: Sequence[str], full: bool) -> RankPlan:
     """Ranks of the model; with ``partition_by`` every rank and size restarts per partition."""
     p = list(partition_by)

@@ -54,3 +54,9 @@ RAW_COLUMN_REPORT_SQL = """
 SELECT * FROM (VALUES (1, 'name', 'string'), (2, 'gender', 'int'), (3, 'known_for_department', 'string'),
                       (4, 'original_name', 'string'), (5, 'popularity', 'double')) t(position, column_name, data_type),
      (SELECT count(*) AS n_rows FROM people_raw)"""
+
+# What a table holds after a way through CSV, which cannot tell an empty text from NULL.
+RAW_ROWS_WITHOUT_EMPTY_TEXT_SQL = """
+SELECT nullif(name, '') AS name, gender, nullif(known_for_department, '') AS known_for_department,
+       nullif(original_name, '') AS original_name, popularity
+FROM people_raw"""

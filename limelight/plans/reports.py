@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from limelight.functions.classify import career_seniority, membership_flag, share_band, UNDERREPRESENTED
-from limelight.functions.numeric import exact_mean, percent, round_half_away
+from limelight.functions.numeric import exact_mean, percent, round_decimal, round_half_away
 from limelight.functions.text import contains_ignore_case, display_label
 from limelight.operators.sizing import broadcast_if_small
 from limelight.plans.marts import GENDERS
@@ -48,9 +48,13 @@ def person_vs_department(enriched: DataFrame, dept_stats: DataFrame, person_sk:
     )
 
 
-def top_person_per_gender(gender_stats: DataFrame) -> DataFrame:
-    """The leader of each gender, straight from the gender mart."""
-    return gender_stats.select("gender", "top_person_name", "top_person_popularity")
+def top_person_per_gender(people: DataFrame) -> DataFrame:
+    """The leader of each gender of the scored people, largest gender first, as in the gender mart."""
+    leaders = people.groupBy("gender").agg(
+        F.min_by("person_name", "best_first").alias("top_person_name"),
+        round_decimal(F.max("popularity_score"), 3, 10).alias("top_person_popularity"),
+        F.count(F.lit(1)).alias("_n"))
+    return leaders.orderBy(F.col("_n").desc(), F.col("gender").asc_nulls_last()).drop("_n")
 
 
 def seniority_counts(staged: DataFrame) -> DataFrame:
@@ -197,11 +201,14 @@ def diversity_ranking(dept_stats: DataFrame, min_size: int = 5) -> DataFrame:
                     share_band("pct_female").alias("band")).orderBy("position")
 
 
-def top_k_by_category(enriched: DataFrame, values: Sequence[str] = ("female", "male"), k: int = 10) -> DataFrame:
-    """For each listed gender, its ``k`` best people by the exact in-gender rank (one pass)."""
-    return (enriched.where(F.col("gender").isin(list(values)) & (F.col("popularity_rank_in_gender") <= F.lit(k)))
-            .select("gender", F.col("popularity_rank_in_gender").alias("rank"), "person_name", "department",
-                    "popularity_score")
+def top_k_by_category(people: DataFrame, values: Sequence[str] = ("female", "male"), k: int = 10) -> DataFrame:
+    """For each listed gender, its ``k`` best of the scored people.
+
+    The filter on the row number lets every task keep only its ``k`` best per gender before the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy("gender").orderBy("best_first"))
+    return (people.where(F.col("gender").isin(list(values))).withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("gender", F.col("rank").cast("long").alias("rank"), "person_name", "department", "popularity_score")
             .orderBy("gender", "rank"))
 
 

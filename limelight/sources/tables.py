@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,26 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def rename_files(spark: SparkSession, folder: str, pattern: str, new_name: Callable[[str], str],
+                 target: str | None = None) -> None:
+    """Rename the files that match ``pattern`` under ``folder``, into ``target`` if given.
+
+    ``new_name`` takes the path below ``folder``. Files without content, which
+    tasks without rows leave, and files whose new name is taken stay where they are.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(base).toString()
+    for found in fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, pattern)) or []:
+        if not found.getLen():
+            continue
+        name = found.getPath().toString()[len(root):].lstrip("/")
+        to = jvm.org.apache.hadoop.fs.Path(target or folder, new_name(name))
+        if not fs.exists(to) and not fs.rename(found.getPath(), to):
+            raise OSError(f"cannot rename {name} in {folder}")
+
+
 def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """(folder, file-name pattern) that a file stream reads table ``name`` from.
 

@@ -17,11 +17,11 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from limelight.sources.tables import path_exists
+from limelight.sources.tables import path_exists, rename_files
 
 _RECORD_LOCK = threading.Lock()
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -190,18 +190,8 @@ def list_tables(spark: SparkSession) -> DataFrame:
 
 # CSV dialect of the exports: comma-separated, a header line, fields with a
 # comma, quote, line break or edge spaces quoted with inner quotes doubled,
-# NULL as an empty field, nothing trimmed.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-}
+# NULL as an empty field, an empty string as "", nothing trimmed.
+_NEEDS_QUOTES = r'^$|[",\r\n]|^[\s\p{Z}]|[\s\p{Z}]$'
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -214,19 +204,42 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _csv_text(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+
+
+def csv_lines(df: DataFrame) -> tuple[str, Column]:
+    """The header line of ``df`` and its rows as CSV lines. Spark's CSV writer leaves edge spaces bare."""
+    fields = []
+    for f in df.schema.fields:
+        column = df[f"`{f.name}`"]
+        text = _csv_text(column) if isinstance(f.dataType, StringType) else F.to_csv(F.struct(column))
+        fields.append(F.when(column.isNull(), F.lit("")).otherwise(text))
+    line = F.concat_ws(",", *fields)
+    if len(fields) == 1:  # an empty line would be no row
+        line = F.when(line == "", F.lit('""')).otherwise(line)
+    header = [n if not re.search(r'[",\s]', n) else '"' + n.replace('"', '""') + '"' for n in df.columns]
+    return ",".join(header), line
+
+
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as headed CSV into folder ``path`` (replaced); return the rows written.
 
     The count is observed during the write itself, so the data is read once.
-    Strings with edge spaces are written quoted so that they read back unchanged.
     """
     obs = Observation("export")
-    cols = []
-    for f in df.schema.fields:
-        cols.append(F.col(f.name))
-    observed = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    header, line = csv_lines(df)
+    rows = df.select(line.alias("line")).observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Every file begins with the header: a task's first row carries it.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    headed = F.when(first, F.concat(F.lit(header + "\n"), F.col("line"))).otherwise(F.col("line"))
+    rows.select(headed).write.mode("overwrite").text(path)
+    n_rows = int(obs.get["rows"])
+    if not n_rows:
+        df.sparkSession.range(1).select(F.lit(header)).write.mode("overwrite").text(path)
+    rename_files(df.sparkSession, path, "part-*.txt", lambda name: name.removesuffix(".txt") + ".csv")
+    return n_rows
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from limelight.plans.feed_sql import (
     CURRENT_PEOPLE_SQL,
     INVALID_FEED_ROWS_SQL,
     LATE_ARRIVALS_1H_SQL,
+    NAMESAKES_SQL,
     PEOPLE_AS_OF_APRIL_2026_SQL,
     TIER_MIGRATIONS_MAR_JUN_2026_SQL,
 )
@@ -230,3 +231,15 @@ def test_rank_movers_equal_separate_enrichments(spark, data_dir):
     moves.sort(key=lambda m: (-abs(m[5]), m[0]))
     want = [(i + 1, *m) for i, m in enumerate(moves[:15])]
     assert got == want
+
+
+def test_namesakes_across_departments(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.001")
+    feed_rows = spark.read.parquet(os.path.join(path, "people_feed.parquet"))
+    assert_same_rows(feed.namesakes_across_departments(feed_rows), duck_on(path).sql(NAMESAKES_SQL))
+    # Made-up people: Ann moves, two Bobs share a name, Cy stays.
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    held = [(1, "Ann", "Acting"), (1, " Ann ", "Art"), (2, "Bob", "Acting"), (3, "Bob", "Art"), (4, "Cy", "Art"), (4, "Cy", None)]
+    rows = [(i, p, "upsert", n, n, 1, d, 1.0, at, at) for i, (p, n, d) in enumerate(held)]
+    got = feed.namesakes_across_departments(spark.createDataFrame(rows + rows, FEED)).collect()
+    assert sorted(map(tuple, got)) == [("Ann", 1, 2, 1, "move"), ("Bob", 2, 2, 0, "namesakes")]

@@ -32,6 +32,9 @@ def test_round_half_away_from_zero(spark):
 def test_score_decimal_rounds_to_four_places(spark):
     assert one(spark, score_decimal("x"), 1.23456, "x double") == Decimal("1.2346")
     assert one(spark, score_decimal("x"), 9.99995, "x double") == Decimal("10.0000")
+    # Halves are judged on the stored number times 10,000: 27085.499999999996 and 6261.5.
+    assert one(spark, score_decimal("x"), 2.70855, "x double") == Decimal("2.7085")
+    assert one(spark, score_decimal("x"), 0.62615, "x double") == Decimal("0.6262")
 
 
 def test_score_decimal_overflow_fails(spark):

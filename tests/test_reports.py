@@ -9,7 +9,7 @@ import pytest
 
 from limelight.plans import marts, reports
 from limelight.plans import reports_sql as q
-from limelight.plans.people import people_model, stage_people
+from limelight.plans.people import people_model, scored_people, stage_people
 from tests.conftest import duck_on
 from tests.helpers import assert_same_rows
 
@@ -23,6 +23,7 @@ def odd(spark, data_dir):
         "con": duck_on(path),
         "staged": stage_people(raw).cache(),
         "model": model,
+        "scored": scored_people(raw),
         "enriched": model,
         "dept": marts.dim_department_stats(model),
         "gender": marts.dim_gender_stats(model),
@@ -35,20 +36,25 @@ def odd(spark, data_dir):
 CASES = [
     ("browse", lambda d: reports.browse_people(d["enriched"]).drop(), q.BROWSE_BY_SCORE_SQL),
     ("person", lambda d: reports.person_vs_department(d["enriched"], d["dept"], 1), q.PERSON_1_VS_DEPARTMENT_SQL),
-    ("top_gender", lambda d: reports.top_person_per_gender(d["gender"]), q.TOP_PERSON_PER_GENDER_SQL),
+    ("top_gender", lambda d: reports.top_person_per_gender(d["scored"]), q.TOP_PERSON_PER_GENDER_SQL),
     ("seniority", lambda d: reports.seniority_counts(d["staged"]), q.SENIORITY_COUNTS_SQL),
     ("underrep", lambda d: reports.underrepresented_share(d["staged"]), q.UNDERREPRESENTED_SHARE_SQL),
     ("sector", lambda d: reports.department_sector_stats(d["staged"], d["sectors"]), q.DEPARTMENT_SECTOR_STATS_SQL),
     ("top3", lambda d: reports.top_n_per_group(d["enriched"]), q.TOP3_PER_DEPARTMENT_SQL),
     ("tiers", lambda d: reports.tier_summary(d["enriched"]), q.TIER_SUMMARY_SQL),
+    ("tiers_scored", lambda d: reports.tier_summary(d["scored"]), q.TIER_SUMMARY_SQL),
     ("hist", lambda d: reports.score_histogram(d["staged"]), q.SCORE_HISTOGRAM_SQL),
     ("pivot", lambda d: reports.department_gender_pivot(d["staged"]), q.DEPARTMENT_GENDER_PIVOT_SQL),
     ("translated", lambda d: reports.translated_name_share(d["staged"]), q.TRANSLATED_NAME_SHARE_SQL),
     ("leaderboard", lambda d: reports.leaderboard(d["top"]), q.LEADERBOARD_15_SQL),
+    ("leaderboard_scored", lambda d: reports.leaderboard(marts.top_people(d["scored"], 15)), q.LEADERBOARD_15_SQL),
+    ("dominant_scored", lambda d: reports.dominant_vs_rest(marts.department_sizes(d["scored"])), q.DOMINANT_VS_REST_SQL),
+    ("diversity_scored", lambda d: reports.diversity_ranking(marts.department_sizes(d["scored"])), q.DIVERSITY_RANKING_SQL),
+    ("kpis_scored", lambda d: reports.kpis_long(marts.mart_global_kpis(d["scored"], "best_first")), q.KPIS_LONG_SQL),
     ("dominant", lambda d: reports.dominant_vs_rest(d["dept"]), q.DOMINANT_VS_REST_SQL),
     ("by_avg", lambda d: reports.departments_by_average(d["dept"]), q.DEPARTMENTS_BY_AVERAGE_SQL),
     ("diversity", lambda d: reports.diversity_ranking(d["dept"]), q.DIVERSITY_RANKING_SQL),
-    ("top10", lambda d: reports.top_k_by_category(d["enriched"]), q.TOP10_WOMEN_AND_MEN_SQL),
+    ("top10", lambda d: reports.top_k_by_category(d["scored"]), q.TOP10_WOMEN_AND_MEN_SQL),
     ("directing", lambda d: reports.filtered_top_k(d["enriched"]), q.WOMEN_IN_DIRECTING_TOP10_SQL),
     ("kpis_long", lambda d: reports.kpis_long(d["kpis"]), q.KPIS_LONG_SQL),
     ("facets", lambda d: reports.facet_filter(d["enriched"], ["Acting", "Directing"], ["female", "non_binary"], None,
@@ -72,6 +78,14 @@ def test_histogram_of_a_constant_column(spark):
     assert rows[0]["bin_start"] == 1.5 and rows[-1]["bin_end"] == 2.5
 
 
+def test_top_lists_read_the_input_once(odd):
+    for df in (marts.top_people(odd["scored"]), reports.top_k_by_category(odd["scored"]),
+               marts.mart_global_kpis(odd["scored"], "best_first")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+    assert "WindowGroupLimit" in reports.top_k_by_category(odd["scored"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_facets_absent_keep_everything(odd):
     e = odd["enriched"]
     assert reports.facet_filter(e).count() == e.count()

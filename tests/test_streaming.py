@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from limelight.plans import feed
+from limelight.plans import feed, jobs
 from limelight.sources.csv_lines import classify_lines, good_rows
 from limelight.sources.warehouse import Warehouse
 from limelight.streaming.csv_stream import ingest_csv_stream, ingested_rows, quarantined_lines
@@ -123,3 +123,21 @@ def test_csv_stream_processes_each_file_once(spark, data_dir, scratch):
     want = normalized(tuple(r) for r in good_rows(classify_lines(lines)).collect())
     assert got == want
     assert quarantined_lines(spark, root).count() == classify_lines(lines).where("status = 'bad'").count()
+
+
+def test_streaming_jobs_take_up_only_new_files(spark, data_dir, scratch):
+    f, parts = _split_feed(spark, data_dir, "again", 2)
+    folder = os.path.join(scratch, f"again-{uuid.uuid4().hex}")
+    landing = os.path.join(folder, "people_feed.parquet")
+    wh = Warehouse(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    land(parts[0], landing, "a", scratch)
+    assert jobs.stream_feed_to_bronze(spark, folder, wh).count() == parts[0].select("event_id").distinct().count()
+    jobs.streaming_current_people(spark, folder, wh)
+    land(parts[1], landing, "b", scratch)
+    for _ in range(2):  # the second run finds nothing new
+        events = jobs.stream_feed_to_bronze(spark, folder, wh)
+        people = jobs.streaming_current_people(spark, folder, wh)
+    assert events.agg(F.sum("n_deliveries")).first()[0] == f.count()
+    _, root = jobs.stream_folders(spark, wh, "bronze", folder)
+    assert sorted(d for d in os.listdir(os.path.join(root, "bronze")) if "=" in d) == ["batch_id=0", "batch_id=1"]
+    assert normalized(map(tuple, people.collect())) == normalized(map(tuple, feed.upsert_current_people(f).collect()))

@@ -44,11 +44,36 @@ def test_csv_round_trip(spark, scratch):
     expect = sorted([("a,b", 1, ' "q" '), ("line\nbreak", None, None), (None, 3, "  pad"), ("x", 4, None)],
                     key=str)
     assert sorted((tuple(r) for r in back.collect()), key=str) == expect
+    written = "".join(open(os.path.join(path, f), encoding="utf-8", newline="").read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert ',"  pad"\n' in written and '"a,b",1," ""q"" "\n' in written and "x,4,\n" in written
     header = [f for f in os.listdir(path) if f.endswith(".csv")]
     first = open(os.path.join(path, header[0]), encoding="utf-8").readline().strip()
     assert first == "s,n,t"
 
 
+def test_export_of_no_rows_has_a_header(spark, scratch):
+    path = os.path.join(scratch, "export_none")
+    df = spark.createDataFrame([], "s string, n int")
+    assert export_csv(df, path) == 0
+    assert "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv")) == "s,n\n"
+    assert read_export(spark, path, df.schema).count() == 0
+
+
+def test_load_csv_files(spark, data_dir, scratch):
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "people_raw.parquet"))
+    folder, wh = os.path.join(scratch, "csv_in"), Warehouse(spark, os.path.join(scratch, "wh_csv"))
+    export_csv(raw.repartition(3), folder)
+    stored = jobs.load_csv_files(spark, folder, wh)
+    want = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes])
+    assert stored.exceptAll(want.select(stored.columns)).count() == 0
+    assert stored.count() == raw.count()
+    os.makedirs(os.path.join(scratch, "csv_none"))
+    for missing in ("csv_none", "csv_nowhere"):
+        with pytest.raises(Exception):
+            jobs.load_csv_files(spark, os.path.join(scratch, missing), wh)
+    assert wh.read("raw", "popular_people").count() == raw.count()
+
+
 def test_refresh_publishes_all_or_nothing(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     wh = Warehouse(spark, os.path.join(scratch, "wh_refresh"))
