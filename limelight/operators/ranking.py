@@ -1,300 +1,69 @@
-"""Exact row numbers over a total order, computed without a single-task window.
-
-A global ``row_number()`` window sends every row to one task, and a window
-partitioned by a skewed key sends the hot key's rows to one task. Here the
-order is cut into contiguous ranges ("buckets") instead:
-
-1. A bounded sample of the sort key is taken once and turned into split
-   points, fixed as literals; a row finds its bucket by binary search on the
-   JVM. A row's bucket is a pure function of its values, so recomputing a
-   lost partition gives the same bucket, and ties on the sort key always share
-   one bucket.
-2. Rows are counted per (bucket, group), a table of at most
-   buckets x groups rows, and prefix sums over it give each bucket's offset in
-   the global order and within every group.
-3. The offsets are joined back (broadcast when their size is checked small) and
-   ``rank = offset + row_number()`` over ``partitionBy(bucket[, group])``.
-   All windows share the bucket partitioning, so the rows shuffle once.
-
-Split points are taken on two order-preserving numbers per row, from the
-first and second sort fields, so heavy ties on the first field (one score
-held by a third of the rows) are still split by the second. Only rows tied on
-both (and on the first six bytes of a text field) stay together.
+"""Exact row numbers over a total order, at any size and skew.
+
+A global ``row_number()`` sends every row to one task, and a window over a
+skewed group sends that group to one task. Here Spark's range partitioning
+cuts the rows into contiguous ranges along all sort columns, each sorted by one
+task, and the result is stored once. A row's number is its place in its range
+plus the sizes of the ranges before it; the same holds inside every group.
+``spark.sql.shuffle.partitions`` sets the number of ranges, and adaptive
+execution merges small ones.
 """
 
 from __future__ import annotations
 
-import bisect
-import math
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from limelight.functions.numeric import double_array
-from limelight.operators.sizing import DEFAULT_BROADCAST_ROWS
-
-# Rows per bucket: one bucket is sorted by one task.
-DEFAULT_ROWS_PER_BUCKET = 500_000
-# Most buckets: bounds the split points held in the plan; beyond it buckets grow.
-MAX_BUCKETS = 65_536
-# Sample rows drawn per bucket, and in total, when choosing split points.
-SAMPLES_PER_BUCKET = 64
-MAX_SAMPLE_ROWS = 1_000_000
-
-_BIG = 1.0e300
-_NULL_LAST = 1.5e300
-
-
-@dataclass(frozen=True)
-class SortField:
-    """One column of a sort order: ascending or descending, NULLs always last."""
-
-    column: str
-    descending: bool = False
-
-    def order(self) -> Column:
-        c = F.col(self.column)
-        return c.desc_nulls_last() if self.descending else c.asc_nulls_last()
+from limelight.operators.summaries import null_safe_join
+from limelight.sources.intermediate import stored
 
+# The column that holds a row's range; ranges follow one another in the order.
+RANGE = "_range"
+# monotonically_increasing_id() holds the partition above these bits and the place in it below.
+PLACE_BITS = 33
 
-@dataclass
-class RankPlan:
-    """What :func:`exact_ranks` computes: the overall rank and per-group ranks and sizes."""
 
-    order: list[SortField]
-    rank_col: str
-    groups: dict[str, list[str]] = field(default_factory=dict)  # rank column -> group columns
-    sizes: dict[str, list[str]] = field(default_factory=dict)  # size column -> group columns
+def number_rows(df: DataFrame, order: Sequence[Column], keep: Sequence[str], out: str) -> DataFrame:
+    """Return the columns ``keep``, each row's number in ``order`` (1..N, as ``out``) and its :data:`RANGE`.
 
-
-def _field_number(df: DataFrame, f: SortField) -> Column:
-    """A double that never decreases along the field's sort order, NULLs last.
-
-    Numbers map to themselves (negated when descending, NaN placed as Spark
-    sorts it), dates and timestamps to their epoch offset, strings to their
-    first six UTF-8 bytes read as an integer (code-point order of the prefix).
+    Rows tied on the whole order are numbered arbitrarily, but only once: the
+    numbers are stored with the rows.
     """
-    c = F.col(f.column)
-    dt = dict((x.name, x.dataType) for x in df.schema.fields)[f.column]
-    if isinstance(dt, T.NumericType):
-        v = c.cast("double")
-        v = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v)
-    elif isinstance(dt, T.DateType):
-        v = F.unix_date(c).cast("double")
-    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        v = F.unix_micros(c.cast("timestamp")).cast("double")
-    else:
-        if f.descending:
-            raise ValueError(f"descending text sort field not supported: {f.column}")
-        head = F.substring(F.encode(c.cast("string"), "UTF-8"), 1, 6)
-        v = F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
-    if f.descending:
-        v = -v
-    v = F.least(F.greatest(v, F.lit(-_BIG)), F.lit(_BIG))
-    return F.when(c.isNull(), F.lit(_NULL_LAST)).otherwise(v)
-
-
-class _Counter:
-    """Counts of sorted values below a threshold, looked up on the JVM by binary search."""
-
-    def __init__(self, values: list[float]):
-        self.distinct = sorted(set(values))
-        self.le = []
-        self.lt = []
-        ordered = sorted(values)
-        for d in self.distinct:
-            self.lt.append(bisect.bisect_left(ordered, d))
-            self.le.append(bisect.bisect_right(ordered, d))
-
-    def index(self, df: DataFrame, col: str, out: str) -> DataFrame:
-        """Add ``out``: the Bucketizer slot of ``col`` (0 below the first value, i + 1 from value i on)."""
-        splits = [float("-inf"), *self.distinct, float("inf")]
-        b = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
-        return b.withColumn(out, F.col(out).cast("int"))
-
-    def below(self, slot: Column, value: Column) -> Column:
-        """How many values are strictly below ``value``, given its slot."""
-        i = F.greatest(slot, F.lit(1))
-        at = F.element_at(double_array(self.distinct), i)
-        le = F.element_at(double_array(self.le), i)
-        lt = F.element_at(double_array(self.lt), i)
-        return F.when(slot == 0, F.lit(0)).when(value > at, le).otherwise(lt)
-
-    def at(self, slot: Column) -> Column:
-        """The value whose slot this is (NULL for slot 0)."""
-        return F.when(slot > 0, F.element_at(double_array(self.distinct), F.greatest(slot, F.lit(1))))
-
-
-def with_range_buckets(
-    df: DataFrame,
-    order: list[SortField],
-    out: str = "_bucket",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    seed: int = 17,
-    n_rows: int | None = None,
-) -> tuple[DataFrame, int, int]:
-    """Add ``out``: a bucket number that never decreases along ``order``; return (frame, buckets, rows).
-
-    Buckets cover contiguous ranges of the order, about ``rows_per_bucket``
-    rows each (at most :data:`MAX_BUCKETS` of them). Split points come from a
-    bounded sample of two order-preserving numbers per row (the first sort
-    field, and the second to split heavy ties on the first), and a row finds
-    its bucket by binary search on the JVM. The bucket is a pure function of
-    the row's values, so a recomputed partition lands in the same buckets.
-    Runs two jobs when more than one bucket is needed: a count (unless
-    ``n_rows`` is given) and a sample.
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stored(ordered.select(*keep, F.monotonically_increasing_id().alias("_at")))
+    rows = rows.withColumn(RANGE, F.shiftright("_at", PLACE_BITS))
+    # One number per range, so never more than there are shuffle partitions.
+    sizes = dict(map(tuple, rows.groupBy(RANGE).agg(F.count("*")).collect()))
+    before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    start = F.element_at(double_array(before), (F.col(RANGE) + 1).cast("int")).cast("long")
+    return rows.withColumn(out, start + place).drop("_at")
+
+
+def group_offsets(counts: DataFrame, groups: Sequence[str], values: Sequence[str], out: str) -> DataFrame:
+    """Per range and group: the group's rows in earlier ranges (``out``) and its totals of ``values``.
+
+    ``counts`` holds counts per range and at least these groups; the first of
+    ``values`` counts the rows.
     """
-    n_rows = df.count() if n_rows is None else n_rows
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
-    if n_buckets == 1:
-        return df.withColumn(out, F.lit(0)), 1, n_rows
-    d1 = _field_number(df, order[0])
-    d2 = _field_number(df, order[1]) if len(order) > 1 else F.lit(0.0)
-    keyed = df.withColumn("_d1", d1).withColumn("_d2", d2)
-    target = min(MAX_SAMPLE_ROWS, SAMPLES_PER_BUCKET * n_buckets)
-    fraction = min(1.0, target / n_rows)
-    # The bounded sample is ordered on the JVM; only the first key of each
-    # of n_buckets equal slices (the split points) reaches the driver.
-    tiles = (keyed.select("_d1", "_d2").sample(fraction=fraction, seed=seed)
-             .withColumn("_t", F.ntile(n_buckets).over(Window.orderBy("_d1", "_d2")))
-             .groupBy("_t").agg(F.min(F.struct("_d1", "_d2")).alias("_m")))
-    firsts = sorted((r["_t"], r["_m"]["_d1"], r["_m"]["_d2"]) for r in tiles.collect())
-    splits: list[tuple[float, float]] = []
-    for _, a, b in firsts[1:]:
-        if not splits or (a, b) > splits[-1]:
-            splits.append((a, b))
-    if not splits:
-        return df.withColumn(out, F.lit(0)), 1, n_rows
-    first = _Counter([a for a, _ in splits])
-    second = _Counter([b for _, b in splits])
-    width = len(second.distinct) + 1
-    group = {u: i for i, u in enumerate(first.distinct)}
-    pairs = _Counter([group[a] * width + second.distinct.index(b) for a, b in splits])
-    k = first.index(keyed, "_d1", "_s1")
-    k = second.index(k, "_d2", "_s2")
-    # Rows tied with a split on the first number are placed by the second.
-    tied = (F.col("_s1") > 0) & (F.col("_d1") == first.at(F.col("_s1")))
-    k = k.withColumn("_r", F.when(tied, (F.col("_s1") - 1) * F.lit(width) + F.col("_s2") - F.lit(0.5))
-                     .otherwise(F.lit(-1.0)))
-    k = pairs.index(k, "_r", "_s3")
-    bucket = F.when(tied, pairs.below(F.col("_s3"), F.col("_r"))).otherwise(first.below(F.col("_s1"), F.col("_d1")))
-    return (k.withColumn(out, bucket.cast("int")).drop("_d1", "_d2", "_s1", "_s2", "_s3", "_r"),
-            len(splits) + 1, n_rows)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(c + suffix) if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[k + suffix])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[k + suffix for k in keys])
-
-
-def exact_ranks(
-    df: DataFrame,
-    plan: RankPlan,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bucket_col: str = "_bucket",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> tuple[DataFrame, int]:
-    """Add ``plan.rank_col`` (1..N in ``plan.order``), per-group ranks and group sizes.
-
-    Ranks are ``long``; ties on the whole order are numbered arbitrarily, so
-    make the order total for a deterministic result. NULL group values form
-    one group. Returns the frame (with ``bucket_col``, contiguous in the
-    global order) and the row count.
-    """
-    n_rows = df.count()
-    if n_rows <= rows_per_bucket:
-        return _single_bucket_ranks(df, plan, bucket_col), n_rows
-    b, _, _ = with_range_buckets(df, plan.order, bucket_col, rows_per_bucket, n_rows=n_rows)
-
-    group_cols = sorted({c for cols in list(plan.groups.values()) + list(plan.sizes.values()) for c in cols})
-    counts = b.groupBy(bucket_col, *group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    if group_cols:
-        counts = counts.persist()
-        # Every lookup below is an aggregate of ``counts``: one size check covers them all.
-        small = counts.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    else:
-        small = True
-
-    def lookup(t: DataFrame) -> DataFrame:
-        return F.broadcast(t) if small else t
-
-    per_bucket = counts.groupBy(bucket_col).agg(F.sum("_n").alias("_nb"))
-    w_all = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_bucket.select(bucket_col, (F.sum("_nb").over(w_all) - F.col("_nb")).alias("_off"))
-    # One row per bucket: bounded by the bucket count chosen above.
-    out = b.join(F.broadcast(offsets), bucket_col, "left")
-
-    orders = [f.order() for f in plan.order]
-    out = out.withColumn(
-        plan.rank_col,
-        (F.col("_off") + F.row_number().over(Window.partitionBy(bucket_col).orderBy(*orders))).cast("long"))
-    rank_exprs = {}
-
-    for i, (rank_name, cols) in enumerate(plan.groups.items()):
-        g = counts.groupBy(bucket_col, *cols).agg(F.sum("_n").alias("_ng"))
-        w_g = Window.partitionBy(*cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        off_name = f"_goff{i}"
-        g = g.select(bucket_col, *cols, (F.sum("_ng").over(w_g) - F.col("_ng")).alias(off_name))
-        out = _null_safe_join(out, lookup(g), [bucket_col, *cols], "_r")
-        # Within a bucket the overall rank already orders the rows.
-        w_rank = Window.partitionBy(bucket_col, *cols).orderBy(plan.rank_col)
-        rank_exprs[rank_name] = (F.col(off_name) + F.row_number().over(w_rank)).cast("long")
-
-    for size_name, cols in plan.sizes.items():
-        s = counts.groupBy(*cols).agg(F.sum("_n").cast("long").alias(size_name))
-        out = _null_safe_join(out, lookup(s), cols, "_r")
-
-    helper = ["_off"] + [f"_goff{i}" for i in range(len(plan.groups))]
-    out = out.select(*[c for c in out.columns if c not in helper],
-                     *[e.alias(n) for n, e in rank_exprs.items()])
-    return out, n_rows
-
-
-def _single_bucket_ranks(df: DataFrame, plan: RankPlan, bucket_col: str) -> DataFrame:
-    # The whole input fits one bucket: one task sorts it and every rank is a
-    # window over that single partition. Group sizes are aggregates joined
-    # back; they have at most as many rows as the input, which is bounded by
-    # the bucket size, so broadcasting them is safe.
-    orders = [f.order() for f in plan.order]
-    out = df
-    for size_name, cols in plan.sizes.items():
-        sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("long").alias(size_name))
-        out = _null_safe_join(out, F.broadcast(sizes), cols, "_r")
-    out = out.select("*", F.lit(0).alias(bucket_col),
-                     F.row_number().over(Window.orderBy(*orders)).cast("long").alias(plan.rank_col))
-    # Group ranks follow the overall rank, a single long: cheaper to sort on than the full key.
-    by_rank = F.col(plan.rank_col)
-    return out.select("*", *[F.row_number().over(Window.partitionBy(*cols).orderBy(by_rank)).cast("long").alias(n)
-                             for n, cols in plan.groups.items()])
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.groupBy(RANGE, *groups).agg(*[F.sum(v).alias(v) for v in values])
+            .select(RANGE, *groups, F.coalesce(F.sum(values[0]).over(before), F.lit(0)).alias(out),
+                    *[F.sum(v).over(whole).alias(v) for v in values]))
 
 
-def prefix_sums(
-    df: DataFrame,
-    order: list[SortField],
-    weight: str,
-    out_col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> tuple[DataFrame, int]:
-    """Add ``out_col``: the sum of ``weight`` over all rows strictly before each row in ``order``.
+def rank_in_groups(rows: DataFrame, offsets: DataFrame, groups: Sequence[str], number: str, out: str) -> DataFrame:
+    """Add each row's rank in its group, by ascending ``number``, and the totals of ``offsets``.
 
-    ``order`` must be total (no two rows tied). Uses the same range buckets
-    as :func:`exact_ranks`, so no window holds more than one bucket.
-    Returns the frame and its row count.
+    ``offsets`` comes from :func:`group_offsets` with the same ``out``. Ranking
+    per range and group splits a hot group over as many tasks as it has ranges;
+    rows already partitioned by :data:`RANGE` do not move again.
     """
-    b, _, n_rows = with_range_buckets(df, order, "_pbucket", rows_per_bucket)
-    totals = b.groupBy("_pbucket").agg(F.sum(weight).alias("_tb"))
-    w_all = Window.orderBy("_pbucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select("_pbucket", (F.sum("_tb").over(w_all) - F.col("_tb")).alias("_poff"))
-    w_in = (Window.partitionBy("_pbucket").orderBy(*[f.order() for f in order])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = (b.join(F.broadcast(offsets), "_pbucket", "left")
-           .withColumn(out_col, F.col("_poff") + F.sum(weight).over(w_in) - F.col(weight))
-           .drop("_pbucket", "_poff"))
-    return out, n_rows
+    place = F.row_number().over(Window.partitionBy(RANGE, *groups).orderBy(number))
+    placed = rows.withColumn("_place", place)
+    return null_safe_join(placed, offsets, RANGE, *groups).withColumn(out, F.col(out) + F.col("_place")).drop("_place")

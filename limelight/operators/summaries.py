@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,10 +69,11 @@ def median_from_ranks(rank_col: str, n_col: str, score: str = "popularity_score"
     return round_decimal((upper + lower) / F.lit(2), digits, 10)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join on one key where NULL matches NULL, keeping a single key column."""
-    r = right.withColumnRenamed(key, "_key_r")
-    return left.join(r, left[key].eqNullSafe(r["_key_r"]), how).drop("_key_r")
+def null_safe_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Left join on keys where NULL matches NULL, keeping the left key columns."""
+    r = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(and_, [left[k].eqNullSafe(r[f"_right_{k}"]) for k in keys])
+    return left.join(r, same, "left").drop(*[f"_right_{k}" for k in keys])
 
 
 def tier_counts(tier: str = "popularity_tier") -> list[Column]:

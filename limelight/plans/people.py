@@ -9,7 +9,7 @@ raw row: repeated rows stay separate people.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import ROUND_CEILING, Decimal
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql.types import DecimalType
 from limelight.functions.classify import decode_codes, popularity_tier
 from limelight.functions.numeric import exact_mean, round_half_away, score_decimal
 from limelight.functions.text import trim_spaces
-from limelight.operators.ranking import DEFAULT_ROWS_PER_BUCKET, RankPlan, SortField, exact_ranks, prefix_sums
-from limelight.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from limelight.operators.ranking import RANGE, group_offsets, number_rows, rank_in_groups
+from limelight.operators.summaries import null_safe_join
+from limelight.sources.intermediate import stored
 
 RAW_COLUMNS = ["name", "gender", "known_for_department", "original_name", "popularity"]
 
@@ -44,13 +45,7 @@ UNKNOWN_DEPARTMENT = "Unknown"
 # The surrogate key's order: raw score descending, then the raw text columns
 # and the code ascending, NULLs last throughout. Rows tied on all of it are
 # identical, so the numbering of ties cannot be told apart.
-_SK_ORDER = [
-    SortField("_raw_popularity", descending=True),
-    SortField("_raw_name"),
-    SortField("_raw_original_name"),
-    SortField("gender_code"),
-    SortField("_raw_department"),
-]
+_TEXT_KEYS = ["_raw_name", "_raw_original_name", "gender_code", "_raw_department"]
 
 
 def _cleaned(raw: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -81,37 +76,34 @@ def scored_people(raw: DataFrame) -> DataFrame:
     Enough for counts, means and top lists. ``best_first`` sorts the rows as
     the surrogate key does.
     """
-    best_first = F.struct(*[F.struct(F.col(f.column).isNull(), -F.col(f.column) if f.descending else F.col(f.column))
-                            for f in _SK_ORDER])
+    keys = [-F.col("_raw_popularity"), *map(F.col, _TEXT_KEYS)]
+    best_first = F.struct(*[F.struct(k.isNull(), k) for k in keys])
     return with_tier(_cleaned(raw).select("person_name", "gender", "department", "popularity_score",
                                           best_first.alias("best_first")))
 
 
-def _rank_plan(partition_by: Sequence[str], full: bool) -> RankPlan:
-    """Ranks of the model; with ``partition_by`` every rank and size restarts per partition."""
+def _numbered(raw: DataFrame, partition_by: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """The staged people, stored in key order, with their partition's number of rows and of scores."""
     p = list(partition_by)
-    groups = {"popularity_rank_in_department": p + ["department"], "popularity_rank_in_gender": p + ["gender"]}
-    # Group sizes come with the group statistics (see _group_stats), not from the ranking.
-    if not p:
-        return RankPlan(order=_SK_ORDER, rank_col="person_sk", groups=groups if full else {})
-    return RankPlan(order=_SK_ORDER, rank_col="_global", groups={"person_sk": p, **(groups if full else {})},
-                    sizes={"_n_part": p} if full else {})
+    order = [*map(F.col, p), F.desc_nulls_last("_raw_popularity"), *map(F.asc_nulls_last, [*_TEXT_KEYS, *carry])]
+    keep = [*p, *carry, *[c for c in STAGED_COLUMNS if c != "person_sk"]]
+    rows = number_rows(_cleaned(raw, [*p, *carry]), order, keep, "_number")
+    totals = rows.groupBy(*p).agg((F.min("_number") - 1).alias("_start"), F.count("*").alias("_n_people"),
+                                  F.count("popularity_score").alias("_n_scores"))
+    if p:
+        rows = null_safe_join(rows, stored(totals), *p)
+    else:
+        rows = rows.withColumns({c: F.lit(v).cast("long") for c, v in totals.first().asDict().items()})
+    return rows.withColumn("person_sk", F.col("_number") - F.col("_start")).drop("_number", "_start")
 
 
-def stage_people(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
+def stage_people(raw: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """The staging model: eight typed columns and the surrogate key ``person_sk`` (1..N).
 
     With ``partition_by`` (for example a snapshot month) each partition is
     staged on its own rows: keys restart at 1 in every partition.
     """
-    ranked, _ = exact_ranks(_cleaned(raw, partition_by), _rank_plan(partition_by, False), rows_per_bucket)
-    return ranked.select(*partition_by, *STAGED_COLUMNS)
-
-
-def top_cut(n_rows: int, fraction: str | Decimal) -> int:
-    """``ceil(n_rows * fraction)`` in exact decimal arithmetic."""
-    return int((Decimal(n_rows) * Decimal(str(fraction))).to_integral_value(rounding=ROUND_CEILING))
+    return _numbered(raw, partition_by).select(*partition_by, *STAGED_COLUMNS)
 
 
 def _zscore(score: Column, mean: Column, sd: Column) -> Column:
@@ -121,36 +113,9 @@ def _zscore(score: Column, mean: Column, sd: Column) -> Column:
             .otherwise(z)).cast(DecimalType(14, 4))
 
 
-def enrich_people(
-    raw: DataFrame,
-    high: float = 10.0,
-    medium: float = 3.0,
-    top_fraction: str = "0.01",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def enrich_people(raw: DataFrame, high: float = 10.0, medium: float = 3.0, top_fraction: str = "0.01") -> DataFrame:
     """The intermediate model: staging plus tier, ranks, percentile, z-score, top flag and sizes."""
-    return people_model(raw, high, medium, top_fraction, rows_per_bucket).select(*ENRICHED_COLUMNS)
-
-
-def _group_stats(cleaned: DataFrame, p: list[str]) -> tuple[DataFrame, DataFrame]:
-    score = F.col("popularity_score")
-    dept = cleaned.groupBy(*p, "department").agg(
-        exact_mean(F.sum(score), F.count(score)).alias("_dept_mean"),
-        F.stddev_samp(score).alias("_dept_sd"),
-        F.count(score).alias("n_scores_in_department"),
-        F.count(F.lit(1)).alias("department_size"))
-    gender = cleaned.groupBy(*p, "gender").agg(F.count(score).alias("n_scores_in_gender"),
-                                               F.count(F.lit(1)).alias("gender_size"))
-    return dept, gender
-
-
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_{c}_k") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"_{k}_k"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left").drop(*[f"_{k}_k" for k in keys])
+    return people_model(raw, high, medium, top_fraction).select(*ENRICHED_COLUMNS)
 
 
 def people_model(
@@ -158,73 +123,55 @@ def people_model(
     high: float = 10.0,
     medium: float = 3.0,
     top_fraction: str = "0.01",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     partition_by: Sequence[str] = (),
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The enriched people plus :data:`SCORE_COUNT_COLUMNS`, the input of the marts.
 
     All ranks follow score descending (NULLs last) then ``person_sk``, which is
-    the surrogate key's own order, so the overall rank equals ``person_sk`` and
-    every rank comes out of one bucketed pass (see ``limelight.operators.ranking``).
+    the surrogate key's own order, so the overall rank equals ``person_sk``. The
+    raw rows are sorted and stored once; all else reads the stored rows.
     With ``partition_by`` each partition (for example a snapshot month) is
     enriched on its own rows, all partitions in the same pass. ``carry``
-    columns of the input (for example a source id) are passed through.
+    columns of the input (for example a source id) are passed through and
+    order people whose records are identical.
     """
-    p = list(partition_by)
-    cleaned = _cleaned(raw, p + [c for c in carry if c not in p])
-    ranked, n_rows = exact_ranks(cleaned, _rank_plan(p, True), rows_per_bucket)
-    single = n_rows <= rows_per_bucket
+    p, carry = list(partition_by), [c for c in carry if c not in partition_by]
+    by_department, by_gender, by_score = [*p, "department"], [*p, "gender"], [*p, "popularity_score"]
+    rows = _numbered(raw, p, carry)
     score = F.col("popularity_score")
 
-    # Percentile: rows with a strictly lower score (NULL counting as highest)
-    # in the partition, from a prefix sum over the distinct scores.
-    counts = cleaned.groupBy(*p, "popularity_score").agg(F.count(F.lit(1)).alias("_c"))
-    if single:
-        # At most n_rows <= bucket size distinct scores: one small window, broadcast back.
-        before = Window.partitionBy(*p).orderBy(score.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-        by_score = F.broadcast(counts.select(*p, "popularity_score",
-                                             F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_lower")))
-    else:
-        order = [SortField(c) for c in p] + [SortField("popularity_score")]
-        by_score, n_scores = prefix_sums(counts, order, "_c", "_lower", rows_per_bucket)
-        if p:
-            # The prefix runs across partitions: subtract each partition's starting count.
-            start = by_score.groupBy(*p).agg(F.min("_lower").alias("_start"))
-            by_score = _join_on(by_score, broadcast_if_small(start), p).select(
-                *p, "popularity_score", (F.col("_lower") - F.col("_start")).alias("_lower"))
-        else:
-            by_score = by_score.select("popularity_score", "_lower")
-        by_score = F.broadcast(by_score) if n_scores <= DEFAULT_BROADCAST_ROWS else by_score
-    with_pos = _join_on(ranked, by_score, p + ["popularity_score"])
-
-    # Department mean and sample deviation over non-NULL scores, and score counts.
-    dept, gender = _group_stats(cleaned, p)
-    look = F.broadcast if single else broadcast_if_small
-    with_groups = _join_on(_join_on(with_pos, look(dept), p + ["department"]), look(gender), p + ["gender"])
-    if p:
-        n_part = F.col("_n_part")
-        cut = F.ceil(n_part.cast("decimal(20,0)") * F.lit(Decimal(top_fraction)))
-        divisor = n_part - F.lit(1)
-    else:
-        cut = F.lit(top_cut(n_rows, top_fraction))
-        divisor = F.lit(n_rows - 1)
-    return _finish(with_groups, F.col("_lower"), divisor, cut, high, medium, p + [c for c in carry if c not in p])
-
-
-def _finish(df: DataFrame, lower: Column, divisor: Column, cut: Column, high: float, medium: float,
-            p: list[str]) -> DataFrame:
-    percentile = F.when(divisor <= 0, F.lit(0.0)).otherwise(round_half_away(lower / divisor.cast("double"), 4))
-    return df.select(
+    # The small tables are stored, so that Spark picks each join by the table's actual size.
+    spread = stored(rows.groupBy(*by_department).agg(exact_mean(F.sum(score), F.count(score)).alias("_mean"),
+                                                     F.stddev_samp(score).alias("_deviation")))
+    counts = stored(rows.groupBy(RANGE, *by_department, "gender").agg(F.count("*").alias("_size"), F.count(score).alias("_scored")))
+    # Equal scores follow one another, so the last of them tells how many people score less.
+    ties = stored(rows.groupBy(RANGE, *by_score).agg(F.max("person_sk").alias("_last"))
+                  .withColumn("_last", F.max("_last").over(Window.partitionBy(*by_score))))
+
+    ranked = rows.repartition(RANGE)
+    for groups, name in ((by_department, "department"), (by_gender, "gender")):
+        named = counts.withColumnsRenamed({"_size": f"{name}_size", "_scored": f"n_scores_in_{name}"})
+        rank = f"popularity_rank_in_{name}"
+        offsets = group_offsets(named, groups, [f"{name}_size", f"n_scores_in_{name}"], rank)
+        ranked = rank_in_groups(ranked, offsets, groups, "person_sk", rank)
+    ranked = null_safe_join(null_safe_join(ranked, ties, RANGE, *by_score), spread, *by_department)
+
+    lower = F.col("_n_scores") - F.when(score.isNull(), 0).otherwise(F.col("_last"))
+    others = F.col("_n_people") - 1
+    percentile = F.when(others <= 0, F.lit(0.0)).otherwise(round_half_away(lower / others.cast("double"), 4))
+    top = F.ceil(F.col("_n_people").cast("decimal(20,0)") * F.lit(Decimal(top_fraction)))
+    return ranked.select(
         *p,
+        *carry,
         *STAGED_COLUMNS,
         popularity_tier("popularity_score", high, medium).alias("popularity_tier"),
         F.col("person_sk").alias("popularity_rank_overall"),
         "popularity_rank_in_department",
         "popularity_rank_in_gender",
         percentile.cast(DecimalType(5, 4)).alias("popularity_percentile"),
-        _zscore(F.col("popularity_score"), F.col("_dept_mean"), F.col("_dept_sd")).alias("popularity_zscore_in_department"),
-        (F.col("person_sk") <= cut).alias("is_top_1_pct"),
+        _zscore(score, F.col("_mean"), F.col("_deviation")).alias("popularity_zscore_in_department"),
+        (F.col("person_sk") <= top).alias("is_top_1_pct"),
         "department_size",
         "gender_size",
         *SCORE_COUNT_COLUMNS,

@@ -41,6 +41,14 @@ def spark(scratch):
     s.stop()
 
 
+@pytest.fixture(params=["merged", "many"])
+def ranges(request, spark):
+    """Runs a test twice: with small partitions merged, and with every one of them kept."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(request.param == "merged").lower())
+    yield request.param
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def duck_on(folder: str, tables=("people_raw", "people_csv", "people_feed", "gender_codes", "department_sectors")):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

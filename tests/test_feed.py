@@ -146,7 +146,7 @@ def test_month_ends(spark):
     assert ends[1][1] == datetime(2026, 2, 28, 23, 59, 59, 999999, tzinfo=timezone.utc)
 
 
-def test_month_snapshots_equal_as_of_each_month_end(spark, data_dir):
+def test_month_snapshots_equal_as_of_each_month_end(spark, data_dir, ranges):
     from pyspark.sql import functions as F
 
     from limelight.plans import marts
@@ -158,7 +158,7 @@ def test_month_snapshots_equal_as_of_each_month_end(spark, data_dir):
         want = _rows(feed.people_as_of(f, end), feed.CURRENT_COLUMNS)
         assert got == want, start
     raw = snaps.select("month", "name", "gender", "known_for_department", "original_name", "popularity")
-    by_month = marts.dim_department_stats(people_model(raw, partition_by=["month"], rows_per_bucket=2500),
+    by_month = marts.dim_department_stats(people_model(raw, partition_by=["month"]),
                                           partition_by=["month"])
     last = feed.month_ends(f)[-1][0].date()
     # The last month equals the statistics of the current people (no event is later than that month).

@@ -44,10 +44,9 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("rows_per_bucket", [500_000, 3])
-def test_hand_fixture(spark, rows_per_bucket):
+def test_hand_fixture(spark, ranges):
     raw = spark.createDataFrame(HAND, RAW)
-    e = enrich_people(raw, rows_per_bucket=rows_per_bucket)
+    e = enrich_people(raw)
     assert e.columns == ENRICHED_COLUMNS
     got = {r["person_name"]: r for r in e.collect()}
     for name, (sk, tier, rd, rg, pct, z) in EXPECTED.items():
@@ -62,9 +61,9 @@ def test_hand_fixture(spark, rows_per_bucket):
     assert got["Ivy"]["department"] == "Unknown"
 
 
-def test_hand_department_stats(spark):
+def test_hand_department_stats(spark, ranges):
     raw = spark.createDataFrame(HAND, RAW)
-    rows = {r["department"]: r for r in marts.dim_department_stats(people_model(raw, rows_per_bucket=4)).collect()}
+    rows = {r["department"]: r for r in marts.dim_department_stats(people_model(raw)).collect()}
     expect = {
         "Acting": (5, 8.6, "10.000", "20.000", "0.000", 7.733, "43.000", 40.0, "Ada"),
         "Directing": (2, 6.5, "6.500", "10.000", "3.000", 4.95, "13.000", 50.0, "Ed"),
@@ -108,28 +107,26 @@ def test_repeated_rows_stay_separate_people(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("rows_per_bucket", [500_000, 1500])
-def test_matches_cross_check_sql(spark, data_dir, folder, rows_per_bucket):
+def test_matches_cross_check_sql(spark, data_dir, folder, ranges):
     path = os.path.join(data_dir, folder)
     raw = spark.read.parquet(os.path.join(path, "people_raw.parquet"))
     con = duck_on(path)
-    assert_same_rows(stage_people(raw, rows_per_bucket=rows_per_bucket), con.sql(STAGED_PEOPLE_SQL))
-    assert_same_rows(enrich_people(raw, rows_per_bucket=rows_per_bucket), con.sql(ENRICHED_PEOPLE_SQL))
+    assert_same_rows(stage_people(raw), con.sql(STAGED_PEOPLE_SQL))
+    assert_same_rows(enrich_people(raw), con.sql(ENRICHED_PEOPLE_SQL))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [500_000, 2000])
-def test_marts_match_cross_check_sql(spark, data_dir, rows_per_bucket):
+def test_marts_match_cross_check_sql(spark, data_dir, ranges):
     from limelight.plans import marts_sql
     path = os.path.join(data_dir, "odd")
     raw = spark.read.parquet(os.path.join(path, "people_raw.parquet"))
     con = duck_on(path)
-    built = marts.build_marts(people_model(raw, rows_per_bucket=rows_per_bucket))
+    built = marts.build_marts(people_model(raw))
     assert_same_rows(built["dim_department_stats"], con.sql(marts_sql.DEPARTMENT_STATS_SQL))
     assert_same_rows(built["dim_gender_stats"], con.sql(marts_sql.GENDER_STATS_SQL))
     assert_same_rows(built["mart_top_100"], con.sql(marts_sql.TOP_100_SQL))
     assert_same_rows(built["mart_department_gender_matrix"], con.sql(marts_sql.DEPARTMENT_GENDER_MATRIX_SQL))
     assert_same_rows(built["mart_global_kpis"], con.sql(marts_sql.GLOBAL_KPIS_SQL))
-    quantiles = marts.department_score_quantiles(people_model(raw, rows_per_bucket=rows_per_bucket))
+    quantiles = marts.department_score_quantiles(people_model(raw))
     assert_same_rows(quantiles, con.sql(marts_sql.DEPARTMENT_SCORE_QUANTILES_SQL))
 
 
@@ -154,10 +151,22 @@ def test_empty_input_kpis(spark):
     assert k[0]["avg_popularity_score"] is None and k[0]["pct_female"] is None
 
 
-def test_result_does_not_depend_on_input_partitioning(spark, data_dir):
+def test_result_does_not_depend_on_input_partitioning(spark, data_dir, ranges):
     from pyspark.sql import functions as F
     raw = spark.read.parquet(os.path.join(data_dir, "odd", "people_raw.parquet"))
     shuffled = raw.repartition(7, F.rand(5)).sortWithinPartitions(F.rand(9))
-    a = sorted(tuple(r) for r in enrich_people(raw, rows_per_bucket=3000).collect())
-    b = sorted(tuple(r) for r in enrich_people(shuffled, rows_per_bucket=3000).collect())
+    a = sorted(tuple(r) for r in enrich_people(raw).collect())
+    b = sorted(tuple(r) for r in enrich_people(shuffled).collect())
     assert a == b
+
+
+def test_raw_rows_are_read_before_the_model_is_queried(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "people_raw.parquet"))
+    read = people_model(raw).inputFiles()
+    assert read and not set(read) & set(raw.inputFiles())
+
+
+def test_identical_records_are_ordered_by_carried_columns(spark, ranges):
+    raw = spark.createDataFrame([("a", 1, "X", "a", 1.0, i) for i in range(40)], RAW + ", source_id int").repartition(5)
+    got = people_model(raw, carry=["source_id"]).select("source_id", "popularity_rank_in_department").collect()
+    assert sorted(map(tuple, got)) == [(i, i + 1) for i in range(40)]

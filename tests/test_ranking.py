@@ -1,4 +1,4 @@
-"""The bucketed exact ranking equals plain windows, on ties, NULLs and skew."""
+"""Exact ranking by ranges equals plain windows, on ties, NULLs and skew."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from limelight.operators.ranking import RankPlan, SortField, exact_ranks, prefix_sums, with_range_buckets
+from limelight.operators.ranking import RANGE, group_offsets, number_rows, rank_in_groups
 
 
 def _data(spark, n=3000, seed=7):
@@ -23,66 +23,40 @@ def _data(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "id long, grp string, score double, name string")
 
 
-ORDER = [SortField("score", descending=True), SortField("name"), SortField("id")]
+def _order():
+    return [F.desc_nulls_last("score"), F.asc_nulls_last("name"), F.asc_nulls_last("id")]
 
 
-def _expected(df):
-    o = [F.col("score").desc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc_nulls_last()]
-    return df.select(
-        "id",
-        F.row_number().over(Window.orderBy(*o)).alias("r"),
-        F.row_number().over(Window.partitionBy("grp").orderBy(*o)).alias("rg"),
-        F.count(F.lit(1)).over(Window.partitionBy("grp")).alias("sg"),
-    )
+def _ranked(df):
+    rows = number_rows(df, _order(), ["id", "grp"], "r")
+    counts = rows.groupBy(RANGE, "grp").agg(F.count("*").alias("size"))
+    return rank_in_groups(rows, group_offsets(counts, ["grp"], ["size"], "rg"), ["grp"], "r", "rg")
 
 
-def test_bucketed_ranks_equal_plain_windows(spark):
+def test_ranks_equal_plain_windows(spark, ranges):
     df = _data(spark)
-    plan = RankPlan(order=ORDER, rank_col="r", groups={"rg": ["grp"]}, sizes={"sg": ["grp"]})
-    for rows_per_bucket in (10_000, 500, 97):
-        got, n = exact_ranks(df, plan, rows_per_bucket=rows_per_bucket)
-        assert n == 3000
-        a = sorted(tuple(r) for r in got.select("id", "r", "rg", "sg").collect())
-        b = sorted(tuple(r) for r in _expected(df).collect())
-        assert a == b, rows_per_bucket
+    want = df.select("id", F.count("*").over(Window.partitionBy("grp")), F.row_number().over(Window.orderBy(*_order())), F.row_number().over(Window.partitionBy("grp").orderBy(*_order())))
+    assert sorted(map(tuple, _ranked(df).select("id", "size", "r", "rg").collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_buckets_split_a_dominant_score(spark):
-    df = _data(spark)
-    plan = RankPlan(order=ORDER, rank_col="r")
-    got, _ = exact_ranks(df, plan, rows_per_bucket=200)
-    sizes = [r[1] for r in got.groupBy("_bucket").count().collect()]
-    # A third of the rows share one score, yet no bucket holds more than a few buckets' worth.
-    assert max(sizes) < 3 * 200
-    assert len(sizes) > 10
+def test_a_dominant_score_is_split_over_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in number_rows(_data(spark), _order(), ["id"], "r").groupBy(RANGE).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # A third of the rows share one score, yet each of the eight ranges holds about an eighth.
+    assert len(sizes) == 8 and max(sizes) < 2 * 3000 / 8
 
 
-def test_buckets_never_decrease_along_the_order(spark):
-    df = _data(spark, 2000)
-    keyed, n_buckets, _ = with_range_buckets(df, ORDER, "b", rows_per_bucket=50)
-    assert n_buckets > 10
-    o = [F.col("score").desc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id").asc_nulls_last()]
-    keys = [r["b"] for r in keyed.orderBy(*o).collect()]
-    assert all(a <= b for a, b in zip(keys, keys[1:]))
+def test_long_common_beginnings_are_split_too(spark, ranges):
+    df = spark.range(2000).select("id", F.lit(1.0).alias("score"), F.concat(F.lit("x" * 300), F.col("id")).alias("name"))
+    got = number_rows(df, _order(), ["id", "name"], "r")
+    assert [r["r"] for r in got.orderBy("name").collect()] == list(range(1, 2001))
+    if ranges == "many":
+        assert got.select(RANGE).distinct().count() == 8
 
 
-def test_bucketed_plan_has_no_single_partition_exchange(spark):
-    df = _data(spark)
-    got, _ = exact_ranks(df, RankPlan(order=ORDER, rank_col="r", groups={"rg": ["grp"]}), rows_per_bucket=300)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    rows_exchanges = [line for line in plan.splitlines() if "SinglePartition" in line]
-    # Only the per-bucket offsets (one row per bucket) may be gathered.
-    assert len(rows_exchanges) <= 1
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_prefix_sums(spark):
-    rows = [(i, float(i % 17), i % 5) for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, k double, w long")
-    got, _ = prefix_sums(df, [SortField("k"), SortField("id")], "w", "acc", rows_per_bucket=50)
-    want = {}
-    acc = 0
-    for i, k, w in sorted(rows, key=lambda r: (r[1], r[0])):
-        want[i] = acc
-        acc += w
-    assert {r["id"]: r["acc"] for r in got.collect()} == want
+def test_no_rows(spark):
+    df = spark.createDataFrame([], "id long, grp string, score double, name string")
+    assert _ranked(df).collect() == []
