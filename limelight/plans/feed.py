@@ -328,6 +328,36 @@ def feed_daily_volume(feed: DataFrame) -> DataFrame:
     ).orderBy("loaded_date")
 
 
+def feed_quality_alerts(feed: DataFrame, n: int = 14, sensitivity: float = 3.0) -> DataFrame:
+    """Arrival days whose volume or quality departs strongly from the ``n`` calendar days before.
+
+    One row per day and metric, from ``n`` days after the first day on: the
+    number of rows, the percentage of invalid rows and the percentage of
+    upserts without popularity. A day without rows counts as 0 rows and has no
+    percentages. A value is an alert when it lies more than ``sensitivity``
+    sample deviations from the mean of the days before.
+    """
+    upsert = normalized_op() == "upsert"
+    days = feed.groupBy(utc_date("loaded_at").alias("day")).agg(
+        F.count("*").alias("n"), F.count_if(~F.coalesce(is_valid(), F.lit(False))).alias("n_invalid"),
+        F.count_if(upsert).alias("n_upserts"), F.count_if(upsert & F.col("popularity").isNull()).alias("n_without"))
+    calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    metrics = {
+        "n_rows": F.coalesce(F.col("n"), F.lit(0)).cast("double"),
+        "pct_invalid": F.try_divide(100.0 * F.col("n_invalid"), F.col("n")),
+        "pct_null_popularity": F.try_divide(100.0 * F.col("n_without"), F.col("n_upserts")),
+    }
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in metrics.items()]))
+    # From here on there are three rows per calendar day.
+    by_day = Window.partitionBy("metric").orderBy("day")
+    earlier = by_day.rowsBetween(-n, -1)
+    away = F.abs(F.col("value") - F.col("expected")) > sensitivity * F.col("deviation")
+    return (calendar.join(days, "day", "left").select("day", values)
+            .select("*", F.avg("value").over(earlier).alias("expected"), F.stddev_samp("value").over(earlier).alias("deviation"),
+                    F.row_number().over(by_day).alias("_day"))
+            .where(F.col("_day") > n).drop("_day").withColumn("is_alert", F.coalesce(away, F.lit(False))))
+
+
 def department_rank_movers(feed: DataFrame, t1: datetime, t2: datetime, k: int = 20) -> DataFrame:
     """The ``k`` people whose department rank changed most between ``t1`` and ``t2``.
 

@@ -457,6 +457,11 @@ def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_daily_volume(_feed(spark, folder))
 
 
+def feed_quality_alerts(spark: SparkSession, folder: str, n: int = 14, sensitivity: float = 3.0) -> DataFrame:
+    """Arrival days on which the feed's volume or quality is unusual (see ``feed.feed_quality_alerts``)."""
+    return feed.feed_quality_alerts(_feed(spark, folder), n, sensitivity)
+
+
 def namesakes_across_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Names seen in two or more departments: people who moved, or different people of one name."""
     return feed.namesakes_across_departments(_feed(spark, folder))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from statistics import mean, stdev
+
+import pytest
 
 from limelight.plans import feed
 from limelight.plans.feed_sql import (
@@ -243,3 +246,32 @@ def test_namesakes_across_departments(spark, data_dir):
     rows = [(i, p, "upsert", n, n, 1, d, 1.0, at, at) for i, (p, n, d) in enumerate(held)]
     got = feed.namesakes_across_departments(spark.createDataFrame(rows + rows, FEED)).collect()
     assert sorted(map(tuple, got)) == [("Ann", 1, 2, 1, "move"), ("Bob", 2, 2, 0, "namesakes")]
+
+
+def test_quality_alerts_equal_a_day_by_day_count(spark):
+    rnd = random.Random(3)
+    # Made-up arrivals: a day without rows, a day without upserts and a day with ten times the usual volume.
+    rows = []
+    for day in range(12):
+        for _ in range({4: 0, 9: 60}.get(day, rnd.randint(4, 7))):
+            op = "delete" if day == 6 else rnd.choice(["upsert", " UPSERT", "delete", "merge"])
+            rows.append((date(2026, 1, 1) + timedelta(day), op, rnd.choice([None, 1.0])))
+    df = (spark.createDataFrame(rows, "day date, op string, popularity double")
+          .selectExpr("monotonically_increasing_id() as event_id", "1L as person_id", "op", "popularity",
+                      "timestamp(day) as observed_at", "timestamp(day) as loaded_at"))
+    values = {}
+    for i in range(12):
+        day = date(2026, 1, 1) + timedelta(i)
+        ops = [(op.strip().lower(), x) for d, op, x in rows if d == day]
+        scores = [x for op, x in ops if op == "upsert"]
+        values["n_rows", i] = float(len(ops))
+        values["pct_invalid", i] = 100.0 * sum(op == "merge" for op, _ in ops) / len(ops) if ops else None
+        values["pct_null_popularity", i] = 100.0 * scores.count(None) / len(scores) if scores else None
+    got = {(r["metric"], (r["day"] - date(2026, 1, 1)).days): r for r in feed.feed_quality_alerts(df, n=3, sensitivity=2.0).collect()}
+    assert got.keys() == {k for k in values if k[1] >= 3}
+    for (metric, i), r in got.items():
+        before = [v for v in (values[metric, j] for j in range(i - 3, i)) if v is not None]
+        want = (values[metric, i], mean(before) if before else None, stdev(before) if len(before) > 1 else None)
+        assert (r["value"], r["expected"], r["deviation"]) == pytest.approx(want), (metric, i)
+        assert r["is_alert"] == (None not in want and abs(want[0] - want[1]) > 2.0 * want[2])
+    assert got["n_rows", 9]["is_alert"]
