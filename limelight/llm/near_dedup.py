@@ -10,9 +10,12 @@ id stays.
 3. Depth adapts to density: a region with more than ``LEAF`` members is split
    by the next values of its order, again and again. Members of a small region
    are all compared. Members of a crowded one are also compared with its
-   centre, the member on the most trodden path below, so a group of thousands
-   of variants needs a few comparisons per member instead of all pairs.
+   centre, the member on the most trodden path below, so a few comparisons per
+   member join most of a group of thousands of variants.
 4. Every candidate link is confirmed on the full shingle sets.
+5. Regions that are crowded at first and overlap form a crowd. Its members that
+   are still in different components are all compared, in blocks, so that no
+   link between them is lost.
 """
 
 from __future__ import annotations
@@ -34,8 +37,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 # A pair at the threshold shares a first region with chance 0.85 ** 4 in each tree, so all 24 miss it once in 50 million.
 TREES, DEPTH, LEVELS = 24, 4, 4
-# Members of a region that are all compared with each other.
+# Members of a region that are all compared with each other at once.
 LEAF = 24
+# Most members and shingles that a block of a crowd holds, about.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 250_000
+# Shingles that a comparison of two blocks counts at a time.
+COLUMNS = 2048
 MULTIPLIERS = (mix(np.arange(TREES * DEPTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 KEYS = [f"k{i}" for i in range(LEVELS)]
 
@@ -90,8 +97,8 @@ def _tree_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["rep"].take(repeated), batch["size"].take(repeated), *keys], ["rep", "size", *KEYS])
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes (rep, size, signature) that a tree of the forest puts side by side."""
+def candidate_links(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` of classes (rep, size, signature) that a tree of the forest puts side by side, and the members of crowded first regions."""
     members = map_batches(classes, _tree_keys, "rep long, size long, " + ", ".join(f"{k} long" for k in KEYS))
     shared = members.groupBy(KEYS[0]).agg(F.count("*").alias("n0")).where("n0 > 1")
     members = saved(members.join(shared, KEYS[0]))
@@ -113,20 +120,95 @@ def candidate_links(classes: DataFrame) -> DataFrame:
         found.append(large.join(centres, key).select(F.struct("rep", "size").alias("x"), "y"))
     pairs = reduce(DataFrame.unionByName, found)
     bound = 100 * F.least("x.size", "y.size") >= SIMILAR_PERCENT * F.greatest("x.size", "y.size")
-    return (pairs.where((F.col("x.rep") != F.col("y.rep")) & bound)
-            .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
+    pairs = (pairs.where((F.col("x.rep") != F.col("y.rep")) & bound)
+             .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
+    return pairs, crowded.select("rep", "size", F.col(KEYS[0]).alias("region"))
+
+
+def stored_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingles of every document in ``ids``."""
+    return saved(map_batches(docs.join(ids, "doc_id", "left_semi"), _sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = saved(map_batches(docs.join(ids, "doc_id", "left_semi"), _sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+    sets = stored_sets(ids, docs)
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(100 * common >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
+def joining_links(table: pa.Table) -> pa.Table:
+    """Links between the two sides of ``table`` (side, rep, component, shingles) that join all components with a similar pair."""
+    side, rep, labels = (table[c].to_numpy().copy() for c in ("side", "rep", "component"))
+    lists = table["shingles"].combine_chunks()
+    sizes = np.asarray(lists.value_lengths()).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    distinct, column = np.unique(np.asarray(lists.flatten()), return_inverse=True)
+    # Only shingles on both sides count; they are numbered anew.
+    both = np.logical_and(*(np.bincount(column[side[owner] == s], minlength=len(distinct)) > 0 for s in (0, 1)))
+    owner, column = owner[both[column]], (np.cumsum(both) - 1)[column[both[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(both.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has[left] @ has[right].T
+    links = []
+    for i, shared in zip(left, common):
+        shared = shared.astype(np.int64)
+        similar = 100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes[right] - shared)
+        hits = right[similar & (labels[right] != labels[i])]
+        joined, first = np.unique(labels[hits], return_index=True)
+        links += [(rep[i], rep[j]) for j in hits[first]]
+        if len(joined):
+            labels[np.isin(labels, joined)] = labels[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def mixed_regions(crowded: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members of crowded regions with more than one component (``linked``: node, component), and each region's least member ``b``."""
+    members = (crowded.join(linked.withColumnRenamed("node", "rep"), "rep", "left")
+               .withColumn("component", F.coalesce("component", "rep")))
+    mixed = members.groupBy("region").agg(F.min("rep").alias("b"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return saved(members.join(mixed.where("low < high").select("region", "b"), "region"))
+
+
+def crowd_links(mixed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that join the components inside each crowd of overlapping mixed regions.
+
+    A crowd's largest component is not compared with itself, and sets whose
+    sizes differ too much for a link are not compared either.
+    """
+    crowds = components(mixed.select(F.col("rep").alias("a"), "b"))
+    members = (mixed.select("rep", "size", "component").distinct()
+               .join(crowds.select(F.col("node").alias("rep"), F.col("component").alias("crowd")), "rep"))
+    largest = (members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+               .groupBy("crowd").agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
+    # Sizes within the threshold's ratio are in the same band or in neighbouring ones; the bands are a trifle wider for rounding.
+    band = F.floor(F.log("size") / (1.000001 * np.log(100 / SIMILAR_PERCENT)))
+    members = saved(members.join(largest, "crowd").select("rep", "size", "component", "crowd", band.alias("band"),
+                                                          (F.col("component") == F.col("largest")).alias("main")))
+    place = ["crowd", "band", "main"]
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("size") / BLOCK_SHINGLES))
+    sections = saved(members.groupBy(*place).agg(parts.alias("parts")))
+    blocks = sections.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    x, y = (blocks.select("crowd", F.struct("band", "main", "part").alias(c)) for c in "xy")
+    matches = saved(x.join(y, "crowd").where("x <= y and y.band - x.band <= 1 and not (x.main and y.main)")
+                    .withColumn("match", F.monotonically_increasing_id()))
+    sides = reduce(DataFrame.unionByName, [matches.select("match", F.lit(i).alias("side"), "crowd", f"{c}.*") for i, c in enumerate("xy")])
+    members = members.join(sections, place).withColumn("part", F.pmod(F.xxhash64("rep"), "parts"))
+    sets = stored_sets(members.select(F.col("rep").alias("doc_id")), docs).withColumnRenamed("doc_id", "rep")
+    return (members.join(sets, "rep").join(sides, [*place, "part"]).select("match", "side", "rep", "component", "shingles")
+            .groupBy("match").applyInArrow(joining_links, "a long, b long"))
+
+
 def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -138,8 +220,13 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     same = ["n_shingles", "set_hash"]
     classes = saved(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                     .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
-    pairs = saved(candidate_links(classes.select("rep", F.col("n_shingles").alias("size"), "signature")))
-    linked = components(confirmed(pairs, docs))
+    pairs, crowded = candidate_links(classes.select("rep", F.col("n_shingles").alias("size"), "signature"))
+    linked = components(confirmed(saved(pairs), docs))
+    mixed = mixed_regions(crowded, linked)
+    if not mixed.isEmpty():
+        more = saved(crowd_links(mixed, docs))
+        if not more.isEmpty():
+            linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     classes = classes.select(*same, "rep").join(linked, F.col("rep") == F.col("node"), "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).otherwise(F.col("doc_id"))
     return (rows.select("doc_id", *same).join(classes, same, "left")

@@ -60,6 +60,37 @@ def similar(a: str, b: str) -> bool:
     return 100 * len(x & y) >= 85 * len(x | y)
 
 
+def test_near_copies_in_crowds_equal_brute_force(spark):
+    """Made-up texts: 1,500 share a template and are too different to link, but for pairs among them; 1,500 vary one text around the threshold."""
+    rng = np.random.default_rng(11)
+    template, texts = [f"t{i}" for i in range(400)], []
+    for i in range(750):
+        own = [*template[:353], *(f"a{i}_{j}" for j in range(47))]
+        texts += [own, [*own[:374], *(f"b{i}_{j}" for j in range(26))]]
+    for i in range(1500):
+        varied = [f"v{j}" for j in range(204)]
+        for j in rng.choice(204, rng.integers(1, 5), replace=False):
+            varied[j] = f"c{i}_{j}"
+        texts.append(varied)
+    numbers: dict[tuple, int] = {}
+    sets = [np.array([numbers.setdefault(tuple(t[i : i + 5]), len(numbers)) for i in range(len(t) - 4)]) for t in texts]
+    uses = np.bincount(np.concatenate(sets))
+    column = np.cumsum(uses > 1) - 1
+    has = np.zeros((len(sets), column[-1] + 1), np.float32)
+    for row, s in zip(has, sets):
+        row[column[s[uses[s] > 1]]] = 1
+    common, size = has @ has.T, np.array([len(s) for s in sets])
+    near = 100 * common >= 85 * (size[:, None] + size - common)
+    np.fill_diagonal(near, True)
+    want = np.arange(len(sets))
+    while (least := np.where(near, want, len(sets)).min(axis=1)).tolist() != want.tolist():
+        want = least
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.find_near_copies(rows).collect()}
+    assert len(set(want[:1500].tolist())) == 750
+    assert got == dict(enumerate(want.tolist()))
+
+
 def test_minimax_cuts_against_all_partitions():
     from itertools import combinations
     rng = np.random.default_rng(3)
