@@ -62,8 +62,8 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, its group of near copies and whether it is the one that stays."""
-    return near_dedup.find_near_copies(read_table(spark, folder, "documents"))
+    """For every document, its group of near copies (85 % similar or more) and whether it is the one that stays."""
+    return near_dedup.find_near_copies(read_table(spark, folder, "documents"), percent=85)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,9 +33,9 @@ from limelight.llm.storage import map_batches, saved
 from limelight.llm.words import chunks, mix, shingle_sets
 
 SHINGLE_WORDS = 5
-# Links hold from 85 % similarity.
-SIMILAR_PERCENT = 85
-# A pair at the threshold shares a first region with chance 0.85 ** 4 in each tree, so all 24 miss it once in 50 million.
+# Links hold from this similarity on, unless the caller sets another.
+SIMILAR_PERCENT = 80
+# A pair at 80 % shares a first region with chance 0.8 ** 4 in each tree, so all 24 miss it three times in a million; at 85 % once in 50 million.
 TREES, DEPTH, LEVELS = 24, 4, 4
 # Members of a region that are all compared with each other at once.
 LEAF = 24
@@ -97,7 +97,7 @@ def _tree_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["rep"].take(repeated), batch["size"].take(repeated), *keys], ["rep", "size", *KEYS])
 
 
-def candidate_links(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def candidate_links(classes: DataFrame, percent: int = SIMILAR_PERCENT) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of classes (rep, size, signature) that a tree of the forest puts side by side, and the members of crowded first regions."""
     members = map_batches(classes, _tree_keys, "rep long, size long, " + ", ".join(f"{k} long" for k in KEYS))
     shared = members.groupBy(KEYS[0]).agg(F.count("*").alias("n0")).where("n0 > 1")
@@ -119,7 +119,7 @@ def candidate_links(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         centres = large.groupBy(key).agg(F.max(trodden)["centre"].alias("y"))
         found.append(large.join(centres, key).select(F.struct("rep", "size").alias("x"), "y"))
     pairs = reduce(DataFrame.unionByName, found)
-    bound = 100 * F.least("x.size", "y.size") >= SIMILAR_PERCENT * F.greatest("x.size", "y.size")
+    bound = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
     pairs = (pairs.where((F.col("x.rep") != F.col("y.rep")) & bound)
              .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
     return pairs, crowded.select("rep", "size", F.col(KEYS[0]).alias("region"))
@@ -130,17 +130,17 @@ def stored_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     return saved(map_batches(docs.join(ids, "doc_id", "left_semi"), _sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     sets = stored_sets(ids, docs)
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+            .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
-def joining_links(table: pa.Table) -> pa.Table:
+def joining_links(table: pa.Table, percent: int = SIMILAR_PERCENT) -> pa.Table:
     """Links between the two sides of ``table`` (side, rep, component, shingles) that join all components with a similar pair."""
     side, rep, labels = (table[c].to_numpy().copy() for c in ("side", "rep", "component"))
     lists = table["shingles"].combine_chunks()
@@ -162,7 +162,7 @@ def joining_links(table: pa.Table) -> pa.Table:
     links = []
     for i, shared in zip(left, common):
         shared = shared.astype(np.int64)
-        similar = 100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes[right] - shared)
+        similar = 100 * shared >= percent * (sizes[i] + sizes[right] - shared)
         hits = right[similar & (labels[right] != labels[i])]
         joined, first = np.unique(labels[hits], return_index=True)
         links += [(rep[i], rep[j]) for j in hits[first]]
@@ -180,7 +180,7 @@ def mixed_regions(crowded: DataFrame, linked: DataFrame) -> DataFrame:
     return saved(members.join(mixed.where("low < high").select("region", "b"), "region"))
 
 
-def crowd_links(mixed: DataFrame, docs: DataFrame) -> DataFrame:
+def crowd_links(mixed: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Links that join the components inside each crowd of overlapping mixed regions.
 
     A crowd's largest component is not compared with itself, and sets whose
@@ -192,7 +192,7 @@ def crowd_links(mixed: DataFrame, docs: DataFrame) -> DataFrame:
     largest = (members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
                .groupBy("crowd").agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
     # Sizes within the threshold's ratio are in the same band or in neighbouring ones; the bands are a trifle wider for rounding.
-    band = F.floor(F.log("size") / (1.000001 * np.log(100 / SIMILAR_PERCENT)))
+    band = F.floor(F.log("size") / (1.000001 * np.log(100 / percent)))
     members = saved(members.join(largest, "crowd").select("rep", "size", "component", "crowd", band.alias("band"),
                                                           (F.col("component") == F.col("largest")).alias("main")))
     place = ["crowd", "band", "main"]
@@ -206,11 +206,11 @@ def crowd_links(mixed: DataFrame, docs: DataFrame) -> DataFrame:
     members = members.join(sections, place).withColumn("part", F.pmod(F.xxhash64("rep"), "parts"))
     sets = stored_sets(members.select(F.col("rep").alias("doc_id")), docs).withColumnRenamed("doc_id", "rep")
     return (members.join(sets, "rep").join(sides, [*place, "part"]).select("match", "side", "rep", "component", "shingles")
-            .groupBy("match").applyInArrow(joining_links, "a long, b long"))
+            .groupBy("match").applyInArrow(lambda table: joining_links(table, percent), "a long, b long"))
 
 
-def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return doc_id, n_shingles, component_id and kept for every row of ``docs``.
+def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Return doc_id, n_shingles, component_id and kept for every row of ``docs``, linking documents from ``percent`` similarity on.
 
     A document without words has no shingles, links with nothing and stays.
     Rows with a NULL id are linked with nothing.
@@ -220,11 +220,11 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     same = ["n_shingles", "set_hash"]
     classes = saved(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                     .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
-    pairs, crowded = candidate_links(classes.select("rep", F.col("n_shingles").alias("size"), "signature"))
-    linked = components(confirmed(saved(pairs), docs))
+    pairs, crowded = candidate_links(classes.select("rep", F.col("n_shingles").alias("size"), "signature"), percent)
+    linked = components(confirmed(saved(pairs), docs, percent))
     mixed = mixed_regions(crowded, linked)
     if not mixed.isEmpty():
-        more = saved(crowd_links(mixed, docs))
+        more = saved(crowd_links(mixed, docs, percent))
         if not more.isEmpty():
             linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     classes = classes.select(*same, "rep").join(linked, F.col("rep") == F.col("node"), "left")
@@ -234,7 +234,7 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = find_near_copies(docs, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+    dropped = find_near_copies(docs, doc_id, text, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")

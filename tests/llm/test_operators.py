@@ -86,11 +86,18 @@ def test_near_copies_in_crowds_equal_brute_force(spark):
     while (least := np.where(near, want, len(sets)).min(axis=1)).tolist() != want.tolist():
         want = least
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in near_dedup.find_near_copies(rows).collect()}
+    got = {r.doc_id: r.component_id for r in near_dedup.find_near_copies(rows, percent=85).collect()}
     assert len(set(want[:1500].tolist())) == 750
     assert got == dict(enumerate(want.tolist()))
 
 
+def test_near_copies_link_from_the_given_similarity(spark):
+    base = [f"w{i}" for i in range(100)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join([*base[:48], "other", *base[49:78], "word", *base[79:]]))], "doc_id long, text string")
+    assert near_dedup.drop_near_copies(rows).count() == 1  # 86 of 106 shingles: 81 %
+    assert near_dedup.drop_near_copies(rows, percent=85).count() == 2
+
+
 def test_minimax_cuts_against_all_partitions():
     from itertools import combinations
     rng = np.random.default_rng(3)
