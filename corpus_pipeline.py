@@ -10,7 +10,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from limelight.llm import exact_dedup, language, mixing, near_dedup, packing
 from limelight.llm.jobs import vocabulary_file
@@ -18,9 +17,8 @@ from limelight.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without a letter."""
-    found = language.identify(docs, language.learn_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Drop documents in no recognisable language: those without a letter and those that fit no known language."""
+    return language.drop_unrecognised(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

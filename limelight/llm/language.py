@@ -26,6 +26,10 @@ DIMENSIONS = 1024
 LETTERS = 64
 # Texts without a letter.
 UNDETERMINED = "und"
+# From 100 characters on, random letters nearly always score less, and texts in a known language more, even most that repeat one word.
+LEAST_SCORE = 0.13
+# Shorter texts have too few letter groups for their score to tell junk.
+LEAST_CHARACTERS = 100
 
 
 @cache
@@ -111,3 +115,15 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "te
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return map_batches(docs, mapped, f"{schema}, lang_pred string, score double")
+
+
+def drop_unrecognised(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with a letter, without longer texts that fit none of the languages in ``docs``.
+
+    Where no row has a language, all rows with a letter stay.
+    """
+    prototypes = learn_languages(docs, lang, text)
+    if not prototypes:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    fits = (F.col("score") >= LEAST_SCORE) | (F.length(text) < LEAST_CHARACTERS)
+    return identify(docs, prototypes, text).where((F.col("lang_pred") != UNDETERMINED) & fits).select(docs.columns)

@@ -180,6 +180,17 @@ def test_languages(docs, empty):
     assert language.learn_languages(empty) == {}
 
 
+def test_letter_junk_goes_and_clean_texts_stay(spark, docs, data_dir):
+    clean = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    rng = np.random.default_rng(2)
+    # Made-up junk: random letters in no language.
+    junk = [(-1 - i, "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz    "), 300)), None) for i in range(50)]
+    kept = language.drop_unrecognised(clean.unionByName(spark.createDataFrame(junk, clean.schema)))
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == clean.where(F.col("text").rlike(r"\p{L}")).count()
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.drop_unrecognised(unlabelled).collect()} == set(range(len(TEXTS))) - {0, 1, 2, 13}
+
+
 def test_mix_reaches_targets(docs, empty):
     placed, sources = mixing.lay_out(docs)
     rows = mixing.words_taken(placed, sources, block_words=7).collect()
