@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limelight.llm import exact_dedup, language, maxent, mixing, near_dedup, packing, records, sharding, url_filter
+from limelight.llm import (centroids, collocations, decontamination, exact_dedup, language, maxent, mixing, near_dedup, packing, records, sharding,
+                           url_filter)
 from limelight.sources.tables import read_table
 
 URL_RULES = [
@@ -82,3 +83,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is under a word model learned from four fifths of them."""
     return maxent.score_texts(read_table(spark, folder, "documents"), held_out=in_fold(1, 5))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words lie in passages of benchmark items, and in which items."""
+    found = decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most strongly."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"), least=30, top=2000)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, after three rounds of moving them."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"), k=16, rounds=3)
