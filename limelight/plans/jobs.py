@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limelight.functions.numeric import mean_of_doubles, round_half_away
-from limelight.plans import approx, feed, marts, quality, reports
+from limelight.plans import approx, charts, feed, marts, quality, reports
+from limelight.plans.people_views import enriched_people_view, staged_people_view
 from limelight.plans.people import enrich_people, people_model, scored_people, stage_people, with_tier
 from limelight.sources.csv_files import read_csv
 from limelight.sources.csv_lines import RAW_SCHEMA, bad_lines, classify_lines, good_rows
@@ -27,6 +28,8 @@ from limelight.sources.tables import read_table, stream_source
 from limelight.sources.warehouse import Warehouse, column_report, export_marts, in_parallel, list_tables
 
 RAW_NAMESPACE = "raw"
+STAGING_NAMESPACE = "staging"
+INTERMEDIATE_NAMESPACE = "intermediate"
 MARTS_NAMESPACE = "marts"
 FEED_NAMESPACE = "feed"
 
@@ -131,6 +134,21 @@ def enrich_people_job(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_people(_raw(spark, folder))
 
 
+def publish_model_views(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the staging and enriched models as views over the stored raw table; report their columns and rows.
+
+    The views hold no rows: once the raw table is replaced they give the new people.
+    """
+    wh = _warehouse(spark, warehouse)
+    wh.publish(_raw(spark, folder), RAW_NAMESPACE, "popular_people")
+    staged_view = wh.publish_view(staged_people_view(wh.qualified(RAW_NAMESPACE, "popular_people")), STAGING_NAMESPACE, "stg_popular_people")
+    enriched_view = wh.publish_view(enriched_people_view(wh.qualified(STAGING_NAMESPACE, "stg_popular_people")),
+                                    INTERMEDIATE_NAMESPACE, "int_people_enriched")
+    reports = [column_report(spark, view).select(F.lit(name).alias("view_name"), "*")
+               for name, view in (("stg_popular_people", staged_view), ("int_people_enriched", enriched_view))]
+    return reports[0].unionByName(reports[1])
+
+
 def _publish_mart(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
     """Replace ``marts.<name>`` with ``df`` as one unit and return the stored mart."""
     return _warehouse(spark, warehouse).publish(df, MARTS_NAMESPACE, name)
@@ -174,6 +192,16 @@ def mart_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | No
     return _publish_mart(spark, marts.mart_global_kpis(scored(spark, folder), "best_first"), "mart_global_kpis", warehouse)
 
 
+def publish_marts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
+    """Build all six marts from the raw people and replace the stored ones together."""
+    return _warehouse(spark, warehouse).publish_all(marts.build_marts(_persist(enriched(spark, folder))), MARTS_NAMESPACE)
+
+
+def stored_chart_data(spark: SparkSession, warehouse: Warehouse | None = None) -> DataFrame:
+    """The data of all report charts from the stored marts, all of the same publication; a missing mart is an error."""
+    return charts.chart_data(_warehouse(spark, warehouse).read_together(MARTS_NAMESPACE, marts.MART_NAMES))
+
+
 # --- reports --------------------------------------------------------------
 
 def browse_people(spark: SparkSession, folder: str, sort_by: str = "popularity_score", ascending: bool = False,

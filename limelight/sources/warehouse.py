@@ -15,7 +15,7 @@ import re
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -160,10 +160,22 @@ class Warehouse:
         df = self.spark.table(self.qualified(namespace, name))
         return df.select(*columns) if columns else df
 
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose a model by name without storing it."""
-        df.createOrReplaceTempView(_check_name(name))
-        return self.spark.table(name)
+    def read_together(self, namespace: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several stored tables as they stood at one moment, even while others are being published.
+
+        A table that was never published is an error.
+        """
+        current = self.recorded(namespace)
+        missing = [n for n in names if n not in current]
+        if missing:
+            raise LookupError(f"not published in {namespace}: {', '.join(missing)}")
+        return {n: self.spark.read.parquet(current[n]) for n in names}
+
+    def publish_view(self, query: str, namespace: str, name: str) -> DataFrame:
+        """Expose a Spark SQL query by name without storing its rows; a view of that name is replaced."""
+        self.ensure_namespace(namespace)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, name)} AS {query}")
+        return self.spark.table(self.qualified(namespace, name))
 
 
 def column_report(spark: SparkSession, table: DataFrame) -> DataFrame:
