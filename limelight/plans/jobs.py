@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limelight.functions.numeric import mean_of_doubles, round_half_away
-from limelight.plans import approx, charts, feed, marts, quality, reports
+from limelight.plans import approx, charts, features, feed, marts, quality, reports
 from limelight.plans.people_views import enriched_people_view, staged_people_view
 from limelight.plans.people import enrich_people, people_model, scored_people, stage_people, with_tier
 from limelight.sources.csv_files import read_csv
@@ -536,6 +536,19 @@ def department_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.dim_department_stats(model, partition_by=["month"])
 
 
+def point_in_time_features(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the stored monthly feature table with what the feed tells now (see ``features.known_features``)."""
+    return _warehouse(spark, warehouse).publish(features.point_in_time_features(_feed(spark, folder)), FEED_NAMESPACE, "person_features")
+
+
+def forecast_popularity(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store a forecast of everyone's popularity for the latest month, and its mean error beside that of no change."""
+    wh = _warehouse(spark, warehouse)
+    forecast = wh.publish(features.forecast_popularity(_feed(spark, folder)), FEED_NAMESPACE, "popularity_forecast")
+    wh.publish(features.forecast_errors(forecast), FEED_NAMESPACE, "popularity_forecast_errors")
+    return forecast
+
+
 # --- approximate ----------------------------------------------------------
 
 def approx_people_percentiles(spark: SparkSession, folder: str) -> DataFrame:
