@@ -33,6 +33,15 @@ def _check_name(name: str) -> str:
     return name
 
 
+# Parts of a table that is stored in parts.
+PARTS = 64
+
+
+def part_of(key: str) -> Column:
+    """The part of a stored table that holds the rows of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
 class Warehouse:
     """Namespaced Parquet tables under one root folder, registered in the session catalog.
 
@@ -62,8 +71,8 @@ class Warehouse:
     def _record_path(self, namespace: str) -> str:
         return os.path.join(self.root, _check_name(namespace), "_current.json")
 
-    def recorded(self, namespace: str) -> dict[str, str]:
-        """The current folder of every published table of a namespace, from shared storage."""
+    def recorded(self, namespace: str) -> dict:
+        """The current folder of every published table of a namespace, or its parts, from shared storage."""
         jvm, path = self.spark.sparkContext._jvm, self._record_path(namespace)
         if not path_exists(self.spark, path):
             return {}
@@ -74,7 +83,7 @@ class Warehouse:
         finally:
             stream.close()
 
-    def _record(self, namespace: str, paths: Mapping[str, str]) -> None:
+    def _record(self, namespace: str, paths: Mapping[str, str | dict]) -> None:
         """Make ``paths`` current, all at once: the record is written aside and renamed over the old one."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -93,6 +102,12 @@ class Warehouse:
         """Point the catalog entry at a folder. The entry only mirrors the record."""
         self.ensure_namespace(namespace)
         q = self.qualified(namespace, name)
+        if schema is not None and self.spark.catalog.tableExists(f"{namespace}.{name}") and self.spark.table(q).dtypes == [
+                (f.name, f.dataType.simpleString()) for f in schema]:
+            # Readers of the catalog never miss the table while it is replaced.
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(q)
+            return self.spark.table(q)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
         if schema is not None:
             self.spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet", schema=schema)
@@ -137,6 +152,34 @@ class Warehouse:
         self._record(namespace, {n: p for n, (p, _) in written.items()})
         return {n: self._register(namespace, n, p, schema) for n, (p, schema) in written.items()}
 
+    def replace_parts(self, tables: Mapping[str, DataFrame], namespace: str, key: str, parts: Sequence[int]) -> None:
+        """Replace the given parts of stored tables with the rows of ``tables``, all in one step.
+
+        A row's part follows from its ``key`` (see :func:`part_of`); the rows
+        must lie in the given parts. Other parts keep their files.
+        """
+        written = {}
+        for name, df in tables.items():
+            path = os.path.join(self.root, _check_name(namespace), _check_name(name), f"v-{uuid.uuid4().hex}")
+            df.withColumn("_part", part_of(key)).repartition("_part").write.partitionBy("_part").parquet(path)
+            kept = self.part_folders(namespace, name) if name in self.recorded(namespace) else {}
+            new = {str(p): os.path.join(path, f"_part={p}") for p in parts}
+            kept = {p: f for p, f in kept.items() if p not in new}
+            new = {p: f for p, f in new.items() if path_exists(self.spark, f)}  # a part may have become empty
+            written[name] = {"schema": df.schema.json(), "parts": kept | new}
+        self._record(namespace, written)
+
+    def part_folders(self, namespace: str, name: str) -> dict[str, str]:
+        """The folder of every part that has rows, by the part's number."""
+        return self.recorded(namespace)[name]["parts"]
+
+    def read_parts(self, namespace: str, name: str, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a table stored in parts: of the given parts, or of all."""
+        folders = self.part_folders(namespace, name)
+        wanted = [f for p, f in sorted(folders.items()) if parts is None or int(p) in parts]
+        schema = StructType.fromJson(json.loads(self.recorded(namespace)[name]["schema"]))
+        return self.spark.read.schema(schema).parquet(*wanted) if wanted else self.spark.createDataFrame([], schema)
+
     def exists(self, namespace: str, name: str) -> bool:
         """Whether the table was ever published.
 
@@ -146,6 +189,8 @@ class Warehouse:
         path = self.recorded(namespace).get(name)
         if path is None:
             return self.spark.catalog.tableExists(f"{namespace}.{name}")
+        if isinstance(path, dict):  # stored in parts, not in the catalog
+            return True
         if not self.spark.catalog.tableExists(f"{namespace}.{name}") or os.path.basename(path) not in self._location(namespace, name):
             self._register(namespace, name, path)
         return True
@@ -157,7 +202,8 @@ class Warehouse:
     def read(self, namespace: str, name: str, columns: list[str] | None = None) -> DataFrame:
         """Scan a stored table, whole or projected (the projection reaches the Parquet scan)."""
         self.exists(namespace, name)
-        df = self.spark.table(self.qualified(namespace, name))
+        in_parts = isinstance(self.recorded(namespace).get(name), dict)
+        df = self.read_parts(namespace, name) if in_parts else self.spark.table(self.qualified(namespace, name))
         return df.select(*columns) if columns else df
 
     def read_together(self, namespace: str, names: Sequence[str]) -> dict[str, DataFrame]:
