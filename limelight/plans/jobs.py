@@ -223,17 +223,17 @@ def top_person_per_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 def seniority_counts(spark: SparkSession, folder: str) -> DataFrame:
     """People per department and seniority label."""
-    return reports.seniority_counts(staged(spark, folder))
+    return reports.seniority_counts(scored(spark, folder))
 
 
 def underrepresented_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per department, the count and share of women and non-binary people."""
-    return reports.underrepresented_share(staged(spark, folder))
+    return reports.underrepresented_share(scored(spark, folder))
 
 
 def department_sector_stats(spark: SparkSession, folder: str) -> DataFrame:
     """People rolled up from departments to sectors through the seed table."""
-    return reports.department_sector_stats(staged(spark, folder), read_table(spark, folder, "department_sectors"))
+    return reports.department_sector_stats(scored(spark, folder), read_table(spark, folder, "department_sectors"))
 
 
 def top3_per_department(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -248,17 +248,17 @@ def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """Scores in equal-width bins with the overall mean."""
-    return reports.score_histogram(staged(spark, folder), bins)
+    return reports.score_histogram(scored(spark, folder), bins)
 
 
 def department_gender_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Wide people counts per department and gender."""
-    return reports.department_gender_pivot(staged(spark, folder))
+    return reports.department_gender_pivot(scored(spark, folder))
 
 
 def translated_name_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of people whose display name differs from the original."""
-    return reports.translated_name_share(staged(spark, folder))
+    return reports.translated_name_share(scored(spark, folder))
 
 
 def leaderboard(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
@@ -458,10 +458,14 @@ def people_as_of(spark: SparkSession, folder: str, as_of: datetime = _utc(2026,
 
 
 def people_history_scd2(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply the feed to the stored history (and its event store) and return the history."""
-    from limelight.streaming.merge import apply_history_batch
-    return apply_history_batch(_warehouse(spark, warehouse), _feed(spark, folder), FEED_NAMESPACE,
-                               _state_table(spark, folder, "history_events"), _state_table(spark, folder, "people_history"))
+    """Apply the feed files not applied yet to the stored history (and its event store) and return the history."""
+    from limelight.streaming.feed_stream import history_stream
+    wh = _warehouse(spark, warehouse)
+    checkpoint, root = stream_folders(spark, wh, "history", folder)
+    ns = "feed_live_" + os.path.basename(root)
+    source, pattern = stream_source(spark, folder, "people_feed")
+    history_stream(spark, source, wh, ns, checkpoint, pattern)
+    return wh.read(ns, "people_history") if wh.exists(ns, "people_history") else feed.people_history_scd2(_feed(spark, folder).limit(0))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -502,12 +506,8 @@ def tier_migrations(spark: SparkSession, folder: str, t1: datetime = _utc(2026,
 
 
 def _merged_feed(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> DataFrame:
-    """Merge the feed into the stored state and return its current people in the raw table's columns."""
-    from limelight.streaming.merge import merge_feed_batch
-    wh = _warehouse(spark, warehouse)
-    state = merge_feed_batch(wh, _feed(spark, folder), FEED_NAMESPACE, _state_table(spark, folder),
-                             _state_table(spark, folder, "current_people"))
-    return feed.current_as_raw(feed.state_as_current(state))
+    """Merge the feed files not merged yet into the stored state; return its current people in the raw table's columns."""
+    return feed.current_as_raw(streaming_current_people(spark, folder, warehouse))
 
 
 def feed_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -563,12 +563,12 @@ def approx_distinct_names_by_gender(spark: SparkSession, folder: str) -> DataFra
 
 def approx_department_median(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median score per department."""
-    return approx.approx_group_median(staged(spark, folder))
+    return approx.approx_group_median(scored(spark, folder))
 
 
 def approx_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """The nine approximate score deciles."""
-    return approx.approx_deciles(staged(spark, folder))
+    return approx.approx_deciles(scored(spark, folder))
 
 
 # --- streaming ------------------------------------------------------------
@@ -625,7 +625,7 @@ def streaming_hourly_department_counts(spark: SparkSession, folder: str,
     """Stream the feed into hourly per-department event counts and return the table."""
     from limelight.streaming.feed_stream import hourly_counts_result, hourly_department_counts_stream
     wh = _warehouse(spark, warehouse)
-    checkpoint, root = stream_folders(spark, wh, "hourly", folder)
+    checkpoint, root = stream_folders(spark, wh, "hourly_events", folder)
     ns = "feed_live_" + os.path.basename(root)
     source, pattern = stream_source(spark, folder, "people_feed")
     hourly_department_counts_stream(spark, source, wh, ns, checkpoint, pattern=pattern)

@@ -78,7 +78,7 @@ def scored_people(raw: DataFrame) -> DataFrame:
     """
     keys = [-F.col("_raw_popularity"), *map(F.col, _TEXT_KEYS)]
     best_first = F.struct(*[F.struct(k.isNull(), k) for k in keys])
-    return with_tier(_cleaned(raw).select("person_name", "gender", "department", "popularity_score",
+    return with_tier(_cleaned(raw).select("person_name", "gender", "department", "popularity_score", "has_translated_name",
                                           best_first.alias("best_first")))
 
 

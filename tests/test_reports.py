@@ -111,3 +111,19 @@ def test_kpi_text_forms(spark):
     assert got == {"total_people": "12", "n_departments": "3", "avg_popularity_score": "12345678.5",
                    "max_popularity_score": "48.100", "pct_female": "0.0001", "top_person_name": None,
                    "n_high_tier": "0"}
+
+
+def test_counts_and_shares_store_no_table(spark, data_dir, monkeypatch):
+    """One aggregate over the raw people answers them; only rankings sort and store everyone."""
+    from limelight.operators import ranking
+    from limelight.plans import jobs, people
+
+    def unexpected(df):
+        raise AssertionError("stored a table")
+
+    for module in (ranking, people):
+        monkeypatch.setattr(module, "stored", unexpected)
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.seniority_counts, jobs.underrepresented_share, jobs.department_sector_stats, jobs.score_histogram,
+                jobs.department_gender_pivot, jobs.translated_name_share, jobs.approx_department_median, jobs.approx_score_deciles):
+        assert job(spark, folder).count() > 0

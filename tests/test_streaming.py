@@ -104,6 +104,25 @@ def test_hourly_counts_stream(spark, data_dir, scratch):
     assert not diff, list(diff.items())[:5]
 
 
+def test_hourly_counts_keep_an_event_whose_first_copy_is_invalid(spark, scratch):
+    """Made-up events: copies are invalid first, in the same batch and in an earlier one; an earlier valid copy arrives last."""
+    def rows(*events):
+        return spark.createDataFrame(events, "event_id long, op string, popularity double, observed string, loaded string").selectExpr(
+            "event_id", "1L as person_id", "op", "'x' as name", "'x' as original_name", "1 as gender", "'Acting' as known_for_department",
+            "popularity", "to_timestamp(observed) as observed_at", "to_timestamp(loaded) as loaded_at").coalesce(1)
+
+    landing = os.path.join(scratch, f"landing-{uuid.uuid4().hex}")
+    wh = Warehouse(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    ck, ns = os.path.join(scratch, f"ck-{uuid.uuid4().hex}"), "live_" + uuid.uuid4().hex[:8]
+    hour = "2026-03-01 10:05:00"
+    land(rows((1, "bad", 1.0, hour, "2026-03-01"), (1, "upsert", 2.0, hour, "2026-03-02"), (2, "upsert", 9.0, None, "2026-03-01"),
+              (3, "upsert", 8.0, hour, "2026-03-05")), landing, "a", scratch)
+    hourly_department_counts_stream(spark, landing, wh, ns, ck)
+    land(rows((2, "upsert", 4.0, hour, "2026-03-04"), (3, "upsert", 6.0, hour, "2026-03-03"), (1, "upsert", 7.0, hour, "2026-03-06")), landing, "b", scratch)
+    hourly_department_counts_stream(spark, landing, wh, ns, ck)
+    assert [(r.department, r.n_events, r.avg_popularity) for r in hourly_counts_result(spark, wh, ns).collect()] == [("Acting", 3, 4.0)]
+
+
 def test_csv_stream_processes_each_file_once(spark, data_dir, scratch):
     lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "people_csv.parquet"))
     pdf = lines.toPandas().sort_values(["file_name", "line_no"])
