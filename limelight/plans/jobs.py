@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from limelight.functions.numeric import mean_of_doubles, round_half_away
 from limelight.plans import approx, charts, features, feed, marts, quality, reports
+from limelight.plans.duplicates import deduplicate_people
 from limelight.plans.people_views import enriched_people_view, staged_people_view
 from limelight.plans.people import enrich_people, people_model, scored_people, stage_people, with_tier
 from limelight.sources.csv_files import read_csv
@@ -122,6 +123,11 @@ def quarantine_bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return bad_lines(classify_lines(read_table(spark, folder, "people_csv")))
 
 
+def deduplicate_people_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store one row per person of the raw list as a table of its own."""
+    return _warehouse(spark, warehouse).publish(deduplicate_people(_raw(spark, folder)), RAW_NAMESPACE, "distinct_people")
+
+
 # --- models and marts -----------------------------------------------------
 
 def stage_people_job(spark: SparkSession, folder: str) -> DataFrame:
