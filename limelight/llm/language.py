@@ -24,6 +24,8 @@ from limelight.llm.words import chunks, mix
 DIMENSIONS = 1024
 # Letters a-z are 1 to 26; all others share the rest by code point. 0 is no letter.
 LETTERS = 64
+# Letter groups of texts that are bundled at once.
+PAIRS = 8192
 # Texts without a letter.
 UNDETERMINED = "und"
 # From 100 characters on, random letters nearly always score less, and texts in a known language more, even most that repeat one word.
@@ -57,14 +59,19 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     middle = letters[1:-1] > 0
     owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])[middle]
     groups = groups[middle]
-    found = np.flatnonzero(np.bincount(groups, minlength=LETTERS**3))
-    place = np.zeros(LETTERS**3, np.int64)
-    place[found] = np.arange(len(found))
-    counts = np.bincount(owner * len(found) + place[groups], minlength=len(texts) * len(found)).reshape(len(texts), -1)
-    vectors = letter_vectors()
-    bound = (np.roll(vectors, 2, axis=1)[found // LETTERS**2] * np.roll(vectors, 1, axis=1)[found // LETTERS % LETTERS]
-             * vectors[found % LETTERS])
-    sums = counts.astype(np.float32) @ bound
+    # Every distinct group of a text once, sorted by group.
+    pairs, counts = np.unique(groups.astype(np.int64) * len(texts) + owner, return_counts=True)
+    groups, owner = np.divmod(pairs, max(1, len(texts)))
+    vectors, sums = letter_vectors(), np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(pairs), PAIRS):
+        part = slice(start, start + PAIRS)
+        found, place = np.unique(groups[part], return_inverse=True)
+        texts_here, row = np.unique(owner[part], return_inverse=True)
+        bound = (np.roll(vectors, 2, axis=1)[found // LETTERS**2] * np.roll(vectors, 1, axis=1)[found // LETTERS % LETTERS]
+                 * vectors[found % LETTERS])
+        table = np.zeros((len(texts_here), len(found)), np.float32)
+        table[row, place] = counts[part]
+        sums[texts_here] += table @ bound
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 
@@ -125,5 +132,8 @@ def drop_unrecognised(docs: DataFrame, lang: str = "lang", text: str = "text") -
     prototypes = learn_languages(docs, lang, text)
     if not prototypes:
         return docs.where(F.col(text).rlike(r"\p{L}"))
+    # The documents' own columns of these names are put aside.
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
     fits = (F.col("score") >= LEAST_SCORE) | (F.length(text) < LEAST_CHARACTERS)
-    return identify(docs, prototypes, text).where((F.col("lang_pred") != UNDETERMINED) & fits).select(docs.columns)
+    kept = identify(docs.withColumnsRenamed(own), prototypes, text).where((F.col("lang_pred") != UNDETERMINED) & fits).drop("lang_pred", "score")
+    return kept.withColumnsRenamed({v: k for k, v in own.items()}).select(docs.columns)

@@ -125,9 +125,9 @@ def repeat_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Documents without words are kept once.
     """
-    placed, _ = lay_out(docs, doc_id=doc_id, text=text, source=source, **plan)
-    laps = F.ceil((F.round("target") - F.col("place")) / F.col("source_size")).cast("int")
-    copies = F.when(F.col("size") > 0, F.greatest(laps, F.lit(0))).otherwise(1)
-    counted = placed.groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
+    placed, sources = lay_out(docs, doc_id=doc_id, text=text, source=source, **plan)
+    begun = mix_sources(placed, sources).where("start = 0").groupBy("source_no", "place").agg(F.count("*").cast("int").alias("begun"))
+    copies = F.when(F.col("size") > 0, F.coalesce("begun", F.lit(0))).otherwise(1)
+    counted = placed.join(begun, ["source_no", "place"], "left").groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
     return (docs.join(counted, F.col(doc_id).eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy"))

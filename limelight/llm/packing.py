@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from limelight.llm.ranges import in_ranges, split_points, stream_ranges
 from limelight.llm.storage import map_batches, saved
-from limelight.llm.tokens import encoder
+from limelight.llm.tokens import REMEMBERED, encoder
 from limelight.llm.words import chunks, word_hashes
 
 DIMENSIONS, BITS = 4, 8
 # Spreads documents of one curve key, such as copies, over several ranges.
 TIE_BITS = 20
+# Further copies of a document share the last lap along the curve.
+MOST_LAPS = 1000
 
 
 def text_points(texts: pa.Array) -> np.ndarray:
@@ -90,20 +92,37 @@ def pieces(start: int, size: int, length: int, tail: list[int]) -> Iterator[tupl
         at = stop
 
 
-def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeats(ids: np.ndarray, before: tuple[int | None, int]) -> np.ndarray:
+    """How many rows with the same id directly precede each row; ``before`` is the id and the number of the row before the first."""
+    fresh = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    found = np.arange(len(ids)) - np.repeat(fresh, np.diff([*fresh, len(ids)]))
+    if ids[0] == before[0]:
+        found[: fresh[1] if len(fresh) > 1 else len(ids)] += before[1] + 1
+    return found
+
+
+def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1, doc_id: str = "doc_id", text: str = "text",
+         remembered: int = REMEMBERED) -> DataFrame:
     """Return the packed pieces of all rows: doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id and offset.
 
     Every text (NULL: empty) is encoded with the ``vocabulary`` file and ends
-    with ``end_id``; ``ids`` are the piece's little-endian 32-bit ids.
+    with ``end_id``; ``ids`` are the piece's little-endian 32-bit ids. Where rows
+    with one id follow each other, as in a corpus that repeats documents, the
+    curve is walked again for the second, third, ... of them, so copies lie far
+    apart. Each task remembers the ids of ``remembered`` words or up to twice as many.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode, last = encoder(vocabulary, remembered), (None, 0)
         end = np.array([end_id], encode.type).tobytes()
         for batch in batches:
             for part in chunks(batch, "text"):
                 ids = [x + end for x in encode.encode([t or "" for t in part["text"].to_pylist()])]
                 counts = [len(x) // encode.type.itemsize for x in ids]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(hilbert_keys(text_points(part["text"]))),
+                known = np.asarray(part["doc_id"].fill_null(-1))
+                lap = repeats(known, last)
+                last = (known[-1], lap[-1])
+                keys = hilbert_keys(text_points(part["text"])) + (np.minimum(lap, MOST_LAPS) << DIMENSIONS * BITS)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(keys),
                                                   pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "key", "doc_tokens", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -119,7 +138,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
     tail = sequence_bounds(total, length)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, width = None, encoder(vocabulary).type
+        at, width = None, encoder(vocabulary, remembered).type
         for batch in batches:
             found = []
             for i, k, content in zip(batch["doc_id"].to_pylist(), batch["range"].to_pylist(), batch["ids"].to_pylist()):

@@ -27,7 +27,8 @@ LOOSE_SPACE = re.compile(r" (?:\s|$)")
 class Encoder:
     """Encodes texts with a vocabulary file of the tokenizers library; ids come as little-endian bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -56,7 +57,7 @@ class Encoder:
             return [ids.tobytes() for ids in self._ids(texts)]
         parts = [BEFORE_WORD.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         first = self._ids([p[0] for p in parts])
-        if len(self.new) > REMEMBERED:
+        if len(self.new) > self.remembered:
             self.old, self.new = self.new, {}
         rest = [list(map(self.new.get, p[1:])) for p in parts]
         gaps = [[i for i, ids in enumerate(found, 1) if ids is None] for found in rest]
@@ -73,6 +74,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """The process's encoder for a vocabulary file; tasks that follow one another share what it remembers."""
-    return Encoder(path)
+    return Encoder(path, remembered)

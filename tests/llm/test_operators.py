@@ -223,3 +223,27 @@ def test_word_hashes_ignore_case_and_position():
     from limelight.llm.words import word_hashes
     hashes, before = word_hashes(pa.array([None, "The cat", "a cat\tTHE"]))
     assert before.tolist() == [0, 0, 2, 5] and hashes[0] == hashes[4] and hashes[1] == hashes[3] != hashes[2]
+
+
+def test_language_stage_keeps_the_documents_own_columns(spark):
+    rows = [(1, "the cat sat on the mat and the dog too", "en", 7.0, "mine"), (2, "12 34", None, 8.0, "yours")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = language.drop_unrecognised(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == rows[:1]
+
+
+def test_mixed_documents_follow_the_schedule(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 300)), "ab"[i % 2]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed, sources = mixing.lay_out(docs)
+    begun = Counter(r.doc_id for r in mixing.mix_sources(placed, sources).collect() if r.start == 0)
+    begun.update(i for i, text, _ in rows if not text)
+    assert Counter(r.doc_id for r in mixing.repeat_documents(docs).collect()) == begun
+
+
+def test_copies_are_packed_far_apart(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{j}" for j in rng.integers(0, 500, 150))) for i in range(120) for _ in range(1 + i % 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = packing.pack(docs, VOCABULARY).where("start = 0").groupBy("doc_id").agg(F.count("*").alias("n"), F.countDistinct("sequence_id").alias("apart"))
+    assert all(r.n == r.apart == 1 + r.doc_id % 3 for r in found.collect())
