@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limelight.llm.storage import saved
 
 
-def _hung_on_least(near: DataFrame, keep_self: bool) -> DataFrame:
-    """Tie the neighbours of each node ``u`` to the least of them and ``u``."""
-    least = near.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
-    tied = near.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-    if keep_self:
-        tied = tied.unionByName(least.select("u", F.col("least").alias("v")))
-    return tied.where("u > v").distinct()
-
-
 def components(links: DataFrame) -> DataFrame:
     """Return node and component (its least node) for every node of the links ``a``, ``b``.
 
     Each round ties the larger neighbours of every node to its least neighbour,
-    then the smaller ones. It ends when every node hangs on its component's
-    least node, after a number of rounds that grows with the logarithm of the
-    longest path. Nodes without links are not returned.
+    then the smaller ones. It ends when no link moves, so that every node hangs
+    on its component's least node, after a number of rounds that grows with the
+    logarithm of the longest path. A round shuffles the links twice and never
+    adds any. Nodes without links are not returned.
     """
-    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        edges = saved(_hung_on_least(larger, keep_self=True))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
+    # A node's links meet in one task. They are two numbers each and spill to disk.
+    least = F.min("v").over(Window.partitionBy("u"))
+    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"), F.lit(True).alias("moved")).where("u > v"))
+    while not edges.where("moved").isEmpty():
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        near = both.repartition("u").distinct().withColumn("least", F.least("u", least))
+        larger = near.where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"), (F.col("least") < F.col("u")).alias("moved"))
+        # A node itself takes the place of its least neighbour, on which all now hang.
+        tied = larger.withColumn("least", least)
+        edges = saved(tied.select(F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("least").alias("v"),
+                                  (F.col("moved") | (F.col("v") > F.col("least"))).alias("moved")))
     roots = edges.select(F.col("v").alias("node")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

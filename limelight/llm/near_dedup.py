@@ -127,7 +127,9 @@ def candidate_links(classes: DataFrame, percent: int = SIMILAR_PERCENT) -> tuple
 
 def stored_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """The shingles of every document in ``ids``."""
-    return saved(map_batches(docs.join(ids, "doc_id", "left_semi"), _sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
+    # Repeated ids go before the texts become shingles, where the join has already brought them together.
+    texts = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return saved(map_batches(texts, _sets, "doc_id long, shingles array<long>"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
