@@ -56,10 +56,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as binary token records and return the index made by reading them back."""
+    """Write all documents as binary token records, and beside them the offset index made by reading them back; return the index."""
     target = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "token_records", uuid.uuid4().hex)
-    records.write_records(read_table(spark, folder, "documents"), target, vocabulary_file(), end_id=0)
-    return records.index_records(spark, target)
+    stored = os.path.join(target, "records")
+    records.write_records(read_table(spark, folder, "documents"), stored, vocabulary_file(), end_id=0)
+    return records.write_index(spark, stored, os.path.join(target, "offsets"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

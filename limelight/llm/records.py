@@ -7,7 +7,8 @@ in bytes (1) and the ids. Checksums are CRC-32, rotated and shifted by a
 constant so that a checksum of data that holds checksums stays sound.
 
 Spark's text writer stores the records, so any file system that Spark writes to
-will do and a lost task leaves nothing behind.
+will do and a lost task leaves nothing behind. The index is a Parquet table of
+its own, with which chosen records are read without decoding the others.
 """
 
 from __future__ import annotations
@@ -102,3 +103,32 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
     # Files are numbered by task, and within a task by order.
     part, number = (F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)\.", i).cast("long") for i in (1, 2))
     return running_total(found, F.lit(0), part, [number, F.col("offset")], F.col("n_tokens"), "start")
+
+
+def write_index(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
+    """Store what ``index_records`` finds in ``folder`` as the table ``index_folder`` and return that table."""
+    index_records(spark, folder).write.parquet(index_folder)
+    return spark.read.parquet(index_folder)
+
+
+def _at_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content, offsets in zip(batch["content"], batch["offsets"]):
+            content = content.as_py()
+            found = [record_at(content, offset)[:2] for offset in offsets.as_py()]
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()),
+                                              pa.array([ids.astype(np.int64) for _, ids in found], pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+
+def read_records(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return doc_id and ids of the records whose doc_id is in ``wanted``, found through the stored ``index``.
+
+    Only files that hold such a record are opened, and only those records are
+    decoded. A repeated id brings all its records once; NULL and unknown ids bring none.
+    """
+    places = index.join(wanted.select("doc_id"), "doc_id", "left_semi").groupBy("path").agg(F.collect_list("offset").alias("offsets"))
+    paths = [row.path for row in places.select("path").toLocalIterator()]  # names of files, as in any listing
+    if not paths:
+        return index.sparkSession.createDataFrame([], "doc_id long, ids array<long>")
+    files = index.sparkSession.read.format("binaryFile").load(paths).select("path", "content")
+    return map_batches(files.join(places, "path").select("content", "offsets"), _at_offsets, "doc_id long, ids array<long>")

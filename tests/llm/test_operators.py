@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from limelight.llm import (exact_dedup, fingerprints, language, maxent, mixing, near_dedup, packing, records, sharding,
                            tokens, url_filter)
+from limelight.llm.components import components
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, key string, size string, place string"
@@ -155,6 +156,34 @@ def test_records_round_trip(spark, docs, scratch):
         records.record_at(records.framed(1, b"\x01\x00", 2).replace(b"\x01\x00", b"\x02\x00", 1))
 
 
+def test_chosen_records_are_read_through_the_stored_index(spark, docs, empty, scratch):
+    folder, index_folder = (os.path.join(scratch, "chosen", x) for x in ("records", "offsets"))
+    records.write_records(docs.unionByName(docs.where("doc_id = 5")), folder, VOCABULARY)
+    records.write_index(spark, folder, index_folder)
+    index, want = spark.read.parquet(index_folder), expected_ids(0)
+    wanted = spark.createDataFrame([(8,), (0,), (5,), (8,), (None,), (999,)], "doc_id long")
+    got = sorted((r.doc_id, r.ids) for r in records.read_records(index, wanted).collect())
+    assert got == [(i, want[i].tolist()) for i in (0, 5, 5, 8)]
+    assert records.read_records(index, empty).count() == 0
+    # Records are found by the index alone: a wrong offset is noticed, not searched around.
+    with pytest.raises(Exception, match="damaged record"):
+        records.read_records(index.withColumn("offset", F.col("offset") + 1), wanted).collect()
+
+
+def test_components_match_a_plain_search(spark):
+    rng = np.random.default_rng(5)
+    links = [*map(tuple, rng.integers(0, 300, (150, 2)).tolist()), *[(i, i + 1) for i in range(400, 440)], *[(500, i) for i in range(501, 600)],
+             (7, 7), (401, 400), (401, 400)]
+    least = {x: x for a, b in links if a != b for x in (a, b)}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted(least.items())
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     want, rows = expected_ids(1), packing.pack(docs, VOCABULARY, length=64).collect()
     for i, ids in want.items():
