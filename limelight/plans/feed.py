@@ -11,6 +11,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,9 +53,11 @@ def _first_delivery() -> Column:
     return F.negative(F.unix_micros(F.col("loaded_at")))
 
 
-def latest_state(events: DataFrame) -> DataFrame:
+def latest_state(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Latest valid event per person (deletes kept as tombstones), by observed_at then event_id.
 
+    With ``per`` (for example a day) there is one for each of its values.
+
     Copies of an event should be identical; where they are not, the earliest
     delivered copy wins, then the greatest payload. ``events`` may be raw feed
     rows or an earlier output of this function (tombstones included): the
@@ -62,10 +65,10 @@ def latest_state(events: DataFrame) -> DataFrame:
     batch merges order-free and replays safe.
     """
     v = valid_events(events)
-    latest = v.groupBy("person_id").agg(
+    latest = v.groupBy("person_id", *per).agg(
         F.max(F.struct("observed_at", "event_id", _first_delivery().alias("_first"), "op", *PAYLOAD,
                        "loaded_at")).alias("_e"))
-    return latest.select("person_id", *[F.col(f"_e.{c}").alias(c)
+    return latest.select("person_id", *per, *[F.col(f"_e.{c}").alias(c)
                                         for c in ["observed_at", "event_id", "op", *PAYLOAD, "loaded_at"]])
 
 

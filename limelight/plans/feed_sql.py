@@ -1,5 +1,7 @@
 """Cross-check SQL (DuckDB dialect) for the change-feed models, with the registered parameter values."""
 
+from limelight.plans.people_sql import STAGED_CTE
+
 _VALID = """
 valid AS (
     SELECT *, lower(regexp_replace(op, '^[\\s\\p{Zs}]+|[\\s\\p{Zs}]+$', '', 'g')) AS op_n
@@ -235,3 +237,67 @@ SELECT person_name, count(*) AS n_people,
        count(*) FILTER (n > 1) AS n_moved,
        CASE WHEN count(*) = 1 THEN 'move' WHEN count(*) FILTER (n > 1) = 0 THEN 'namesakes' ELSE 'both' END AS kind
 FROM people GROUP BY person_name HAVING n_departments > 1"""
+
+TOP_100_HISTORY_SQL = "WITH " + _VALID + """,
+per_day AS (
+    SELECT person_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, op_n, popularity FROM valid
+    QUALIFY row_number() OVER (PARTITION BY person_id, CAST(timezone('UTC', observed_at) AS DATE)
+        ORDER BY observed_at DESC, event_id DESC, loaded_at ASC, op DESC NULLS LAST, name DESC NULLS LAST,
+                 original_name DESC NULLS LAST, gender DESC NULLS LAST,
+                 known_for_department DESC NULLS LAST, popularity DESC NULLS LAST) = 1
+),
+days AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM per_day
+),
+spans AS (
+    SELECT *, lead(day, 1, DATE '9999-12-31') OVER (PARTITION BY person_id ORDER BY day) AS until FROM per_day
+),
+charts AS (
+    SELECT d.day, s.person_id, row_number() OVER (PARTITION BY d.day ORDER BY s.popularity DESC, s.person_id) AS rank
+    FROM days d JOIN spans s ON s.day <= d.day AND d.day < s.until
+    WHERE s.op_n = 'upsert' AND s.popularity IS NOT NULL
+    QUALIFY rank <= 100
+),
+marked AS (
+    SELECT *, min(rank) OVER (PARTITION BY person_id) AS best,
+           day - CAST(row_number() OVER (PARTITION BY person_id ORDER BY day) AS INTEGER) AS stay
+    FROM charts
+),
+stays AS (
+    SELECT person_id, best, stay, count(*) AS n, count(*) FILTER (WHERE rank = best) AS at_best, min(day) AS first_day, max(day) AS last_day
+    FROM marked GROUP BY person_id, best, stay
+)
+SELECT person_id, sum(n) AS n_days, count(*) AS n_stays, max(n) AS longest_stay, min(best) AS best_rank,
+       sum(at_best) AS days_at_best, min(first_day) AS first_day, max(last_day) AS last_day
+FROM stays GROUP BY person_id"""
+
+POPULARITY_BREAKOUTS_SQL = "WITH " + _DISTINCT_VALID + """,
+updates AS (
+    SELECT event_id, person_id, observed_at, popularity, count(*) OVER past AS n_baseline,
+           CAST(sum(CAST(popularity AS DECIMAL(38, 12))) OVER past AS DOUBLE) / count(*) OVER past AS baseline_mean
+    FROM distinct_valid WHERE op_n = 'upsert' AND popularity IS NOT NULL
+    WINDOW past AS (PARTITION BY person_id ORDER BY observed_at
+                    RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT *, popularity / baseline_mean AS ratio FROM updates
+WHERE n_baseline >= 5 AND baseline_mean > 0 AND popularity > 1.5 * baseline_mean"""
+
+
+def _comparable(column: str) -> str:
+    spaced = f"trim(regexp_replace({column}, '[\\s\\p{{Z}}\\x{{85}}\\x0B]+', ' ', 'g'))"
+    return f"nfc_normalize(translate(lower({spaced}), 'ς', 'σ'))"
+
+
+LIST_MATCHES_SQL = "WITH " + STAGED_CTE + ", " + _current() + f""",
+known AS (
+    SELECT {_comparable("name")} AS name, {_comparable("original_name")} AS original_name, gender, person_id FROM current_people
+),
+matches AS (
+    SELECT s.person_sk, count(k.person_id) AS n_candidates, min(k.person_id) AS id
+    FROM staged s LEFT JOIN known k ON k.name <> '' AND k.original_name <> '' AND k.gender = s.gender_code
+        AND k.name = {_comparable("s.person_name")} AND k.original_name = {_comparable("s.original_name")}
+    GROUP BY s.person_sk
+)
+SELECT person_sk, CASE WHEN n_candidates = 1 THEN id END AS person_id, n_candidates,
+       CASE n_candidates WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS status
+FROM matches"""

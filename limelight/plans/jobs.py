@@ -13,14 +13,17 @@ import hashlib
 import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limelight.functions.classify import popularity_tier
 from limelight.functions.numeric import mean_of_doubles, round_half_away
-from limelight.plans import approx, charts, features, feed, marts, quality, reports
+from limelight.plans import approx, charts, features, feed, marts, quality, reports, trends
 from limelight.plans.duplicates import deduplicate_people
+from limelight.plans.matching import match_list_to_feed
 from limelight.plans.people_views import enriched_people_view, staged_people_view
 from limelight.plans.people import enrich_people, people_model, scored_people, stage_people, with_tier
 from limelight.sources.csv_files import read_csv
@@ -32,6 +35,7 @@ RAW_NAMESPACE = "raw"
 STAGING_NAMESPACE = "staging"
 INTERMEDIATE_NAMESPACE = "intermediate"
 MARTS_NAMESPACE = "marts"
+PREVIEW_NAMESPACE = "marts_preview"
 FEED_NAMESPACE = "feed"
 
 
@@ -198,6 +202,27 @@ def mart_global_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | No
     return _publish_mart(spark, marts.mart_global_kpis(scored(spark, folder), "best_first"), "mart_global_kpis", warehouse)
 
 
+def kpi_cube(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the headline figures for every choice of department, gender and tier."""
+    return _publish_mart(spark, marts.kpi_cube(scored(spark, folder)), "kpi_cube", warehouse)
+
+
+def preview_thresholds(spark: SparkSession, folder: str, new_high: float = 8.0, new_medium: float = 2.5,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    """Per mart and column, how many rows other popularity thresholds would change.
+
+    The candidate marts are stored in a namespace of their own; the published ones stay as they are.
+    """
+    people = _persist(enriched(spark, folder))
+    # Thresholds decide the tier only, so both builds share the ranked people.
+    candidate = people.withColumn("popularity_tier", popularity_tier("popularity_score", new_high, new_medium))
+    built = marts.build_marts(people)
+    preview = _warehouse(spark, warehouse).publish_all(marts.build_marts(candidate), PREVIEW_NAMESPACE)
+    changes = [marts.changed_values(built[name], preview[name], keys).select(F.lit(name).alias("mart"), "*")
+               for name, keys in marts.MART_KEYS.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def publish_marts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
     """Build all six marts from the raw people and replace the stored ones together."""
     return _warehouse(spark, warehouse).publish_all(marts.build_marts(_persist(enriched(spark, folder))), MARTS_NAMESPACE)
@@ -542,6 +567,21 @@ def department_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.dim_department_stats(model, partition_by=["month"])
 
 
+def match_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The source person id of everyone in the raw list whom the feed knows (see ``matching.match_list_to_feed``)."""
+    return match_list_to_feed(staged(spark, folder), feed.upsert_current_people(_feed(spark, folder)))
+
+
+def top_100_history(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """How often, how long and how high each person stood in the daily top ``k``."""
+    return trends.top_100_history(_feed(spark, folder), k)
+
+
+def popularity_breakouts(spark: SparkSession, folder: str, min_events: int = 5, factor: float = 1.5) -> DataFrame:
+    """Updates far above the person's own past month."""
+    return trends.popularity_breakouts(_feed(spark, folder), min_events, factor)
+
+
 def point_in_time_features(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the stored monthly feature table with what the feed tells now (see ``features.known_features``)."""
     return _warehouse(spark, warehouse).publish(features.point_in_time_features(_feed(spark, folder)), FEED_NAMESPACE, "person_features")

@@ -23,6 +23,16 @@ from limelight.operators.summaries import (
 )
 from limelight.plans.people import ENRICHED_COLUMNS
 
+# The columns that tell a mart's rows apart.
+MART_KEYS = {
+    "fct_people": ["person_sk"],
+    "dim_department_stats": ["department"],
+    "dim_gender_stats": ["gender"],
+    "mart_top_100": ["rank"],
+    "mart_department_gender_matrix": ["department", "gender"],
+    "mart_global_kpis": [],
+}
+
 GENDERS = ("female", "male", "non_binary", "not_specified")
 
 MART_NAMES = (
@@ -155,6 +165,30 @@ def mart_global_kpis(fct: DataFrame, best_first: str = "popularity_rank_overall"
     )
 
 
+def kpi_cube(people: DataFrame) -> DataFrame:
+    """The headline figures for every choice of department, gender and tier, each fixed to a value or left open.
+
+    Takes scored people. They are first counted per department, gender and
+    tier; the choices are worked out from these few rows, so no person is
+    copied. A column left open is NULL and flagged by its ``all_`` column.
+    """
+    keys = {"department": "all_departments", "gender": "all_genders", "popularity_tier": "all_tiers"}
+    score = F.col("popularity_score")
+    cells = people.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(score).alias("total"), F.count(score).alias("n_scores"),
+                                      F.max(score).alias("highest"), F.min(F.struct("best_first", "person_name")).alias("top"))
+    # The figures need the values of the columns that are left open, too.
+    cells = cells.withColumns({"in_department": F.col("department"), "women": F.when(F.col("gender") == "female", F.col("n")).otherwise(0),
+                               "high": F.when(F.col("popularity_tier") == "high", F.col("n")).otherwise(0)})
+    total = F.sum("n")
+    return cells.cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()],
+        total.alias("total_people"), F.count_distinct("in_department").alias("n_departments"),
+        round_half_away(exact_mean(F.sum("total"), F.sum("n_scores")), 3).alias("avg_popularity_score"),
+        round_decimal(F.max("highest"), 3, 10).alias("max_popularity_score"),
+        percent(F.sum("women"), total).alias("pct_female"), F.min("top")["person_name"].alias("top_person_name"),
+        F.sum("high").alias("n_high_tier"))
+
+
 def build_marts(enriched: DataFrame) -> dict[str, DataFrame]:
     """All six marts from one enriched frame (persist it first: every mart reads it)."""
     fct = fct_people(enriched)
@@ -168,6 +202,22 @@ def build_marts(enriched: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def changed_values(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per column outside ``keys``: the rows of ``before`` and how many have another value in ``after``.
+
+    Both hold the same keys. Values are compared exactly, NULL equal to NULL.
+    """
+    columns = [c for c in before.columns if c not in keys]
+    rows = before.select(*keys, F.struct(*columns).alias("before"))
+    later = after.select(*keys, F.struct(*columns).alias("after"))
+    # Without keys both have one row.
+    pairs = null_safe_join(rows, later, *keys) if keys else rows.join(later, F.lit(True), "left")
+    counts = pairs.agg(F.count("*").alias("n_rows"), *[
+        F.count_if(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}"))).alias(f"changed_{c}") for c in columns])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), "n_rows", F.col(f"changed_{c}").alias("n_changed")) for c in columns])))
+
+
 QUANTILES = (("p10", "0.10"), ("p25", "0.25"), ("p50", "0.50"), ("p75", "0.75"), ("p90", "0.90"))
 
 

@@ -151,3 +151,16 @@ SELECT department, max(n) AS n_scores,
        max(popularity_score) FILTER (WHERE pos = ceil(n * 0.75)) AS p75,
        max(popularity_score) FILTER (WHERE pos = ceil(n * 0.90)) AS p90
 FROM ranked GROUP BY department ORDER BY department"""
+
+KPI_CUBE_SQL = "WITH " + ENRICHED_CTE + f"""
+SELECT department, gender, popularity_tier,
+       grouping(department) = 1 AS all_departments, grouping(gender) = 1 AS all_genders, grouping(popularity_tier) = 1 AS all_tiers,
+       count(*) AS total_people, count(DISTINCT in_department) AS n_departments,
+       {_mean("popularity_score")} AS avg_popularity_score,
+       CAST(round(max(popularity_score), 3) AS DECIMAL(10, 3)) AS max_popularity_score,
+       {_pct("count(*) FILTER (WHERE in_gender = 'female')", "count(*)")} AS pct_female,
+       first(person_name ORDER BY popularity_rank_overall) AS top_person_name,
+       count(*) FILTER (WHERE in_tier = 'high') AS n_high_tier
+FROM (SELECT *, department AS in_department, gender AS in_gender, popularity_tier AS in_tier FROM enriched)
+GROUP BY CUBE (department, gender, popularity_tier)
+HAVING count(*) > 0"""
