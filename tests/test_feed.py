@@ -183,6 +183,30 @@ def test_history_applied_in_batches_equals_full_rebuild(spark, scratch):
     assert _rows(hist, cols) == _want(replay_history(rows))
 
 
+def test_history_goes_through_a_batch_only_to_find_its_parts_and_store_its_events(spark, scratch):
+    from limelight.streaming.merge import apply_history_batch
+    rows = made_up_feed(seed=3, n=200)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    batch = spark.createDataFrame(rows, FEED).mapInPandas(counted, FEED)
+    apply_history_batch(Warehouse(spark, os.path.join(scratch, "wh_once")), batch, "once_t", "events", "history")
+    assert read.value == 2 * len(rows)
+
+
+def test_one_busy_person_leaves_the_windows_of_others_alone(spark):
+    rows = made_up_feed(seed=12, n=900)
+    df = spark.createDataFrame(rows, FEED)
+    sizes = sorted(r["count"] for r in feed.distinct_events(feed.valid_events(df)).groupBy("person_id").count().collect())
+    got = feed.people_history_scd2(df, bucket_hours=1, max_events_per_task=sizes[-1] - 1)
+    cols = ["person_id", "version", *feed.PAYLOAD, "valid_from", "valid_to", "is_current"]
+    assert _rows(got, cols) == _want(replay_history(rows))
+
+
 def test_current_view_follows_the_state(spark, scratch):
     rows = made_up_feed(seed=8, n=300)
     wh = Warehouse(spark, os.path.join(scratch, "wh_view"))
