@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from limelight.llm.ranges import in_ranges, split_points, stream_ranges
 from limelight.llm.storage import map_batches, saved
-from limelight.llm.tokens import REMEMBERED, encoder
+from limelight.llm.tokens import REMEMBERED, TEXT_BYTES, encoder
 from limelight.llm.words import chunks, word_hashes
 
 DIMENSIONS, BITS = 4, 8
@@ -109,19 +109,21 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
     with ``end_id``; ``ids`` are the piece's little-endian 32-bit ids. Where rows
     with one id follow each other, as in a corpus that repeats documents, the
     curve is walked again for the second, third, ... of them, so copies lie far
-    apart. Each task remembers the ids of ``remembered`` words or up to twice as many.
+    apart. Each task remembers the ids of ``remembered`` words, and of those in its
+    latest texts.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last = encoder(vocabulary, remembered), (None, 0)
         end = np.array([end_id], encode.type).tobytes()
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", TEXT_BYTES):
                 ids = [x + end for x in encode.encode([t or "" for t in part["text"].to_pylist()])]
                 counts = [len(x) // encode.type.itemsize for x in ids]
                 known = np.asarray(part["doc_id"].fill_null(-1))
                 lap = repeats(known, last)
                 last = (known[-1], lap[-1])
-                keys = hilbert_keys(text_points(part["text"])) + (np.minimum(lap, MOST_LAPS) << DIMENSIONS * BITS)
+                points = np.concatenate([text_points(few["text"]) for few in chunks(part, "text")])
+                keys = hilbert_keys(points) + (np.minimum(lap, MOST_LAPS) << DIMENSIONS * BITS)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(keys),
                                                   pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "key", "doc_tokens", "ids"])
 

@@ -140,6 +140,37 @@ def test_encoder_equals_library():
     assert tokens.Encoder(VOCABULARY).encode(texts) == [np.array(e.ids, "<u2").tobytes() for e in library]
 
 
+def test_encoder_forgets_and_finds_added_tokens():
+    rng = np.random.default_rng(6)
+    parts = np.array([" ", "\n", "\n\n", "été", "×", "÷", "Ж", "word", " word", "\nWord", ",", "'ll", "“", "\u3000", "23", "²", "<|endoftext|>", "ʰ"])
+    texts = ["".join(rng.choice(parts, rng.integers(0, 15))) for _ in range(3000)]
+    library = Tokenizer.from_file(VOCABULARY).encode_batch(texts, add_special_tokens=False)
+    encode = tokens.Encoder(VOCABULARY, remembered=20)
+    found = [ids for i in range(0, len(texts), 100) for ids in encode.encode(texts[i : i + 100])]
+    assert found == [np.array(e.ids, "<u2").tobytes() for e in library]
+
+
+class Counted:
+    """A vocabulary that counts the characters it is asked to encode."""
+
+    def __init__(self, vocabulary: Tokenizer):
+        self.vocabulary, self.characters = vocabulary, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.characters += sum(map(len, texts))
+        return self.vocabulary.encode_batch_fast(texts, **options)
+
+
+def test_encoder_encodes_a_word_once_whatever_marks_follow():
+    words = [f"{a}{b}{c}word" for a in "abcdefgh" for b in "klmnopqr" for c in "stuvwxyz"]
+    texts = [" ".join(w + mark for w in words) for mark in (",", ".", "!", "?", ";", ":", ")", "...")]
+    encode = tokens.Encoder(VOCABULARY)
+    counted = {name: Counted(value) for name, value in vars(encode).items() if isinstance(value, Tokenizer)}
+    vars(encode).update(counted)
+    encode.encode(texts)
+    assert sum(c.characters for c in counted.values()) < 2 * len(" ".join(words))
+
+
 def expected_ids(end: int) -> dict[int, np.ndarray]:
     library = Tokenizer.from_file(VOCABULARY).encode_batch([t or "" for t in TEXTS], add_special_tokens=False)
     return {i: np.array([*e.ids, end], "<u4") for i, e in enumerate(library)}
