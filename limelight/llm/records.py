@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from limelight.llm.positions import running_total
 from limelight.llm.ranges import in_ranges, split_points, stream_ranges
 from limelight.llm.storage import map_batches
-from limelight.llm.tokens import encoder
+from limelight.llm.tokens import TEXT_BYTES, encoder
 from limelight.llm.words import chunks
 
 LENGTH, CHECKSUM, HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
@@ -70,7 +70,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0
         encode = encoder(vocabulary)
         end = np.array([end_id], encode.type).tobytes()
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", TEXT_BYTES):
                 ids = encode.encode([t or "" for t in part["text"].to_pylist()])
                 rows = [framed(i, x + end, encode.type.itemsize) for i, x in zip(part["doc_id"].to_pylist(), ids)]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
