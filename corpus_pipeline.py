@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences of 2048 tokens."""
-    # Workers keep what they remember, and earlier stages need the room when the pipeline runs again.
-    return packing.pack(docs, vocabulary_file(), remembered=50_000)
+    # Workers keep the memory that they once took, and earlier stages need the room when the pipeline runs again.
+    return packing.pack(docs, vocabulary_file(), remembered=50_000, text_bytes=2 << 20)
 
 
 STAGES = [

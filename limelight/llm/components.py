@@ -19,7 +19,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     # A node's links meet in one task. They are two numbers each and spill to disk.
     least = F.min("v").over(Window.partitionBy("u"))
-    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"), F.lit(True).alias("moved")).where("u > v"))
+    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"), F.lit(True).alias("moved")).where("u > v"),
+                  small_rows=True)
     while not edges.where("moved").isEmpty():
         both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         near = both.repartition("u").distinct().withColumn("least", F.least("u", least))
@@ -27,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
         # A node itself takes the place of its least neighbour, on which all now hang.
         tied = larger.withColumn("least", least)
         edges = saved(tied.select(F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("least").alias("v"),
-                                  (F.col("moved") | (F.col("v") > F.col("least"))).alias("moved")))
+                                  (F.col("moved") | (F.col("v") > F.col("least"))).alias("moved")), small_rows=True)
     roots = edges.select(F.col("v").alias("node")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

@@ -63,7 +63,7 @@ def lay_out(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), seed: int =
     placed = running_total(rows, F.col("source"), leading_bits(F.col("shuffled"), bits), [F.col("shuffled"), F.col("doc_id"), F.col("size")],
                            F.col("size"), "place")
     placed = placed.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source")))
-    return saved(placed.drop("_source", "shuffled")), sources
+    return saved(placed.drop("_source", "shuffled"), small_rows=True), sources
 
 
 def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -86,7 +86,8 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(numbers[chosen])], ["slot", "source_no"])
 
     slots = map_batches(spark.range(count), mapped, "slot long, source_no int")
-    slots = saved(running_total(slots, F.col("source_no"), F.floor(F.col("slot") / SLOTS_PER_BUCKET), [F.col("slot")], F.lit(1), "turn"))
+    slots = saved(running_total(slots, F.col("source_no"), F.floor(F.col("slot") / SLOTS_PER_BUCKET), [F.col("slot")], F.lit(1), "turn"),
+                  small_rows=True)
     # The sequence gives a source a few slots more or less than its share: the last are dropped or added at the end.
     filled = {r[0]: r[1] for r in slots.groupBy("source_no").count().collect()}
     quota = spark.createDataFrame(

@@ -101,11 +101,11 @@ def candidate_links(classes: DataFrame, percent: int = SIMILAR_PERCENT) -> tuple
     """Pairs ``a`` < ``b`` of classes (rep, size, signature) that a tree of the forest puts side by side, and the members of crowded first regions."""
     members = map_batches(classes, _tree_keys, "rep long, size long, " + ", ".join(f"{k} long" for k in KEYS))
     shared = members.groupBy(KEYS[0]).agg(F.count("*").alias("n0")).where("n0 > 1")
-    members = saved(members.join(shared, KEYS[0]))
+    members = saved(members.join(shared, KEYS[0]), small_rows=True)
     crowded = members.where(F.col("n0") > LEAF)
     for level in range(1, LEVELS):
         crowded = crowded.join(crowded.groupBy(KEYS[level]).agg(F.count("*").alias(f"n{level}")), KEYS[level])
-    crowded = saved(crowded)
+    crowded = saved(crowded, small_rows=True)
     found = []
     for level, key in enumerate(KEYS):
         # Regions that have become small at this level.
@@ -179,7 +179,7 @@ def mixed_regions(crowded: DataFrame, linked: DataFrame) -> DataFrame:
     members = (crowded.join(linked.withColumnRenamed("node", "rep"), "rep", "left")
                .withColumn("component", F.coalesce("component", "rep")))
     mixed = members.groupBy("region").agg(F.min("rep").alias("b"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return saved(members.join(mixed.where("low < high").select("region", "b"), "region"))
+    return saved(members.join(mixed.where("low < high").select("region", "b"), "region"), small_rows=True)
 
 
 def crowd_links(mixed: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -196,14 +196,14 @@ def crowd_links(mixed: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCEN
     # Sizes within the threshold's ratio are in the same band or in neighbouring ones; the bands are a trifle wider for rounding.
     band = F.floor(F.log("size") / (1.000001 * np.log(100 / percent)))
     members = saved(members.join(largest, "crowd").select("rep", "size", "component", "crowd", band.alias("band"),
-                                                          (F.col("component") == F.col("largest")).alias("main")))
+                                                          (F.col("component") == F.col("largest")).alias("main")), small_rows=True)
     place = ["crowd", "band", "main"]
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("size") / BLOCK_SHINGLES))
-    sections = saved(members.groupBy(*place).agg(parts.alias("parts")))
+    sections = saved(members.groupBy(*place).agg(parts.alias("parts")), small_rows=True)
     blocks = sections.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     x, y = (blocks.select("crowd", F.struct("band", "main", "part").alias(c)) for c in "xy")
     matches = saved(x.join(y, "crowd").where("x <= y and y.band - x.band <= 1 and not (x.main and y.main)")
-                    .withColumn("match", F.monotonically_increasing_id()))
+                    .withColumn("match", F.monotonically_increasing_id()), small_rows=True)
     sides = reduce(DataFrame.unionByName, [matches.select("match", F.lit(i).alias("side"), "crowd", f"{c}.*") for i, c in enumerate("xy")])
     members = members.join(sections, place).withColumn("part", F.pmod(F.xxhash64("rep"), "parts"))
     sets = stored_sets(members.select(F.col("rep").alias("doc_id")), docs).withColumnRenamed("doc_id", "rep")
@@ -221,9 +221,9 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = saved(map_batches(docs, _summaries, "doc_id long, n_shingles long, set_hash long, signature binary"))
     same = ["n_shingles", "set_hash"]
     classes = saved(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                    .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
+                    .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), small_rows=True)
     pairs, crowded = candidate_links(classes.select("rep", F.col("n_shingles").alias("size"), "signature"), percent)
-    linked = components(confirmed(saved(pairs), docs, percent))
+    linked = components(confirmed(saved(pairs, small_rows=True), docs, percent))
     mixed = mixed_regions(crowded, linked)
     if not mixed.isEmpty():
         more = saved(crowd_links(mixed, docs, percent))

@@ -102,21 +102,22 @@ def repeats(ids: np.ndarray, before: tuple[int | None, int]) -> np.ndarray:
 
 
 def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1, doc_id: str = "doc_id", text: str = "text",
-         remembered: int = REMEMBERED) -> DataFrame:
+         remembered: int = REMEMBERED, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Return the packed pieces of all rows: doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id and offset.
 
     Every text (NULL: empty) is encoded with the ``vocabulary`` file and ends
     with ``end_id``; ``ids`` are the piece's little-endian 32-bit ids. Where rows
     with one id follow each other, as in a corpus that repeats documents, the
     curve is walked again for the second, third, ... of them, so copies lie far
-    apart. Each task remembers the ids of ``remembered`` words, and of those in its
-    latest texts.
+    apart. Each task encodes ``text_bytes`` of text at once and remembers the ids
+    of ``remembered`` words, and of those in its latest texts; less of either takes
+    less memory and more time.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last = encoder(vocabulary, remembered), (None, 0)
         end = np.array([end_id], encode.type).tobytes()
         for batch in batches:
-            for part in chunks(batch, "text", TEXT_BYTES):
+            for part in chunks(batch, "text", text_bytes):
                 ids = [x + end for x in encode.encode([t or "" for t in part["text"].to_pylist()])]
                 counts = [len(x) // encode.type.itemsize for x in ids]
                 known = np.asarray(part["doc_id"].fill_null(-1))

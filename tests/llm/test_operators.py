@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +217,24 @@ def test_components_match_a_plain_search(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_are_stored_in_few_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(8 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    links = spark.range(100).selectExpr("id as a", "id + 1 as b").repartition(8 * cores)
+    top = Path(urlparse(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")).path)
+    earlier = set(top.rglob("part-*"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert components(links).where("component = 0").count() == 101
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tables = Counter(file.parent for file in set(top.rglob("part-*")) - earlier)
+    assert tables and max(tables.values()) <= 4 * cores
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     want, rows = expected_ids(1), packing.pack(docs, VOCABULARY, length=64).collect()
     for i, ids in want.items():
@@ -226,6 +246,11 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack(empty, VOCABULARY).count() == 0
 
 
+def test_packing_does_not_depend_on_the_text_encoded_at_once(docs):
+    few = packing.pack(docs, VOCABULARY, length=64, text_bytes=100)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, packing.pack(docs, VOCABULARY, length=64).collect()))
+
+
 def test_hilbert_neighbours_touch():
     cube = np.array(np.meshgrid(*[np.arange(4)] * 4)).reshape(4, -1).T
     ordered = cube[np.argsort(packing.hilbert_keys(cube, 2))]
